@@ -1,0 +1,35 @@
+"""Join helpers that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast. A row here is a
+# small key tuple plus a few values, so this stays far below executor memory.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if its row count
+    is proven to be within ``max_rows``.
+
+    Beyond the bound the join is a shuffle join; adaptive execution then splits
+    partitions of hot keys on the ``big`` side (inner and left joins).
+    """
+    if how in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti") and fits_broadcast(
+        small, max_rows
+    ):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
