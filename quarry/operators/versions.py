@@ -30,8 +30,12 @@ REF_SCHEMA = "branch string, parent_branch string, fork_version long"
 
 
 def branch_refs(changes: DataFrame) -> DataFrame:
-    """Branch references ``(branch, parent_branch, fork_version)`` recorded in a change table."""
-    return changes.select("branch", "parent_branch", "fork_version").distinct()
+    """Branch references ``(branch, parent_branch, fork_version)`` recorded in a
+    change table: one row per branch, ignoring rows where the attributes were
+    left NULL."""
+    return changes.groupBy("branch").agg(
+        F.max("parent_branch").alias("parent_branch"), F.max("fork_version").alias("fork_version")
+    )
 
 
 def create_branch(refs: DataFrame, name: str, parent: str, fork_version: int) -> DataFrame:
@@ -47,7 +51,8 @@ def create_branch(refs: DataFrame, name: str, parent: str, fork_version: int) ->
 
 def view_ceilings(refs: DataFrame, readers: Sequence[tuple[str, str, int]]) -> DataFrame:
     """For each reader ``(view, branch, version)``, the branches it sees and the
-    highest version it sees on each: ``(view, branch, ceiling)``.
+    highest version it sees on each: ``(view, branch, ceiling, depth)``, where
+    depth counts the steps from the reader's own branch (0).
 
     The ancestry walk joins the (small) reference table once per level and
     stops when no reader has a parent left; a malformed cycle stops after as
@@ -56,7 +61,9 @@ def view_ceilings(refs: DataFrame, readers: Sequence[tuple[str, str, int]]) -> D
     spark = refs.sparkSession
     refs = refs.cache()
     levels = refs.count() + 1
-    frontier = spark.createDataFrame([(v, b, int(x)) for v, b, x in readers], "view string, branch string, ceiling long")
+    frontier = spark.createDataFrame(
+        [(v, b, int(x), 0) for v, b, x in readers], "view string, branch string, ceiling long, depth int"
+    )
     out = frontier
     for _ in range(levels):
         step = (
@@ -66,6 +73,7 @@ def view_ceilings(refs: DataFrame, readers: Sequence[tuple[str, str, int]]) -> D
                 "view",
                 F.col("parent_branch").alias("branch"),
                 F.least(F.col("ceiling"), F.col("fork_version")).alias("ceiling"),
+                (F.col("depth") + 1).alias("depth"),
             )
         )
         if step.isEmpty():
@@ -86,13 +94,20 @@ def visible_changes(changes: DataFrame, ceilings: DataFrame) -> DataFrame:
 
 
 def _state_struct(data_cols: Sequence[str]) -> Column:
+    """Ordering key and payload of a change on one branch: the latest version wins."""
     return F.struct(F.col("version"), F.col("op"), *[F.col(c) for c in data_cols])
 
 
+def _visible_state(data_cols: Sequence[str]) -> Column:
+    """Ordering key and payload of a visible change: the latest version wins;
+    at one version the branch nearest the reader wins."""
+    return F.struct(F.col("version"), (-F.col("depth")).alias("_near"), F.col("op"), *[F.col(c) for c in data_cols])
+
+
 def read_views(changes: DataFrame, refs: DataFrame, readers: Sequence[tuple[str, str, int]], data_cols: Sequence[str]) -> DataFrame:
     """Table state of every reader: one row per (view, row_id) still present."""
     vis = visible_changes(changes, view_ceilings(refs, readers))
-    latest = vis.groupBy("view", "row_id").agg(F.max(_state_struct(data_cols)).alias("_s"))
+    latest = vis.groupBy("view", "row_id").agg(F.max(_visible_state(data_cols)).alias("_s"))
     return latest.where(F.col("_s.op") != "delete").select("view", "row_id", *[F.col(f"_s.{c}").alias(c) for c in data_cols])
 
 
@@ -118,7 +133,7 @@ def wide_states(
     """One row per row_id with one struct column per view: the row's state in
     that view, or NULL when absent. All views are read in one shuffle."""
     vis = visible_changes(changes, view_ceilings(refs, readers))
-    aggs = [F.max(F.when(F.col("view") == v, _state_struct(data_cols))).alias(v) for v, _, _ in readers]
+    aggs = [F.max(F.when(F.col("view") == v, _visible_state(data_cols))).alias(v) for v, _, _ in readers]
     wide = vis.groupBy("row_id").agg(*aggs)
     present = []
     for v, _, _ in readers:
@@ -334,6 +349,20 @@ class ChangeTable:
         self._write_metadata()
         return self.version
 
+    def import_changes(self, changes: DataFrame, refs: DataFrame | None = None) -> int:
+        """Bulk-load an existing change log (``row_id, branch, version, op`` and
+        the current data columns by name) in one write; versions are kept."""
+        cols = [F.col("row_id").cast("long"), F.col("op")]
+        cols += [F.col(n).cast(t).alias(f"f{i}") for i, n, t in self.fields]
+        cols += [F.col("branch"), F.col("version").cast("long")]
+        changes.select(*cols).write.mode("append").partitionBy("branch", "version").parquet(f"{self.path}/changes")
+        self.version = max(self.version, self.changes().agg(F.max("version")).first()[0] or 0)
+        if refs is not None:
+            for b, p, f in refs.collect():
+                self.refs[b] = (p, f)
+        self._write_metadata()
+        return self.version
+
     def changes(self) -> DataFrame:
         """All stored change rows, with physical (field-id) column names."""
         return self.spark.read.schema(self._physical_schema()).parquet(f"{self.path}/changes")
