@@ -24,7 +24,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def norm(v, digits: int = 9):
     if isinstance(v, Row):
-        return tuple(norm(x, digits) for x in v)
+        return tuple(sorted((k, norm(x, digits)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     if isinstance(v, dict):
