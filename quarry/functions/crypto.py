@@ -49,38 +49,36 @@ def from_base64_strict(text: Column) -> Column:
 
 def base32_decode(secret: Column) -> Column:
     """RFC 4648 base32 (trimmed, upper-cased, padded with '=' to a multiple
-    of 8) to bytes; NULL when the text is not valid base32."""
+    of 8) to bytes; NULL when the text is not valid base32.
+
+    Lambdas here only read their own element, so the (shared) inputs are
+    evaluated once per row.
+    """
     t = F.upper(F.trim(secret))
     pad_len = (F.lit(8) - F.length(t) % 8) % 8
     padded = F.concat(t, F.repeat(F.lit("="), pad_len))
     data = F.regexp_replace(padded, "=+$", "")
     n_pad = F.length(padded) - F.length(data)
     valid = padded.rlike("^[A-Z2-7]*=*$") & (n_pad < 7) & (F.length(data) % 8).isin(0, 2, 4, 5, 7)
-    chars = F.split(data, "")
     bits = F.array_join(
         F.transform(
-            F.filter(chars, lambda c: c != ""),
+            F.regexp_extract_all(data, F.lit("[A-Z2-7]"), 0),
             lambda c: F.lpad(F.conv((F.instr(F.lit(BASE32_ALPHABET), c) - 1).cast("string"), 10, 2), 5, "0"),
         ),
         "",
     )
-    n_bytes = F.floor(F.length(data) * 5 / 8).cast("int")
-    hexed = F.array_join(
-        F.transform(
-            F.sequence(F.lit(0), n_bytes - 1),
-            lambda i: F.lpad(F.conv(F.substring(bits, i * 8 + 1, 8), 2, 16), 2, "0"),
-        ),
-        "",
-    )
-    return F.when(valid, F.when(n_bytes > 0, F.unhex(hexed)).otherwise(F.unhex(F.lit(""))))
+    whole_bytes = F.regexp_extract_all(bits, F.lit("[01]{8}"), 0)
+    hexed = F.array_join(F.transform(whole_bytes, lambda b: F.lpad(F.conv(b, 2, 16), 2, "0")), "")
+    return F.when(valid, F.unhex(hexed))
 
 
-def _xor_key(key_hex: Column, pad: int) -> Column:
+def _xor_key(key_bytes_hex: Column, pad: int) -> Column:
+    """XOR every byte (given as an array of two-digit hex strings) with ``pad``."""
     return F.unhex(
         F.array_join(
             F.transform(
-                F.sequence(F.lit(0), F.lit(BLOCK - 1)),
-                lambda i: F.lpad(F.hex(F.conv(F.substring(key_hex, i * 2 + 1, 2), 16, 10).cast("int").bitwiseXOR(F.lit(pad))), 2, "0"),
+                key_bytes_hex,
+                lambda b: F.lpad(F.hex(F.conv(b, 16, 10).cast("int").bitwiseXOR(F.lit(pad))), 2, "0"),
             ),
             "",
         )
@@ -91,7 +89,8 @@ def hmac_pads(key: Column) -> Column:
     """``struct(ipad, opad)``: the HMAC-SHA1 inner and outer padded keys."""
     k = F.when(F.length(key) > BLOCK, F.unhex(F.sha1(key))).otherwise(key)
     key_hex = F.rpad(F.hex(k), BLOCK * 2, "0")
-    return F.struct(_xor_key(key_hex, IPAD).alias("ipad"), _xor_key(key_hex, OPAD).alias("opad"))
+    key_bytes = F.regexp_extract_all(key_hex, F.lit("[0-9A-F]{2}"), 0)
+    return F.struct(_xor_key(key_bytes, IPAD).alias("ipad"), _xor_key(key_bytes, OPAD).alias("opad"))
 
 
 def totp_counter(ts: Column) -> Column:

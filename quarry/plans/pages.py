@@ -11,7 +11,7 @@ from quarry.functions import embed, text
 from quarry.operators import graph, retrieval
 from quarry.operators.ann import approx_knn_join as ivf_knn_join
 from quarry.session import new_run_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 CHUNK_SIZE = 1000
 CHUNK_OVERLAP = 200
@@ -29,7 +29,7 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents(pages: DataFrame) -> DataFrame:
     """Page text and metadata for every page with HTML."""
     html = F.col("html")
-    return pages.where(html.isNotNull()).select(
+    return spread(pages.where(html.isNotNull())).select(
         "page_id",
         "url",
         text.visible_text(html).alias("text"),
@@ -94,12 +94,9 @@ WHERE length(text) > 0
 
 
 def recursive_chunks(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
-    """Recursive chunks of each document. Documents are spread over all
-    tasks first: a Parquet file with one row group is read by one task."""
-    spark = docs.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = docs.repartition(n)
-    return spread.select(
+    """Recursive chunks of each document (documents are already spread over
+    the cluster by ``documents``)."""
+    return docs.select(
         "page_id", "url", F.posexplode(text.recursive_chunks_udf(size, overlap)(F.col("text"))).alias("chunk_no", "chunk")
     ).select("page_id", F.col("chunk_no").cast("int"), "url", "chunk")
 

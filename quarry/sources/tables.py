@@ -42,5 +42,17 @@ def _conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster before heavy per-row work, but only when
+    the scan produced fewer partitions than there are cores (a file with a
+    single row group is read by one task). Large inputs made of many files
+    already have enough partitions and are not shuffled."""
+    spark = df.sparkSession
+    want = min_partitions or max(spark.sparkContext.defaultParallelism, 1)
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def columns_except(df: DataFrame, drop: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c not in set(drop)]
