@@ -45,20 +45,28 @@ def extract_graph(docs: DataFrame, text: str = "text", doc_id: str = "page_id")
     return docs.select(doc_id, nodes_of(rel).alias("nodes"), rel.alias("relationships"))
 
 
+def _flat(extracted: DataFrame, column: str, keep: list[str]) -> DataFrame:
+    """Rows of an array-of-structs column. The outer form keeps Catalyst from
+    inferring a non-empty filter and pushing the whole extraction below an
+    earlier repartition (into the scan task)."""
+    fields = ["id", "type"] if column == "nodes" else ["src", "type", "dst"]
+    return extracted.select(*keep, F.inline_outer(column)).where(F.col(fields[0]).isNotNull())
+
+
 def graph_nodes(extracted: DataFrame, doc_id: str = "page_id") -> DataFrame:
-    return extracted.select(doc_id, F.inline("nodes")).distinct()
+    return _flat(extracted, "nodes", [doc_id]).distinct()
 
 
 def graph_edges(extracted: DataFrame, doc_id: str = "page_id") -> DataFrame:
-    return extracted.select(doc_id, F.inline("relationships")).distinct()
+    return _flat(extracted, "relationships", [doc_id]).distinct()
 
 
 def upsert_nodes(extracted: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Merge extracted nodes and every relationship endpoint into the node
     set ``(id, labels)``; labels are the sorted distinct types plus the shared
     base label. Loading the same extractions again changes nothing."""
-    typed = extracted.select(F.inline("nodes")).select("id", "type")
-    ends = extracted.select(F.inline("relationships")).select(
+    typed = _flat(extracted, "nodes", []).select("id", "type")
+    ends = _flat(extracted, "relationships", []).select(
         F.explode(F.array(F.col("src"), F.col("dst"))).alias("id"), F.lit(None).cast("string").alias("type")
     )
     allnodes = typed.unionByName(ends)
@@ -72,7 +80,7 @@ def upsert_nodes(extracted: DataFrame, stored: DataFrame | None = None) -> DataF
 def upsert_edges(extracted: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Merge relationships into the edge set ``(src, type, dst)``, one row per
     distinct edge."""
-    edges = extracted.select(F.inline("relationships")).select("src", "type", "dst")
+    edges = _flat(extracted, "relationships", []).select("src", "type", "dst")
     if stored is not None:
         edges = edges.unionByName(stored.select("src", "type", "dst"))
     return edges.distinct()

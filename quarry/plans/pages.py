@@ -75,9 +75,10 @@ HTML_TO_TEXT_SQL = f"WITH {_DOCS_SQL}\nSELECT page_id, url, text, title, descrip
 
 
 def fixed_chunks(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
-    return docs.select(
-        "page_id", "url", F.posexplode(text.fixed_chunks(F.col("text"), size, overlap)).alias("chunk_no", "chunk")
-    ).select("page_id", F.col("chunk_no").cast("int"), "url", "chunk")
+    chunks = docs.select(
+        "page_id", "url", F.posexplode_outer(text.fixed_chunks(F.col("text"), size, overlap)).alias("chunk_no", "chunk")
+    )
+    return chunks.where(F.col("chunk_no").isNotNull()).select("page_id", F.col("chunk_no").cast("int"), "url", "chunk")
 
 
 def chunk_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +97,10 @@ WHERE length(text) > 0
 def recursive_chunks(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
     """Recursive chunks of each document (documents are already spread over
     the cluster by ``documents``)."""
-    return docs.select(
-        "page_id", "url", F.posexplode(text.recursive_chunks_udf(size, overlap)(F.col("text"))).alias("chunk_no", "chunk")
-    ).select("page_id", F.col("chunk_no").cast("int"), "url", "chunk")
+    chunks = docs.select(
+        "page_id", "url", F.posexplode_outer(text.recursive_chunks_udf(size, overlap)(F.col("text"))).alias("chunk_no", "chunk")
+    )
+    return chunks.where(F.col("chunk_no").isNotNull()).select("page_id", F.col("chunk_no").cast("int"), "url", "chunk")
 
 
 def chunk_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,8 +272,10 @@ SELECT DISTINCT page_id, src, 'REPORTS_TO' AS type, dst FROM rels
 
 
 def _store_graph(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
-    ex = _extracted(spark, data_dir)
+    """Extract once, store the extractions, then the node and edge tables."""
     run = new_run_dir(spark, job)
+    _extracted(spark, data_dir).write.mode("overwrite").parquet(f"{run}/extractions")
+    ex = spark.read.parquet(f"{run}/extractions")
     graph.upsert_nodes(ex).write.mode("overwrite").parquet(f"{run}/nodes")
     graph.upsert_edges(ex).write.mode("overwrite").parquet(f"{run}/edges")
     return spark.read.parquet(f"{run}/nodes"), spark.read.parquet(f"{run}/edges")
