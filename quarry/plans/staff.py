@@ -44,10 +44,12 @@ QUALIFY row_number() OVER (PARTITION BY emp_id, emp_dept ORDER BY written_at DES
 KEYED_UPSERT_SQL = f"SELECT emp_id, emp_dept, write_id, emp_name, emp_salary, emp_email, emp_phone FROM ({_LATEST_SQL})"
 
 
-def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current employee table (one row per key), without writing it."""
-    table, _ = mutations.keyed_upsert(_writes(spark, data_dir), KEY, ORDER, VALUES)
-    return table.select(*TABLE_COLUMNS)
+def current_table(spark: SparkSession, data_dir: str, values: list[str] = VALUES) -> DataFrame:
+    """The current employee table (one row per key), without writing it.
+    Only the listed value columns are carried through the aggregate, so
+    the scan reads nothing else."""
+    table, _ = mutations.keyed_upsert(_writes(spark, data_dir), KEY, ORDER, values)
+    return table.select(*KEY, *values)
 
 
 def staff_keyed_table_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ SELECT w.write_id, 'superseded', l.write_id FROM staff_writes w JOIN ({_LATEST_S
 
 def max_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest salary in the current table."""
-    return relational.max_value(current_table(spark, data_dir), "emp_salary", "max_salary")
+    return relational.max_value(current_table(spark, data_dir, ["emp_salary"]), "emp_salary", "max_salary")
 
 
 MAX_VALUE_SQL = f"SELECT max(emp_salary) AS max_salary FROM ({_LATEST_SQL})"
@@ -107,7 +109,7 @@ MAX_VALUE_SQL = f"SELECT max(emp_salary) AS max_salary FROM ({_LATEST_SQL})"
 
 def sum_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total salary per emp_id, the partition key."""
-    return relational.sum_by(current_table(spark, data_dir), ["emp_id"], "emp_salary", "total_salary")
+    return relational.sum_by(current_table(spark, data_dir, ["emp_salary"]), ["emp_id"], "emp_salary", "total_salary")
 
 
 SUM_BY_PARTITION_SQL = f"SELECT emp_id, CAST(sum(emp_salary) AS BIGINT) AS total_salary FROM ({_LATEST_SQL}) GROUP BY emp_id"
@@ -115,7 +117,7 @@ SUM_BY_PARTITION_SQL = f"SELECT emp_id, CAST(sum(emp_salary) AS BIGINT) AS total
 
 def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total salary per full key (one row per key, so the salary itself)."""
-    return relational.sum_by(current_table(spark, data_dir), KEY, "emp_salary", "total_salary")
+    return relational.sum_by(current_table(spark, data_dir, ["emp_salary"]), KEY, "emp_salary", "total_salary")
 
 
 SUM_BY_KEY_SQL = f"SELECT emp_id, emp_dept, CAST(sum(emp_salary) AS BIGINT) AS total_salary FROM ({_LATEST_SQL}) GROUP BY emp_id, emp_dept"
@@ -123,7 +125,7 @@ SUM_BY_KEY_SQL = f"SELECT emp_id, emp_dept, CAST(sum(emp_salary) AS BIGINT) AS t
 
 def salary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount, total and average salary per department as written."""
-    return current_table(spark, data_dir).groupBy("emp_dept").agg(
+    return current_table(spark, data_dir, ["emp_salary"]).groupBy("emp_dept").agg(
         F.count(F.lit(1)).alias("employees"),
         F.sum(F.col("emp_salary").cast("long")).alias("total_salary"),
         F.avg("emp_salary").alias("avg_salary"),
@@ -138,7 +140,7 @@ FROM ({_LATEST_SQL}) GROUP BY emp_dept
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """emp_id, emp_name as name and emp_salary as salary, one row per key."""
-    return relational.project(current_table(spark, data_dir), {"emp_id": "emp_id", "emp_name": "name", "emp_salary": "salary"})
+    return relational.project(current_table(spark, data_dir, ["emp_name", "emp_salary"]), {"emp_id": "emp_id", "emp_name": "name", "emp_salary": "salary"})
 
 
 PROJECT_COLUMNS_SQL = f"SELECT emp_id, emp_name AS name, emp_salary AS salary FROM ({_LATEST_SQL})"
