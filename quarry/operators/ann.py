@@ -20,7 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.retrieval import QUERY_BLOCK_ROWS, _distances, _keep_k
+from quarry.operators.retrieval import QUERY_BLOCK_ROWS, QUERY_SUB_BLOCK, _distances, _keep_k
+
+
+# Queries whose candidate vectors are gathered at once (bounds memory to
+# GATHER_QUERIES x candidates x dim floats).
+GATHER_QUERIES = 16
 
 
 def _projection(dim: int, proj_dim: int, seed: int) -> np.ndarray:
@@ -43,19 +48,36 @@ def _projected_scorer(block, k: int, candidates: int, fraction: float, id_cols:
             w = np.stack(pdf["_w"].map(lambda a: np.asarray(a, dtype=np.int64)).to_numpy())
             nw = (w * w).sum(axis=1)
             pw = _unit(w) @ proj.T
-            sim = pq @ pw.T
             c = min(max(candidates, int(np.ceil(fraction * w.shape[0]))), w.shape[0])
-            cand_idx = np.argpartition(-sim, c - 1, axis=1)[:, :c]
-            zero = nq == 0
-            rows = []
-            for qi in range(len(qids)):
-                ii = np.arange(w.shape[0]) if zero[qi] else cand_idx[qi]
-                d = _distances(q[qi : qi + 1], nq[qi : qi + 1], w[ii], nw[ii])[0]
-                frame = pd.DataFrame({"_qid": qids[qi], "distance": d})
+            for lo in range(0, len(qids), QUERY_SUB_BLOCK):
+                hi = lo + QUERY_SUB_BLOCK
+                sim = pq[lo:hi] @ pw.T
+                cand_idx = np.argpartition(-sim, c - 1, axis=1)[:, :c]
+                qsub = q[lo:hi].astype(np.float32)
+                # Exact distances of each query's candidates (all items for a zero query).
+                dot = np.empty(cand_idx.shape, dtype=np.float64)
+                wf = w.astype(np.float32)
+                for g in range(0, len(qsub), GATHER_QUERIES):
+                    dot[g : g + GATHER_QUERIES] = np.einsum(
+                        "qd,qcd->qc", qsub[g : g + GATHER_QUERIES], wf[cand_idx[g : g + GATHER_QUERIES]]
+                    )
+                denom = np.sqrt((nq[lo:hi][:, None] * nw[cand_idx]).astype(np.float64))
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    d = 2.0 - (2 * dot) / denom
+                zq, zw = nq[lo:hi][:, None] == 0, nw[cand_idx] == 0
+                d = np.where(zq & zw, 0.0, np.where(zq | zw, 1.0, d))
+                qi, ci = np.nonzero(np.ones_like(d, dtype=bool))
+                ii = cand_idx[qi, ci]
+                frame = pd.DataFrame({"_qid": qids[lo:hi][qi], "distance": d[qi, ci]})
                 for col in id_cols:
                     frame[col] = pdf[col].to_numpy()[ii]
-                rows.append(frame)
-            best.append(_keep_k(pd.concat(rows, ignore_index=True), k, id_cols))
+                best.append(_keep_k(frame, k, id_cols))
+                for z in np.nonzero(nq[lo:hi] == 0)[0]:
+                    dz = _distances(qsub[z : z + 1], nq[lo + z : lo + z + 1], w, nw)[0]
+                    fz = pd.DataFrame({"_qid": qids[lo + z], "distance": dz})
+                    for col in id_cols:
+                        fz[col] = pdf[col].to_numpy()
+                    best.append(_keep_k(fz, k, id_cols))
             if len(best) > 8:
                 best = [_keep_k(pd.concat(best, ignore_index=True), k, id_cols)]
         if best:
@@ -95,9 +117,10 @@ def approx_knn_join(
         if not rows:
             continue
         qids = np.array([r[0] for r in rows])
-        mat = np.array([r[1] for r in rows], dtype=np.int64)
+        mat = np.array([r[1] for r in rows], dtype=np.int32)
         proj = _projection(mat.shape[1], proj_dim, seed)
-        block = spark.sparkContext.broadcast((qids, mat, (mat * mat).sum(axis=1), _unit(mat) @ proj.T, proj))
+        norms = (mat.astype(np.int64) ** 2).sum(axis=1)
+        block = spark.sparkContext.broadcast((qids, mat, norms, _unit(mat) @ proj.T, proj))
         parts.append(it.mapInPandas(_projected_scorer(block, k, candidates, fraction, id_cols), f"_qid {qid_type}, distance double, {id_types}"))
     if not parts:
         return spark.createDataFrame([], f"{query_id} {qid_type}, rank int, {id_types}, distance double")
