@@ -18,6 +18,8 @@ from quarry.operators.latest import latest_per_key
 from quarry.operators.versions import ChangeTable, row_changes
 from quarry.session import new_run_dir
 from quarry.sources import catalog
+from quarry.sources.partitioned import append_partitioned as append_rows
+from quarry.sources.partitioned import scan_partitioned
 from quarry.sources.tables import load_records, read_table
 
 VALUE_COLUMNS = ["sepal_length", "sepal_width", "petal_length", "petal_width", "species"]
@@ -56,13 +58,12 @@ SPECIMEN_LOAD_RECORDS_SQL = "SELECT specimen_id, sepal_length, sepal_width, peta
 
 def _append_partitioned(spark: SparkSession, data_dir: str, job: str) -> str:
     path = new_run_dir(spark, job) + "/specimen_table"
-    _specimens(spark, data_dir).select(*VALUE_COLUMNS).write.mode("append").partitionBy("species").parquet(path)
+    append_rows(_specimens(spark, data_dir).select(*VALUE_COLUMNS), path, ["species"])
     return path
 
 
 def _read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    schema = ", ".join(f"{c} {t}" for c, t in VALUE_TYPES)
-    return spark.read.schema(schema).parquet(path)
+    return scan_partitioned(spark, path, ", ".join(f"{c} {t}" for c, t in VALUE_TYPES))
 
 
 def append_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,25 @@ def parse_vault(body: Column) -> Column:
     return F.when(ok, doc)
 
 
+def read_vault_files(spark, path: str) -> DataFrame:
+    """Read vault documents stored one per file (possibly spanning lines) as
+    ``(file, doc, corrupt)``; a file that does not parse keeps its raw text in
+    ``corrupt`` and a NULL ``doc``."""
+    df = (
+        spark.read.schema(VAULT_SCHEMA + ", _corrupt string")
+        .option("multiLine", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt")
+        .json(path)
+    )
+    ok = F.col("_corrupt").isNull() & F.col("salt").isNotNull() & F.col("accounts").isNotNull()
+    return df.select(
+        F.input_file_name().alias("file"),
+        F.when(ok, F.struct("salt", "accounts")).alias("doc"),
+        F.col("_corrupt").alias("corrupt"),
+    )
+
+
 def latest_vaults(files: DataFrame) -> DataFrame:
     """Each owner's latest file (largest written_at, ties larger file_id),
     with the owner's number of files as ``snapshots``."""

@@ -126,3 +126,21 @@ def test_strict_decrypt_fails_the_job(spark):
     assert df.select(crypto.decrypt(F.col("v"), crypto.owner_key(F.col("owner_id")))).first()[0] is None
     with pytest.raises(Exception):
         df.select(crypto.decrypt(F.col("v"), crypto.owner_key(F.col("owner_id")), strict=True)).collect()
+
+
+def test_vault_files_round_trip(spark, sf):
+    import glob
+    import os
+
+    docs = ac.write_nested_json(spark, sf)
+    root = spark.conf.get("spark.checkpoint.dir").replace("file:", "")
+    written = sorted(glob.glob(os.path.join(root, "quarry", "write_nested_json", "*", "vaults")), key=os.path.getmtime)[-1]
+    # A made-up torn document beside the real ones.
+    bad_dir = os.path.join(written, "owner_id=-1")
+    os.makedirs(bad_dir, exist_ok=True)
+    with open(os.path.join(bad_dir, "part-torn.txt"), "w") as fh:
+        fh.write('{"salt": "AAAA", "accounts": [{"issuer": "x"')
+    back = vault.read_vault_files(spark, written)
+    assert back.where(F.col("doc").isNull()).count() == 1
+    n = back.where(F.col("doc").isNotNull()).select(F.size("doc.accounts").alias("n")).groupBy().sum("n").first()[0]
+    assert n == docs.groupBy().sum("n_accounts").first()[0]
