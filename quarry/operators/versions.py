@@ -83,6 +83,27 @@ def view_ceilings(refs: DataFrame, readers: Sequence[tuple[str, str, int]]) -> D
     return out
 
 
+def ceilings_from_refs(
+    refs: dict[str, tuple[str | None, int | None]], readers: Sequence[tuple[str, str, int]]
+) -> list[tuple[str, str, int, int]]:
+    """The same ``(view, branch, ceiling, depth)`` rows as ``view_ceilings``,
+    from references already held as metadata."""
+    out = []
+    for view, branch, version in readers:
+        b, ceiling, depth, seen = branch, int(version), 0, set()
+        while b is not None and b not in seen:
+            seen.add(b)
+            out.append((view, b, ceiling, depth))
+            parent, fork = refs.get(b, (None, None))
+            if fork is not None:
+                ceiling = min(ceiling, int(fork))
+            b, depth = parent, depth + 1
+    return out
+
+
+CEILING_SCHEMA = "view string, branch string, ceiling long, depth int"
+
+
 def visible_changes(changes: DataFrame, ceilings: DataFrame) -> DataFrame:
     """Change rows visible to each view, tagged with ``view``.
 
@@ -104,16 +125,33 @@ def _visible_state(data_cols: Sequence[str]) -> Column:
     return F.struct(F.col("version"), (-F.col("depth")).alias("_near"), F.col("op"), *[F.col(c) for c in data_cols])
 
 
-def read_views(changes: DataFrame, refs: DataFrame, readers: Sequence[tuple[str, str, int]], data_cols: Sequence[str]) -> DataFrame:
+def _ceilings(refs: DataFrame, readers, ceilings: DataFrame | None) -> DataFrame:
+    return ceilings if ceilings is not None else view_ceilings(refs, readers)
+
+
+def read_views(
+    changes: DataFrame,
+    refs: DataFrame | None,
+    readers: Sequence[tuple[str, str, int]],
+    data_cols: Sequence[str],
+    ceilings: DataFrame | None = None,
+) -> DataFrame:
     """Table state of every reader: one row per (view, row_id) still present."""
-    vis = visible_changes(changes, view_ceilings(refs, readers))
+    vis = visible_changes(changes, _ceilings(refs, readers, ceilings))
     latest = vis.groupBy("view", "row_id").agg(F.max(_visible_state(data_cols)).alias("_s"))
     return latest.where(F.col("_s.op") != "delete").select("view", "row_id", *[F.col(f"_s.{c}").alias(c) for c in data_cols])
 
 
-def read_branch(changes: DataFrame, refs: DataFrame, branch: str, version: int, data_cols: Sequence[str]) -> DataFrame:
+def read_branch(
+    changes: DataFrame,
+    refs: DataFrame | None,
+    branch: str,
+    version: int,
+    data_cols: Sequence[str],
+    ceilings: DataFrame | None = None,
+) -> DataFrame:
     """The branch as it was at ``version``, isolated from later changes of its ancestors."""
-    return read_views(changes, refs, [(branch, branch, version)], data_cols).drop("view")
+    return read_views(changes, refs, [(branch, branch, version)], data_cols, ceilings).drop("view")
 
 
 def time_travel(changes: DataFrame, version: int, data_cols: Sequence[str], branch: str = "main") -> DataFrame:
@@ -128,11 +166,15 @@ def time_travel(changes: DataFrame, version: int, data_cols: Sequence[str], bran
 
 
 def wide_states(
-    changes: DataFrame, refs: DataFrame, readers: Sequence[tuple[str, str, int]], data_cols: Sequence[str]
+    changes: DataFrame,
+    refs: DataFrame | None,
+    readers: Sequence[tuple[str, str, int]],
+    data_cols: Sequence[str],
+    ceilings: DataFrame | None = None,
 ) -> DataFrame:
     """One row per row_id with one struct column per view: the row's state in
     that view, or NULL when absent. All views are read in one shuffle."""
-    vis = visible_changes(changes, view_ceilings(refs, readers))
+    vis = visible_changes(changes, _ceilings(refs, readers, ceilings))
     aggs = [F.max(F.when(F.col("view") == v, _visible_state(data_cols))).alias(v) for v, _, _ in readers]
     wide = vis.groupBy("row_id").agg(*aggs)
     present = []
@@ -159,6 +201,7 @@ def three_way_merge(
     ours: tuple[str, int],
     theirs: tuple[str, int],
     data_cols: Sequence[str],
+    ceilings_for=None,
 ) -> DataFrame:
     """Resolve every row present in base, ours or theirs.
 
@@ -167,7 +210,8 @@ def three_way_merge(
     present`` and the chosen values (NULL when absent or in conflict).
     """
     readers = [("base", base[0], base[1]), ("ours", ours[0], ours[1]), ("theirs", theirs[0], theirs[1])]
-    wide = wide_states(changes, refs, readers, data_cols).where(
+    ceilings = ceilings_for(readers) if ceilings_for else None
+    wide = wide_states(changes, refs, readers, data_cols, ceilings).where(
         F.col("base").isNotNull() | F.col("ours").isNotNull() | F.col("theirs").isNotNull()
     )
     resolution = (
@@ -309,6 +353,9 @@ class ChangeTable:
         self.refs[name] = (parent, self.version if at is None else at)
         self._write_metadata()
 
+    def ceilings(self, readers: Sequence[tuple[str, str, int]]) -> DataFrame:
+        return self.spark.createDataFrame(ceilings_from_refs(self.refs, readers), CEILING_SCHEMA)
+
     def refs_frame(self) -> DataFrame:
         rows = [(b, p, f) for b, (p, f) in self.refs.items()]
         return self.spark.createDataFrame(rows, REF_SCHEMA)
@@ -372,7 +419,7 @@ class ChangeTable:
         version = self.version if version is None else version
         cols = self.columns(version)
         phys = [f"f{i}" for i, _, _ in cols]
-        state = read_branch(self.changes(), self.refs_frame(), branch, version, phys)
+        state = read_branch(self.changes(), None, branch, version, phys, self.ceilings([(branch, branch, version)]))
         return state.select("row_id", *[F.col(f"f{i}").alias(n) for i, n, _ in cols])
 
     def merge_branch(self, source: str, into: str = "main") -> tuple[DataFrame, bool]:
@@ -383,11 +430,11 @@ class ChangeTable:
             raise ValueError(f"{source!r} was not forked from {into!r}")
         phys = [f"f{i}" for i, _, _ in self.columns()]
         res = three_way_merge(
-            self.changes(), self.refs_frame(), (into, fork), (into, self.version), (source, self.version), phys
+            self.changes(), None, (into, fork), (into, self.version), (source, self.version), phys, self.ceilings
         ).cache()
         if not res.where(F.col("resolution") == "conflict").isEmpty():
             return res, False
-        ours_now = read_branch(self.changes(), self.refs_frame(), into, self.version, phys)
+        ours_now = read_branch(self.changes(), None, into, self.version, phys, self.ceilings([(into, into, self.version)]))
         merged = res.where(F.col("present")).select("row_id", *phys)
         diff = diff_states(ours_now, merged, phys)
         names = {f"f{i}": n for i, n, _ in self.columns()}

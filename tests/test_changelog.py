@@ -80,3 +80,12 @@ def test_time_travel_every_version_gives_recorded_state(spark):
     ch = _changes(spark, rows)
     seen = [[r.v for r in versions.time_travel(ch, v, ["v"]).collect()] for v in range(1, 5)]
     assert seen == [[1.0], [2.0], [], [4.0]]
+
+
+def test_metadata_ceilings_match_the_spark_walk(spark, sf):
+    changes = cl._changes(spark, sf)
+    refs = versions.branch_refs(changes)
+    readers = [("a", "qa_fix", 120), ("b", "main", 40), ("c", "backfill", 100)]
+    walked = sorted(map(tuple, versions.view_ceilings(refs, readers).collect()))
+    meta = {r.branch: (r.parent_branch, r.fork_version) for r in refs.collect()}
+    assert walked == sorted(versions.ceilings_from_refs(meta, readers))
