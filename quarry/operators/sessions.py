@@ -55,6 +55,28 @@ def session_gate(events: DataFrame, requests: DataFrame, key: str = "request_id"
     )
 
 
+def connected_since(events: DataFrame, requests: DataFrame, key: str = "request_id", at: str = "requested_at") -> DataFrame:
+    """For every request whose session was connected at ``at``: the instant
+    of the connect in effect (``connected_at``). Same as-of timeline as
+    ``session_gate``; the scan carries the latest event's kind and time."""
+    ev = counted_events(events).select(
+        "session_id", "ts", F.lit(0).alias("_req"), "event_id",
+        F.struct(F.col("kind"), F.col("ts").alias("at")).alias("_ev"),
+        F.lit(None).cast(dict(requests.dtypes)[key]).alias("_key"),
+    )
+    tl = ev.unionByName(
+        requests.select(
+            "session_id", F.col(at).alias("ts"), F.lit(1).alias("_req"), F.lit(None).cast("long").alias("event_id"),
+            F.lit(None).cast("struct<kind:string,at:timestamp>").alias("_ev"), F.col(key).alias("_key"),
+        )
+    ).where(F.col("session_id").isNotNull() & F.col("ts").isNotNull()).withColumn("_b", hour_bucket("ts"))
+    scanned = bucketed_scan(tl, ["session_id"], "_b", ["ts", "_req", "event_id"], "_ev", "last", "_state")
+    hits = scanned.where((F.col("_req") == 1) & (F.col("_state.kind") == "connect")).select(
+        F.col("_key").alias(key), F.col("_state.at").alias("connected_at")
+    )
+    return requests.join(hits, key)
+
+
 def connected_seconds(events: DataFrame, until_ts) -> DataFrame:
     """Total connected time per session and its number of connect events.
 

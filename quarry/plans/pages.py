@@ -74,6 +74,30 @@ docs AS (
 HTML_TO_TEXT_SQL = f"WITH {_DOCS_SQL}\nSELECT page_id, url, text, title, description, language FROM docs"
 
 
+def page_language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page language (the html lang attribute; NULL is its own group):
+    pages, pages with text, characters of text and fixed chunks, to size
+    retrieval work per language."""
+    docs = documents(_pages(spark, data_dir))
+    n = F.length("text")
+    chunks = F.size(F.coalesce(text.fixed_chunks(F.col("text")), F.array()))
+    return docs.groupBy("language").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count(F.when(n > 0, 1)).alias("pages_with_text"),
+        F.sum(n.cast("long")).alias("characters"),
+        F.sum(chunks.cast("long")).alias("chunks"),
+    )
+
+
+PAGE_LANGUAGE_SUMMARY_SQL = f"""
+WITH {_DOCS_SQL}
+SELECT language, count(*) AS pages, count(*) FILTER (WHERE length(text) > 0) AS pages_with_text,
+       CAST(sum(length(text)) AS BIGINT) AS characters,
+       CAST(sum(CASE WHEN length(text) > 0 THEN (greatest(length(text) - 201, 0) // 800) + 1 ELSE 0 END) AS BIGINT) AS chunks
+FROM docs GROUP BY language
+"""
+
+
 def fixed_chunks(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
     chunks = docs.select(
         "page_id", "url", F.posexplode_outer(text.fixed_chunks(F.col("text"), size, overlap)).alias("chunk_no", "chunk")

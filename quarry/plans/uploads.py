@@ -180,3 +180,24 @@ SELECT session_id,
        count(*) FILTER (WHERE kind = 'connect') AS connects
 FROM s, m GROUP BY session_id
 """
+
+
+def session_upload_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every accepted upload request: when its session's connect in
+    effect happened and how many seconds before the request that was."""
+    out = sessions.connected_since(_events(spark, data_dir), _requests(spark, data_dir))
+    seconds = (F.unix_micros("requested_at") - F.unix_micros("connected_at")) / F.lit(1_000_000.0)
+    return out.select("request_id", "session_id", "requested_at", "connected_at", seconds.alias("seconds"))
+
+
+SESSION_UPLOAD_LATENCY_SQL = f"""
+WITH e AS ({_EVENTS_SQL}),
+r AS (SELECT request_id, any_value(session_id) AS session_id, any_value(requested_at) AS requested_at FROM upload_files GROUP BY request_id),
+tl AS (SELECT session_id, ts, 0 AS is_req, event_id, kind, ts AS ev_ts, CAST(NULL AS BIGINT) AS request_id FROM e
+       UNION ALL SELECT session_id, requested_at, 1, NULL, NULL, NULL, request_id FROM r),
+s AS (SELECT *, last_value(CASE WHEN is_req = 0 THEN {{'kind': kind, 'at': ev_ts}} END IGNORE NULLS)
+                OVER (PARTITION BY session_id ORDER BY ts, is_req, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS st FROM tl)
+SELECT r.request_id, r.session_id, r.requested_at, s.st.at AS connected_at,
+       CAST(epoch_us(r.requested_at) - epoch_us(s.st.at) AS DOUBLE) / 1000000.0 AS seconds
+FROM r JOIN s ON s.is_req = 1 AND s.request_id = r.request_id WHERE s.st.kind = 'connect'
+"""

@@ -10,6 +10,7 @@ from tests.oracle import assert_matches_sql
 CASES = [
     (pg.html_to_text, pg.HTML_TO_TEXT_SQL),
     (pg.chunk_fixed, pg.CHUNK_FIXED_SQL),
+    (pg.page_language_summary, pg.PAGE_LANGUAGE_SUMMARY_SQL),
     (pg.extract_graph, pg.EXTRACT_GRAPH_SQL),
     (pg.graph_nodes, pg.GRAPH_NODES_SQL),
     (pg.graph_edges, pg.GRAPH_EDGES_SQL),

@@ -17,6 +17,7 @@ CASES = [
     (up.ingest_summary, up.INGEST_SUMMARY_SQL),
     (up.upload_outcome_by_session, up.UPLOAD_OUTCOME_BY_SESSION_SQL),
     (up.session_connected_seconds, up.SESSION_CONNECTED_SECONDS_SQL),
+    (up.session_upload_latency, up.SESSION_UPLOAD_LATENCY_SQL),
 ]
 
 
