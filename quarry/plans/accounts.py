@@ -378,3 +378,62 @@ def approx_top_accounts(spark: SparkSession, data_dir: str, k: int = 20) -> Data
     """The ``k`` account keys with the most requests (repeats included),
     from per-partition Misra-Gries summaries merged across partitions."""
     return heavy_hitters(_requests(spark, data_dir).select("account_key"), "account_key", k, "requests")
+
+
+def vault_rotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vault file that has an earlier snapshot of the same owner:
+    how many accounts were added, removed or changed (a different stored
+    secret) since that previous snapshot. A listed key keeps its last entry;
+    a snapshot that does not parse counts as holding no accounts.
+
+    The previous snapshot of each file comes from the bucketed scan (day
+    buckets), so an owner with very many snapshots is not one task; the
+    comparison is a join on (file, account key)."""
+    files = _vault_files(spark, data_dir).select("file_id", "owner_id", "written_at", "body")
+    stamped = files.select("file_id", "owner_id", "written_at").withColumn(
+        "_b", F.floor(F.unix_seconds("written_at") / F.lit(86400)).cast("long")
+    )
+    prev = bucketed_scan(stamped, ["owner_id"], "_b", ["written_at", "file_id"], "file_id", "last", "prev_file_id", inclusive=False)
+    pairs = prev.where(F.col("prev_file_id").isNotNull()).select("owner_id", "file_id", "prev_file_id")
+    rows, bad = vault.vault_accounts(files)
+    keyed = rows.select("file_id", "position", F.concat(F.col("issuer"), F.lit(":"), F.col("account_name")).alias("account_key"), "encrypted_secret")
+    accts = latest_per_key(keyed, ["file_id", "account_key"], ["position"], ["encrypted_secret"]).drop("position")
+    cur = accts.join(pairs.select("file_id"), "file_id", "left_semi").withColumnRenamed("encrypted_secret", "_now")
+    before = accts.join(pairs.select(F.col("prev_file_id").alias("_pf"), "file_id").withColumnRenamed("file_id", "_f"), F.col("file_id") == F.col("_pf"))
+    before = before.select(F.col("_f").alias("file_id"), "account_key", F.col("encrypted_secret").alias("_was"))
+    both = cur.join(before, ["file_id", "account_key"], "full_outer")
+    counts = both.groupBy("file_id").agg(
+        F.count(F.when(F.col("_was").isNull() & F.col("_now").isNotNull(), 1)).alias("added"),
+        F.count(F.when(F.col("_now").isNull() & F.col("_was").isNotNull(), 1)).alias("removed"),
+        F.count(F.when(F.col("_now").isNotNull() & F.col("_was").isNotNull() & (F.col("_now") != F.col("_was")), 1)).alias("changed"),
+    )
+    out = pairs.join(counts, "file_id", "left")
+    return out.select(
+        "owner_id", "file_id", "prev_file_id",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("added", "removed", "changed")],
+    )
+
+
+VAULT_ROTATION_AUDIT_SQL = f"""
+WITH {_VAULT_SQL},
+pairs AS (SELECT owner_id, file_id, lag(file_id) OVER (PARTITION BY owner_id ORDER BY written_at, file_id) AS prev_file_id FROM vault_files),
+keyed AS (SELECT file_id, issuer || ':' || account_name AS account_key, arg_max(encrypted_secret, position) AS ct
+          FROM acc GROUP BY ALL),
+cmp AS (
+  SELECT p.owner_id, p.file_id, p.prev_file_id, n.ct AS now_ct, w.ct AS was_ct
+  FROM pairs p JOIN keyed n ON n.file_id = p.file_id
+  LEFT JOIN keyed w ON w.file_id = p.prev_file_id AND w.account_key = n.account_key
+  WHERE p.prev_file_id IS NOT NULL
+  UNION ALL
+  SELECT p.owner_id, p.file_id, p.prev_file_id, NULL, w.ct
+  FROM pairs p JOIN keyed w ON w.file_id = p.prev_file_id
+  WHERE p.prev_file_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM keyed n WHERE n.file_id = p.file_id AND n.account_key = w.account_key))
+SELECT p.owner_id, p.file_id, p.prev_file_id,
+       count(*) FILTER (WHERE c.was_ct IS NULL AND c.now_ct IS NOT NULL) AS added,
+       count(*) FILTER (WHERE c.now_ct IS NULL AND c.was_ct IS NOT NULL) AS removed,
+       count(*) FILTER (WHERE c.now_ct IS NOT NULL AND c.was_ct IS NOT NULL AND c.now_ct <> c.was_ct) AS changed
+FROM pairs p LEFT JOIN cmp c ON c.file_id = p.file_id
+WHERE p.prev_file_id IS NOT NULL
+GROUP BY p.owner_id, p.file_id, p.prev_file_id
+"""

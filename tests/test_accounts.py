@@ -12,6 +12,7 @@ CASES = [
     (ac.duplicate_account_keys, ac.DUPLICATE_ACCOUNT_KEYS_SQL),
     (ac.totp_codes, ac.TOTP_CODES_SQL),
     (ac.code_requests_per_hour, ac.CODE_REQUESTS_PER_HOUR_SQL),
+    (ac.vault_rotation_audit, ac.VAULT_ROTATION_AUDIT_SQL),
 ]
 
 
