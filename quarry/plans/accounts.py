@@ -97,7 +97,7 @@ def vault_read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored account of every vault file (old snapshots too), and a
     report of the files that do not parse."""
     rows, bad = vault.vault_accounts(_vault_files(spark, data_dir))
-    bad.write.mode("overwrite").parquet(new_run_dir(spark, "vault_read_accounts") + "/unparsable")
+    bad.write.parquet(new_run_dir(spark, "vault_read_accounts") + "/unparsable")
     return rows
 
 
@@ -306,8 +306,8 @@ def vault_code_run(spark: SparkSession, data_dir: str) -> DataFrame:
     does not parse and accounts that fail to decrypt are reported."""
     accounts, bad, failed = vault_accounts_with_pads(_vault_files(spark, data_dir))
     run = new_run_dir(spark, "vault_code_run")
-    bad.write.mode("overwrite").parquet(f"{run}/unparsable_owners")
-    failed.select("owner_id", "position", "account_key").write.mode("overwrite").parquet(f"{run}/failed_accounts")
+    bad.write.parquet(f"{run}/unparsable_owners")
+    failed.select("owner_id", "position", "account_key").write.parquet(f"{run}/failed_accounts")
     return _codes(_distinct_requests(spark, data_dir), accounts)
 
 
@@ -321,7 +321,7 @@ def account_enrollment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     an owner with very many scans is not numbered in one task."""
     parsed = parsed_uris(_uris(spark, data_dir))
     run = new_run_dir(spark, "account_enrollment_run")
-    parsed.where(F.col("reason").isNotNull()).select("uri_id", "owner_id", "reason").write.mode("overwrite").parquet(
+    parsed.where(F.col("reason").isNotNull()).select("uri_id", "owner_id", "reason").write.parquet(
         f"{run}/rejected"
     )
     ok = parsed.where(F.col("reason").isNull()).withColumn(
@@ -335,7 +335,7 @@ def account_enrollment_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_name",
         crypto.encrypt(F.col("secret"), crypto.owner_key(F.col("owner_id"))).alias("encrypted_secret"),
     )
-    stored.write.mode("overwrite").parquet(f"{run}/accounts")
+    stored.write.parquet(f"{run}/accounts")
     accounts = spark.read.parquet(f"{run}/accounts")
     salt = F.substring(F.unhex(F.sha2(F.concat(F.expr("uuid()"), F.expr("uuid()")), 256)), 1, 16)
     docs = accounts.groupBy("owner_id").agg(

@@ -98,7 +98,7 @@ def create_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     copying rows, store the references, and list them all."""
     refs = versions.create_branch(versions.branch_refs(_changes(spark, data_dir)), "review", "backfill", 100)
     path = new_run_dir(spark, "create_branch") + "/refs"
-    refs.write.mode("overwrite").parquet(path)
+    refs.write.parquet(path)
     return spark.read.schema(versions.REF_SCHEMA).parquet(path)
 
 
@@ -122,7 +122,7 @@ def branch_merge(spark: SparkSession, data_dir: str, source: str = "dev_load", i
     head = changes.agg(F.max("version")).first()[0]
     res = versions.three_way_merge(changes, refs, (into, fork), (into, head), (source, head), DATA_COLUMNS)
     run = new_run_dir(spark, "branch_merge")
-    res.write.mode("overwrite").parquet(f"{run}/resolution")
+    res.write.parquet(f"{run}/resolution")
     stored = spark.read.parquet(f"{run}/resolution")
     conflicts = stored.where(F.col("resolution") == "conflict")
     if conflicts.isEmpty():
@@ -132,9 +132,9 @@ def branch_merge(spark: SparkSession, data_dir: str, source: str = "dev_load", i
         diff.withColumn("branch", F.lit(into)).withColumn("version", F.lit(head + 1).cast("long")).write.mode(
             "append"
         ).partitionBy("branch", "version").parquet(f"{run}/changes")
-        versions.branch_refs(changes).where(F.col("branch") != source).write.mode("overwrite").parquet(f"{run}/refs")
+        versions.branch_refs(changes).where(F.col("branch") != source).write.parquet(f"{run}/refs")
     else:
-        conflicts.select("row_id").write.mode("overwrite").parquet(f"{run}/conflicts")
+        conflicts.select("row_id").write.parquet(f"{run}/conflicts")
     return stored.select("row_id", "resolution", "present", *DATA_COLUMNS)
 
 

@@ -34,7 +34,7 @@ def model_embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = max(1, spark.sparkContext.defaultParallelism)
     w2v = Word2Vec(vectorSize=VECTOR_SIZE, minCount=2, seed=42, maxIter=2, numPartitions=parts, inputCol="tokens", outputCol="vec")
     model = w2v.fit(corpus)
-    model.write().overwrite().save(new_run_dir(spark, "model_embed_text") + "/word2vec")
+    model.write().save(new_run_dir(spark, "model_embed_text") + "/word2vec")
     rows = corpus.drop("tokens").unionByName(questions).withColumn("tokens", _token_seq("text"))
     out = model.transform(rows).select("kind", "id", "chunk_no", vector_to_array("vec", "float32").alias("embedding"))
     corpus.unpersist()

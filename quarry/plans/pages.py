@@ -154,7 +154,7 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_vector_table(chunks: DataFrame, path: str) -> None:
     """Write chunks with their integer term weights and unit embedding."""
     out = embed.add_embedding(chunks, "chunk", weights="weights")
-    out.select("page_id", "chunk_no", "url", "chunk", "embedding", "weights").write.mode("overwrite").parquet(path)
+    out.select("page_id", "chunk_no", "url", "chunk", "embedding", "weights").write.parquet(path)
 
 
 def _vector_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -298,10 +298,10 @@ SELECT DISTINCT page_id, src, 'REPORTS_TO' AS type, dst FROM rels
 def _store_graph(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     """Extract once, store the extractions, then the node and edge tables."""
     run = new_run_dir(spark, job)
-    _extracted(spark, data_dir).write.mode("overwrite").parquet(f"{run}/extractions")
+    _extracted(spark, data_dir).write.parquet(f"{run}/extractions")
     ex = spark.read.parquet(f"{run}/extractions")
-    graph.upsert_nodes(ex).write.mode("overwrite").parquet(f"{run}/nodes")
-    graph.upsert_edges(ex).write.mode("overwrite").parquet(f"{run}/edges")
+    graph.upsert_nodes(ex).write.parquet(f"{run}/nodes")
+    graph.upsert_edges(ex).write.parquet(f"{run}/edges")
     return spark.read.parquet(f"{run}/nodes"), spark.read.parquet(f"{run}/edges")
 
 

@@ -410,11 +410,11 @@ def specimen_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     deletes = mutations.delete_where(dev, ~F.coalesce(F.col("species") == "setosa", F.lit(False)))
     table.commit(deletes.select("row_id", F.lit("delete").alias("op"), *[F.lit(None).alias(c) for c in EVOLVED_COLUMNS]), "etl_dev")
     report_before = _branch_report(table, ["main", "etl_dev"])
-    report_before.write.mode("overwrite").parquet(f"{table.path}/_reports/before_branch_merge")
+    report_before.write.parquet(f"{table.path}/_reports/before_branch_merge")
     _, applied = table.merge_branch("etl_dev", "main")
     if not applied:
         raise RuntimeError("branch etl_dev conflicts with main")
-    _branch_report(table, ["main"]).write.mode("overwrite").parquet(f"{table.path}/_reports/after_branch_merge")
+    _branch_report(table, ["main"]).write.parquet(f"{table.path}/_reports/after_branch_merge")
     # The state before the update stays readable.
     table.read("main", pre_update).limit(1).collect()
     return table.read("main").select(*EVOLVED_COLUMNS)

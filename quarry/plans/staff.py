@@ -32,7 +32,7 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all writes with last-write-wins per key, reporting the write that
     holds each key. Rejected writes go to a quarantine table."""
     table, quarantined = mutations.keyed_upsert(_writes(spark, data_dir), KEY, ORDER, VALUES)
-    quarantined.write.mode("overwrite").parquet(new_run_dir(spark, "keyed_upsert") + "/quarantine")
+    quarantined.write.parquet(new_run_dir(spark, "keyed_upsert") + "/quarantine")
     return table.select("emp_id", "emp_dept", "write_id", *VALUES)
 
 
@@ -66,9 +66,9 @@ def staff_keyed_table_run(spark: SparkSession, data_dir: str) -> DataFrame:
     writes = _writes(spark, data_dir)
     table, quarantined = mutations.keyed_upsert(writes, KEY, ORDER, VALUES)
     run = new_run_dir(spark, "staff_keyed_table_run")
-    quarantined.write.mode("overwrite").parquet(f"{run}/quarantine")
+    quarantined.write.parquet(f"{run}/quarantine")
     stored = table.select(*[F.col(c).cast(t) for c, t in evolved.dtypes]).select(*TABLE_COLUMNS)
-    stored.repartition("emp_id").sortWithinPartitions(*KEY).write.mode("overwrite").parquet(f"{run}/employees")
+    stored.repartition("emp_id").sortWithinPartitions(*KEY).write.parquet(f"{run}/employees")
     return spark.read.schema(", ".join(f"{c} {t}" for c, t in stored.dtypes)).parquet(f"{run}/employees")
 
 

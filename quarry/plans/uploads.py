@@ -94,11 +94,9 @@ def upload_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     per-file statuses, the per-request summaries and the rejected requests."""
     gate, statuses = _accepted_statuses(spark, data_dir)
     run = new_run_dir(spark, "upload_ingest_run")
-    statuses.select("file_row_id", "request_id", F.col("file_name").alias("file"), "status").write.mode(
-        "overwrite"
-    ).parquet(f"{run}/statuses")
-    _summaries(statuses).write.mode("overwrite").parquet(f"{run}/summaries")
-    gate.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{run}/rejected")
+    statuses.select("file_row_id", "request_id", F.col("file_name").alias("file"), "status").write.parquet(f"{run}/statuses")
+    _summaries(statuses).write.parquet(f"{run}/summaries")
+    gate.where(~F.col("accepted")).write.parquet(f"{run}/rejected")
     files.write_objects(files.stored_objects(statuses), f"{run}/objects")
     return spark.read.parquet(f"{run}/objects").select("key", "request_id", "size", "md5")
 

@@ -105,8 +105,8 @@ def stored_objects(statuses: DataFrame, order: Sequence[str] = ("requested_at",
 
 
 def write_objects(objects: DataFrame, dest: str) -> None:
-    """Store objects (one row per key) at ``dest``, replacing that store."""
-    objects.repartition("key").write.mode("overwrite").parquet(dest)
+    """Store objects (one row per key) at a new location ``dest``."""
+    objects.repartition("key").write.parquet(dest)
 
 
 def export_object_files(objects: DataFrame, dest_dir: str) -> DataFrame:

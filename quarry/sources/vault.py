@@ -86,6 +86,6 @@ def vault_document(salt: Column, accounts: Column) -> Column:
 
 def write_documents(docs: DataFrame, dest: str) -> None:
     """Write one JSON document file per owner (``dest/owner_id=<id>/``)."""
-    docs.select("owner_id", F.col("doc").alias("value")).repartition("owner_id").write.mode("overwrite").partitionBy(
+    docs.select("owner_id", F.col("doc").alias("value")).repartition("owner_id").write.partitionBy(
         "owner_id"
     ).text(dest)

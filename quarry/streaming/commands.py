@@ -1,42 +1,31 @@
 """Keeping the to-do table current from a stream of commands.
 
 Each micro-batch folds its commands into the stored per-id summary (see
-``quarry.operators.commands``) and writes the result as a new version
-``state/batch=<id>``; the batch id is the version. A retried batch rebuilds
-its version from the previous one and overwrites it, so it cannot apply a
-command twice; a restart resumes after the last committed batch. A command
+``quarry.operators.commands``) and writes the result as a new version; the
+batch id is the version. Every attempt writes its own folder and a commit row
+names the folder to read, so a retried batch rebuilds its version from the
+previous one without touching earlier output and cannot apply a command
+twice; a restart resumes after the last committed batch. A command
 whose seq is not above the last applied seq of its id is late and ignored.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import commands
-from quarry.streaming.sources import foreach_batch, run_until_caught_up
+from quarry.streaming.sources import committed_path, foreach_batch, record_commit, run_until_caught_up
 
 SUMMARY_COLUMNS = ["id", "cd", "upd"]
 
 
-def _versions(spark: SparkSession, out: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{out}/commits")
-    except Exception:
-        return None
-
-
 def latest_summary(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
     """The stored summary of the last committed batch (before ``before``)."""
-    commits = _versions(spark, out)
-    if commits is None:
-        return None
-    if before is not None:
-        commits = commits.where(F.col("batch") < before)
-    last = commits.agg(F.max("batch")).first()[0]
-    if last is None:
-        return None
-    return spark.read.parquet(f"{out}/state/batch={last}")
+    path = committed_path(spark, out, before)
+    return None if path is None else spark.read.parquet(path)
 
 
 def apply_batch(spark: SparkSession, out: str):
@@ -51,8 +40,9 @@ def apply_batch(spark: SparkSession, out: str):
         summary = commands.summarize(cmds)
         if prev is not None:
             summary = commands.merge_summaries(prev, summary)
-        summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{out}/state/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(f"{out}/commits")
+        path = f"{out}/state/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        summary.select(*SUMMARY_COLUMNS).write.parquet(path)
+        record_commit(spark, out, batch_id, path)
 
     return apply
 

@@ -6,31 +6,28 @@ since applied events never go back in time, that is the same as being earlier
 than the largest ts seen so far in the session, a running maximum. Each
 micro-batch computes that maximum with the bucketed scan (a busy session is
 not one task), merges it with the stored per-session state and writes the
-new state as version ``state/batch=<id>``; retries overwrite their own
-version, and repeats of already-seen event ids are skipped.
+new state as a new version in a folder of its own attempt; a commit row names
+the folder to read, so retries never touch earlier output. Repeats of
+already-seen event ids are skipped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.sequences import bucketed_scan, range_bucket
 from quarry.operators.sessions import counted_events
-from quarry.streaming.sources import foreach_batch, run_until_caught_up
+from quarry.streaming.sources import committed_path, foreach_batch, record_commit, run_until_caught_up
 
 STATE_SCHEMA = "session_id string, connected boolean, last_ts timestamp, last_event_id bigint, late_events bigint"
 
 
 def _latest_state(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    try:
-        commits = spark.read.parquet(f"{out}/commits")
-    except Exception:
-        return None
-    if before is not None:
-        commits = commits.where(F.col("batch") < before)
-    last = commits.agg(F.max("batch")).first()[0]
-    return None if last is None else spark.read.schema(STATE_SCHEMA).parquet(f"{out}/state/batch={last}")
+    path = committed_path(spark, out, before)
+    return None if path is None else spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
 def advance(state: DataFrame | None, events: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
@@ -75,8 +72,9 @@ def advance(state: DataFrame | None, events: DataFrame, bucket_width: int = 1 <<
 def apply_batch(spark: SparkSession, out: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         state = advance(_latest_state(spark, out, before=batch_id), batch)
-        state.write.mode("overwrite").parquet(f"{out}/state/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(f"{out}/commits")
+        path = f"{out}/state/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        state.write.parquet(path)
+        record_commit(spark, out, batch_id, path)
 
     return apply
 

@@ -2,20 +2,23 @@
 
 Each micro-batch gates its requests against the session log (an as-of join
 with the static event table), writes one status event per file of an
-accepted request to ``events/batch=<id>`` and appends the successful writes
-to an object log ``objects/batch=<id>``. Both are overwritten when a batch is
-retried, so nothing is written twice; the object store is the latest write
-per key over the log (by requested_at, request_id, seq).
+accepted request and the successful writes (the object log) into a folder of
+its own attempt, and records a commit row naming that folder. Readers take
+one committed attempt per batch, so a retried batch neither repeats nor loses
+anything and earlier output is never touched; the object store is the latest
+write per key over the log (by requested_at, request_id, seq).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sessions
 from quarry.sources import files
-from quarry.streaming.sources import foreach_batch, run_until_caught_up
+from quarry.streaming.sources import committed_paths, foreach_batch, record_commit, run_until_caught_up
 
 EVENT_SCHEMA = "file_row_id bigint, request_id bigint, file string, status string"
 
@@ -25,25 +28,34 @@ def apply_batch(spark: SparkSession, session_events: DataFrame, out: str):
         requests = batch.select("request_id", "session_id", "requested_at").dropDuplicates(["request_id"])
         gate = sessions.session_gate(session_events, requests).where(F.col("accepted")).select("request_id")
         statuses = files.object_statuses(batch.join(gate, "request_id", "left_semi")).cache()
-        statuses.select("file_row_id", "request_id", F.col("file_name").alias("file"), "status").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/events/batch={batch_id}")
+        path = f"{out}/batches/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        statuses.select("file_row_id", "request_id", F.col("file_name").alias("file"), "status").write.parquet(
+            f"{path}/events"
+        )
         statuses.where(F.col("status") == "success").select(
             "key", "requested_at", "request_id", "seq", "content"
-        ).write.mode("overwrite").parquet(f"{out}/objects/batch={batch_id}")
+        ).write.parquet(f"{path}/objects")
         statuses.unpersist()
+        record_commit(spark, out, batch_id, path)
 
     return apply
 
 
+OBJECT_LOG_SCHEMA = "key string, requested_at timestamp, request_id bigint, seq int, content binary"
+
+
 def stored_objects(spark: SparkSession, out: str) -> DataFrame:
-    log = spark.read.parquet(f"{out}/objects").withColumn("status", F.lit("success"))
-    return files.stored_objects(log)
+    paths = [f"{p}/objects" for p in committed_paths(spark, out)]
+    if not paths:
+        log = spark.createDataFrame([], OBJECT_LOG_SCHEMA)
+    else:
+        log = spark.read.schema(OBJECT_LOG_SCHEMA).parquet(*paths)
+    return files.stored_objects(log.withColumn("status", F.lit("success")))
 
 
 def run_upload_stream(spark: SparkSession, stream: DataFrame, session_events: DataFrame, out: str) -> DataFrame:
     run_until_caught_up(foreach_batch(stream, apply_batch(spark, session_events, out)), f"{out}/_checkpoint")
-    try:
-        return spark.read.parquet(f"{out}/events").select("file_row_id", "request_id", "file", "status")
-    except Exception:
+    paths = [f"{p}/events" for p in committed_paths(spark, out)]
+    if not paths:
         return spark.createDataFrame([], EVENT_SCHEMA)
+    return spark.read.schema(EVENT_SCHEMA).parquet(*paths)
