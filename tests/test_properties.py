@@ -79,3 +79,21 @@ def test_partitioning_never_changes_a_result(spark, sf):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    text=st.lists(st.sampled_from(["a", "b", " ", "c", "\n", "\n\n", "é", "日", "abc "]), max_size=150).map("".join),
+    size=st.integers(5, 60),
+    overlap_fraction=st.floats(0, 0.9),
+)
+def test_recursive_chunks_fit_and_lose_no_text(text, size, overlap_fraction):
+    from quarry.functions.text import split_recursive
+
+    overlap = int(size * overlap_fraction)
+    chunks = split_recursive(text, size, overlap)
+    assert all(0 < len(c) <= size and c == c.strip() and c in text for c in chunks)
+    # Every non-space character of the text is in some chunk, in order.
+    kept = "".join("".join(c.split()) for c in chunks)
+    it = iter(kept)
+    assert all(ch in it for ch in "".join(text.split()))
