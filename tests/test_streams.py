@@ -101,3 +101,54 @@ def test_code_stream_equals_batch(spark, sf):
     want = codes.code_windows(ac._requests(spark, sf), accounts)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.count() == ac._requests(spark, sf).select("owner_id", "account_key", codes.window_start()).distinct().count()
+
+
+def test_session_stream_restart_equals_batch(spark, sf):
+    from quarry.streaming.sessions import advance, run_session_stream
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events = up._events(spark, sf)
+    parts = _split(spark, events, "event_id", 3, os.path.join(scratch, "parts"), "ev")
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    out = os.path.join(scratch, "out")
+    _feed(parts, feed, 2, "ev")
+    run_session_stream(spark, stream_files(spark, feed, "ev-*.parquet", events.schema, 1), out)
+    _feed(parts, feed, 3, "ev")
+    got = run_session_stream(spark, stream_files(spark, feed, "ev-*.parquet", events.schema, 1), out)
+    want = advance(None, events).select("session_id", "connected", "last_ts", "late_events")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_code_stream_watermark_keeps_rows_within_six_hours(spark):
+    import datetime as dt
+
+    from quarry.functions import crypto
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = os.path.join(scratch, "feed")
+    schema = "request_id long, ts timestamp, owner_id long, account_key string, device string"
+    base = dt.datetime(2026, 2, 1, 12, 0, tzinfo=dt.timezone.utc)
+    # Made-up requests for one made-up account.
+    first = [(1, base, 1, "X:a", "d"), (2, base + dt.timedelta(hours=8), 1, "X:a", "d")]
+    late = [(3, base + dt.timedelta(hours=3), 1, "X:a", "d"), (4, base + dt.timedelta(hours=1, minutes=30), 1, "X:a", "d")]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(scratch, "p1"))
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(os.path.join(scratch, "p2"))
+    os.makedirs(feed)
+
+    def link(src, name):
+        f = [x for x in os.listdir(src) if x.endswith(".parquet")][0]
+        os.link(os.path.join(src, f), os.path.join(feed, name))
+
+    accounts = spark.createDataFrame([(1, "X:a", "GEZDGNBVGY3TQOJQGEZDGNBVGY3TQOJQ")], "owner_id long, account_key string, secret string")
+    accounts = accounts.select("owner_id", "account_key", crypto.hmac_pads(crypto.base32_decode(F.col("secret"))).alias("pads"))
+    out = os.path.join(scratch, "out")
+    link(os.path.join(scratch, "p1"), "req-1.parquet")
+    codes.run_code_stream(spark, stream_files(spark, feed, "req-*.parquet", schema, 1), accounts, out)
+    link(os.path.join(scratch, "p2"), "req-2.parquet")
+    got = codes.run_code_stream(spark, stream_files(spark, feed, "req-*.parquet", schema, 1), accounts, out)
+    starts = sorted(r.window_start for r in got.collect())
+    # The max ts so far is 20:00; 15:00 is 5 hours behind (kept), 13:30 is 6.5 hours behind (dropped).
+    want = [base, base + dt.timedelta(hours=3), base + dt.timedelta(hours=8)]
+    assert starts == [w.replace(tzinfo=None) for w in want]
+    assert all(r.code is not None and len(r.code) == 6 for r in got.collect())
