@@ -104,13 +104,16 @@ def ceilings_from_refs(
 CEILING_SCHEMA = "view string, branch string, ceiling long, depth int"
 
 
-def visible_changes(changes: DataFrame, ceilings: DataFrame) -> DataFrame:
+def visible_changes(changes: DataFrame, ceilings: DataFrame, max_version: int | None = None) -> DataFrame:
     """Change rows visible to each view, tagged with ``view``.
 
     The ceiling table has one row per (view, ancestor); it is broadcast after
     its size is checked, so a branch holding most changes is never one hot
-    shuffle key.
+    shuffle key. ``max_version`` (the highest version any reader asks for)
+    becomes a literal filter, so later versions are pruned at the scan.
     """
+    if max_version is not None:
+        changes = changes.where(F.col("version") <= F.lit(int(max_version)))
     return join_small(changes, ceilings, "branch").where(F.col("version") <= F.col("ceiling")).drop("ceiling")
 
 
@@ -137,7 +140,7 @@ def read_views(
     ceilings: DataFrame | None = None,
 ) -> DataFrame:
     """Table state of every reader: one row per (view, row_id) still present."""
-    vis = visible_changes(changes, _ceilings(refs, readers, ceilings))
+    vis = visible_changes(changes, _ceilings(refs, readers, ceilings), max(int(r[2]) for r in readers))
     latest = vis.groupBy("view", "row_id").agg(F.max(_visible_state(data_cols)).alias("_s"))
     return latest.where(F.col("_s.op") != "delete").select("view", "row_id", *[F.col(f"_s.{c}").alias(c) for c in data_cols])
 
@@ -174,7 +177,7 @@ def wide_states(
 ) -> DataFrame:
     """One row per row_id with one struct column per view: the row's state in
     that view, or NULL when absent. All views are read in one shuffle."""
-    vis = visible_changes(changes, _ceilings(refs, readers, ceilings))
+    vis = visible_changes(changes, _ceilings(refs, readers, ceilings), max(int(r[2]) for r in readers))
     aggs = [F.max(F.when(F.col("view") == v, _visible_state(data_cols))).alias(v) for v, _, _ in readers]
     wide = vis.groupBy("row_id").agg(*aggs)
     present = []

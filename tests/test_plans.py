@@ -66,3 +66,9 @@ def test_no_pairwise_products(spark, sf):
     for df in (pages.knn_join(spark, sf), pages.approx_knn_join(spark, sf), pages.graph_components(spark, sf)):
         p = plan(df)
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_branch_read_prunes_later_versions(spark, sf):
+    p = plan(changelog.branch_read(spark, sf, "qa_fix", 50))
+    pushed = re.search(r"PushedFilters: \[([^\]]*)\]", p).group(1)
+    assert "LessThanOrEqual(version,50)" in pushed
