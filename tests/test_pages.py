@@ -116,5 +116,4 @@ def test_approx_knn_recall(spark, sf):
     approx = approx_knn_join(qv, vectors, 4).collect()
     got = {(r.question_id, r.page_id, r.chunk_no) for r in approx}
     assert len(got & exact) >= 0.9 * len(exact)
-    dist = {(r.page_id, r.chunk_no): r for r in vectors.collect()}
     assert len(approx) == len(exact)

@@ -4,10 +4,7 @@ and no pairwise product is planned."""
 
 import re
 
-from pyspark.sql import functions as F
-
 from quarry.operators.latest import latest_per_key
-from quarry.operators.sessions import session_gate
 from quarry.plans import accounts, changelog, pages, specimens, staff, uploads
 
 
