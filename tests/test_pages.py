@@ -117,3 +117,12 @@ def test_approx_knn_recall(spark, sf):
     got = {(r.question_id, r.page_id, r.chunk_no) for r in approx}
     assert len(got & exact) >= 0.9 * len(exact)
     assert len(approx) == len(exact)
+
+
+def test_knn_cosine_metric_ranks_the_same(spark):
+    q = spark.createDataFrame([(1, [1, 0])], "question_id long, weights array<int>")
+    items = spark.createDataFrame([(1, 0, [1, 0]), (2, 0, [0, 1]), (3, 0, [1, 1])], "page_id long, chunk_no int, weights array<int>")
+    l2 = [(r.page_id, r.distance) for r in retrieval.knn_join(q, items, 3).orderBy("rank").collect()]
+    cos = [(r.page_id, r.distance) for r in retrieval.knn_join(q, items, 3, metric="cosine").orderBy("rank").collect()]
+    assert [p for p, _ in l2] == [p for p, _ in cos] == [1, 3, 2]
+    assert np.allclose([d / 2 for _, d in l2], [d for _, d in cos])
