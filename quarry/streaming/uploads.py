@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sessions
+from quarry.operators.joins import join_small
 from quarry.sources import files
 from quarry.streaming.sources import committed_paths, foreach_batch, record_commit, run_until_caught_up
 
@@ -25,8 +26,13 @@ EVENT_SCHEMA = "file_row_id bigint, request_id bigint, file string, status strin
 
 def apply_batch(spark: SparkSession, session_events: DataFrame, out: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        requests = batch.select("request_id", "session_id", "requested_at").dropDuplicates(["request_id"])
-        gate = sessions.session_gate(session_events, requests).where(F.col("accepted")).select("request_id")
+        requests = batch.select("request_id", "session_id", "requested_at").dropDuplicates(["request_id"]).cache()
+        latest = requests.agg(F.max("requested_at")).first()[0]
+        # Only events of this batch's sessions, up to its latest request, can decide it.
+        relevant = join_small(
+            session_events.where(F.col("ts") <= F.lit(latest)), requests.select("session_id").distinct(), "session_id", "left_semi"
+        )
+        gate = sessions.session_gate(relevant, requests).where(F.col("accepted")).select("request_id")
         statuses = files.object_statuses(batch.join(gate, "request_id", "left_semi")).cache()
         path = f"{out}/batches/batch={batch_id}/attempt={uuid.uuid4().hex}"
         statuses.select("file_row_id", "request_id", F.col("file_name").alias("file"), "status").write.parquet(
@@ -36,6 +42,7 @@ def apply_batch(spark: SparkSession, session_events: DataFrame, out: str):
             "key", "requested_at", "request_id", "seq", "content"
         ).write.parquet(f"{path}/objects")
         statuses.unpersist()
+        requests.unpersist()
         record_commit(spark, out, batch_id, path)
 
     return apply
