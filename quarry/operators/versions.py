@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from quarry.operators.joins import join_small
 
@@ -376,15 +376,8 @@ class ChangeTable:
 
     # ----- data
     def _physical_schema(self) -> StructType:
-        fields = [
-            StructField("row_id", StructType.fromDDL("x long").fields[0].dataType),
-            StructField("op", StructType.fromDDL("x string").fields[0].dataType),
-        ]
-        for fid, typ in self.all_fields:
-            fields.append(StructField(f"f{fid}", StructType.fromDDL(f"x {typ}").fields[0].dataType))
-        fields.append(StructField("branch", StructType.fromDDL("x string").fields[0].dataType))
-        fields.append(StructField("version", StructType.fromDDL("x long").fields[0].dataType))
-        return StructType(fields)
+        cols = ["row_id long", "op string"] + [f"f{fid} {typ}" for fid, typ in self.all_fields]
+        return StructType.fromDDL(", ".join(cols + ["branch string", "version long"]))
 
     def commit(self, rows: DataFrame, branch: str = "main") -> int:
         """Append change rows (``row_id``, ``op`` and the current data columns by
