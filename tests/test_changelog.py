@@ -89,3 +89,28 @@ def test_metadata_ceilings_match_the_spark_walk(spark, sf):
     walked = sorted(map(tuple, versions.view_ceilings(refs, readers).collect()))
     meta = {r.branch: (r.parent_branch, r.fork_version) for r in refs.collect()}
     assert walked == sorted(versions.ceilings_from_refs(meta, readers))
+
+
+def test_change_table_fast_forward_equals_three_way_merge(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    def build(path):
+        t = versions.ChangeTable(spark, path, [("v", "double"), ("s", "string")])
+        rows = spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c")], "row_id long, v double, s string")
+        t.commit(rows.withColumn("op", F.lit("upsert")))
+        t.create_branch("dev")
+        t.commit(spark.createDataFrame([(1, "delete", None, None), (2, "upsert", 20.0, "b")], "row_id long, op string, v double, s string"), "dev")
+        t.commit(spark.createDataFrame([(2, "upsert", 21.0, "b")], "row_id long, op string, v double, s string"), "dev")
+        return t
+
+    fast = build(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert fast.merge_branch("dev") == (None, True)
+    slow = build(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    slow.heads["main"] = 99  # pretend main moved on, forcing the three-way path
+    res, applied = slow.merge_branch("dev")
+    assert applied and res is not None
+    want = [(2, 21.0, "b"), (3, 3.0, "c")]
+    assert sorted(map(tuple, fast.read("main").collect())) == want
+    assert sorted(map(tuple, slow.read("main").collect())) == want
