@@ -145,3 +145,22 @@ def test_vault_files_round_trip(spark, sf):
     assert back.where(F.col("doc").isNull()).count() == 1
     n = back.where(F.col("doc").isNotNull()).select(F.size("doc.accounts").alias("n")).groupBy().sum("n").first()[0]
     assert n == docs.groupBy().sum("n_accounts").first()[0]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_integrity_counts_agree_with_decryption(spark, name):
+    from tests.conftest import data_dir
+
+    d = data_dir(name)
+    report = {r.owner_id: r for r in ac.vault_integrity_report(spark, d).collect()}
+    latest = vault.latest_vaults(ac._vault_files(spark, d)).select("file_id", "owner_id")
+    dec = ac.decrypt_column(spark, d).join(latest, ["file_id", "owner_id"])
+    ok = {}
+    for r in dec.collect():
+        n = ok.setdefault(r.owner_id, [0, 0])
+        n[0] += 1
+        n[1] += r.ok
+    for owner, r in report.items():
+        total, good = ok.get(owner, [0, 0])
+        assert (r.accounts, r.decrypted) == (total, good) or not r.parsed
+        assert r.accounts == r.decrypted + r.failed

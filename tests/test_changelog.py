@@ -114,3 +114,20 @@ def test_change_table_fast_forward_equals_three_way_merge(spark):
     want = [(2, 21.0, "b"), (3, 3.0, "c")]
     assert sorted(map(tuple, fast.read("main").collect())) == want
     assert sorted(map(tuple, slow.read("main").collect())) == want
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_time_travel_equals_python_replay(spark, name):
+    from tests.conftest import data_dir
+
+    changes = cl._changes(spark, data_dir(name))
+    rows = changes.where("branch = 'main'").select("row_id", "version", "op", *cl.DATA_COLUMNS).collect()
+    for version in (1, 40, 77, 120):
+        state = {}
+        for r in sorted((r for r in rows if r.version <= version), key=lambda r: r.version):
+            if r.op == "delete":
+                state.pop(r.row_id, None)
+            else:
+                state[r.row_id] = tuple(getattr(r, c) for c in cl.DATA_COLUMNS)
+        got = {r.row_id: tuple(r[1:]) for r in versions.time_travel(changes, version, cl.DATA_COLUMNS).collect()}
+        assert got == state
