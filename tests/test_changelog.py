@@ -131,3 +131,27 @@ def test_time_travel_equals_python_replay(spark, name):
                 state[r.row_id] = tuple(getattr(r, c) for c in cl.DATA_COLUMNS)
         got = {r.row_id: tuple(r[1:]) for r in versions.time_travel(changes, version, cl.DATA_COLUMNS).collect()}
         assert got == state
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_branch_read_equals_python_replay(spark, name):
+    from tests.conftest import data_dir
+
+    changes = cl._changes(spark, data_dir(name))
+    rows = changes.select("row_id", "branch", "version", "op", *cl.DATA_COLUMNS).collect()
+    refs = {r.branch: (r.parent_branch, r.fork_version) for r in versions.branch_refs(changes).collect()}
+    chain, b, ceiling, depth = {}, "qa_fix", 120, 0
+    while b is not None:
+        chain[b] = (ceiling, depth)
+        parent, fork = refs[b]
+        ceiling = min(ceiling, fork) if fork is not None else ceiling
+        b, depth = parent, depth + 1
+    best = {}
+    for r in rows:
+        if r.branch in chain and r.version <= chain[r.branch][0]:
+            key = (r.version, -chain[r.branch][1], r.op)
+            if r.row_id not in best or key > best[r.row_id][0]:
+                best[r.row_id] = (key, tuple(getattr(r, c) for c in cl.DATA_COLUMNS))
+    want = {k: v for k, ((_, _, op), v) in best.items() if op != "delete"}
+    got = {r.row_id: tuple(r[1:]) for r in cl.branch_read(spark, data_dir(name)).collect()}
+    assert got == want

@@ -90,3 +90,18 @@ def test_read_directory_reports_unopenable_files(spark):
             fh.write(body)
     got = {r.file: r.content for r in files.read_directory(spark, root, ["a.txt", "_x.txt", "empty.txt", "missing.txt"]).collect()}
     assert got == {"a.txt": b"1", "_x.txt": b"x", "empty.txt": b"", "missing.txt": None}
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_gate_equals_per_request_python(spark, name):
+    from tests.conftest import data_dir
+
+    d = data_dir(name)
+    ev = {}
+    for r in up._events(spark, d).where("kind IN ('connect', 'disconnect')").distinct().collect():
+        ev.setdefault(r.session_id, []).append((r.ts, r.event_id, r.kind))
+    got = {r.request_id: r.accepted for r in up.session_gate(spark, d).collect()}
+    for r in up._requests(spark, d).collect():
+        before = [e for e in ev.get(r.session_id, []) if e[0] <= r.requested_at]
+        want = bool(before) and max(before)[2] == "connect"
+        assert got[r.request_id] == want
