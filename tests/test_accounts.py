@@ -164,3 +164,43 @@ def test_integrity_counts_agree_with_decryption(spark, name):
         total, good = ok.get(owner, [0, 0])
         assert (r.accounts, r.decrypted) == (total, good) or not r.parsed
         assert r.accounts == r.decrypted + r.failed
+
+
+def _python_totp(secret: str, epoch: int):
+    import base64
+    import hashlib
+    import hmac
+    import struct
+
+    s = secret.strip().upper()
+    s += "=" * (-len(s) % 8)
+    try:
+        key = base64.b32decode(s)
+    except Exception:
+        return None
+    h = hmac.new(key, struct.pack(">Q", epoch // 30), hashlib.sha1).digest()
+    o = h[-1] & 0x0F
+    return f"{(struct.unpack('>I', h[o:o + 4])[0] & 0x7FFFFFFF) % 1000000:06d}"
+
+
+def test_totp_codes_equal_python_hmac(spark, sf):
+    import datetime as dt
+
+    parsed = ac.parsed_uris(ac._uris(spark, sf)).where(F.col("reason").isNull()).collect()
+    latest = {}
+    for r in parsed:
+        k = (r.owner_id, r.account_key)
+        if k not in latest or (r.added_at, r.uri_id) > latest[k][0]:
+            latest[k] = ((r.added_at, r.uri_id), r.secret)
+    reqs = {r.request_id: r for r in ac._requests(spark, sf).collect()}
+    got = ac.totp_codes(spark, sf).collect()
+    assert len(got) == len(reqs)
+    checked = 0
+    for r in got:
+        q = reqs[r.request_id]
+        epoch = int(q.ts.replace(tzinfo=dt.timezone.utc).timestamp())
+        acct = latest.get((q.owner_id, q.account_key))
+        want = _python_totp(acct[1], epoch) if acct else None
+        assert r.code == want and r.seconds_left == 30 - epoch % 30
+        checked += want is not None
+    assert checked > 0
