@@ -105,3 +105,38 @@ def test_gate_equals_per_request_python(spark, name):
         before = [e for e in ev.get(r.session_id, []) if e[0] <= r.requested_at]
         want = bool(before) and max(before)[2] == "connect"
         assert got[r.request_id] == want
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_connected_seconds_and_store_equal_python(spark, name):
+    from tests.conftest import data_dir
+
+    d = data_dir(name)
+    raw = up._events(spark, d).collect()
+    end = max(r.ts for r in raw)
+    ev = {}
+    for r in {(r.event_id, r.session_id, r.ts, r.kind) for r in raw if r.kind in ("connect", "disconnect")}:
+        ev.setdefault(r[1], []).append((r[2], r[0], r[3]))
+    want = {}
+    for s, items in ev.items():
+        items.sort()
+        total = 0.0
+        for i, (ts, _, kind) in enumerate(items):
+            if kind == "connect":
+                nxt = items[i + 1][0] if i + 1 < len(items) else end
+                total += (nxt - ts).total_seconds()
+        want[s] = (round(total, 3), sum(k == "connect" for _, _, k in items))
+    got = {r.session_id: (round(r.connected_seconds, 3), r.connects) for r in up.session_connected_seconds(spark, d).collect()}
+    assert got == want
+
+    accepted = {r.request_id for r in up.session_gate(spark, d).collect() if r.accepted}
+    store = {}
+    for f in up._files(spark, d).collect():
+        name_ok = f.file_name not in ("", ".", "..") and "/" not in f.file_name and "\\" not in f.file_name
+        if f.request_id in accepted and f.content is not None and name_ok:
+            k = "uploads/" + f.file_name
+            order = (f.requested_at, f.request_id, f.seq)
+            if k not in store or order > store[k][0]:
+                store[k] = (order, f.request_id, len(f.content))
+    got = {r.key: (r.request_id, r.size) for r in up.upload_ingest_run(spark, d).collect()}
+    assert got == {k: (v[1], v[2]) for k, v in store.items()}
