@@ -394,7 +394,6 @@ def specimen_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.create_table(spark, f"{NAMESPACE}.specimen_lakehouse", _value_schema(spark, data_dir), partition_by=["species"], replace=True)
     table, rows = _loaded_table(spark, data_dir, "specimen_lakehouse_run")
     table.commit(_pair(rows, {"sepal_length": _updated_length()}).where(F.col("op").isNotNull()))
-    pre_update = table.version - 1
     table.add_column("source", "string")
     table.rename_column("sepal_width", "sepal_width_cm")
     table.drop_column("petal_width", protected=["species"])
@@ -415,8 +414,8 @@ def specimen_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     if not applied:
         raise RuntimeError("branch etl_dev conflicts with main")
     _branch_report(table, ["main"]).write.parquet(f"{table.path}/_reports/after_branch_merge")
-    # The state before the update stays readable.
-    table.read("main", pre_update).limit(1).collect()
+    # Every committed version stays readable with ``table.read("main", v)``;
+    # version 1 is the table before the update.
     return table.read("main").select(*EVOLVED_COLUMNS)
 
 

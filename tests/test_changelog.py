@@ -114,6 +114,8 @@ def test_change_table_fast_forward_equals_three_way_merge(spark):
     want = [(2, 21.0, "b"), (3, 3.0, "c")]
     assert sorted(map(tuple, fast.read("main").collect())) == want
     assert sorted(map(tuple, slow.read("main").collect())) == want
+    # Earlier versions stay readable after the merge.
+    assert sorted(map(tuple, fast.read("main", 1).collect())) == [(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c")]
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
