@@ -140,3 +140,13 @@ def test_connected_seconds_and_store_equal_python(spark, name):
                 store[k] = (order, f.request_id, len(f.content))
     got = {r.key: (r.request_id, r.size) for r in up.upload_ingest_run(spark, d).collect()}
     assert got == {k: (v[1], v[2]) for k, v in store.items()}
+
+
+def test_read_directory_with_binary_file_source(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, body in [("a.txt", b"1"), ("b.bin", bytes(range(256))), ("_hidden.txt", b"x")]:
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(body)
+    got = {r.file: bytes(r.content) for r in files.read_directory(spark, root).collect()}
+    # Spark's binary reader skips names starting with '_'; a manifest is needed to see them.
+    assert got == {"a.txt": b"1", "b.bin": bytes(range(256))}
