@@ -107,3 +107,21 @@ def test_size_checked_join_falls_back_to_the_same_result(spark, sf):
     broadcast = join_small(big, small, ["owner_id", "account_key"], "left")
     shuffled = join_small(big, small, ["owner_id", "account_key"], "left", max_rows=0)
     assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
+
+
+@settings(**SETTINGS)
+@given(
+    keys=st.lists(st.sampled_from([f"k{i}" for i in range(40)] + ["hot"] * 30), min_size=1, max_size=400),
+    parts=st.integers(1, 6),
+    counters=st.integers(2, 12),
+)
+def test_heavy_hitters_stay_within_their_error_bound(spark, keys, parts, counters):
+    from collections import Counter
+
+    from quarry.operators.sketches import heavy_hitters
+
+    df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(parts)
+    got = {r.key: r.n for r in heavy_hitters(df, "key", 5, "n", counters=counters).collect()}
+    true = Counter(keys)
+    bound = len(keys) / (counters + 1)
+    assert all(0 <= true[k] - n <= bound for k, n in got.items())
