@@ -125,3 +125,20 @@ def test_heavy_hitters_stay_within_their_error_bound(spark, keys, parts, counter
     true = Counter(keys)
     bound = len(keys) / (counters + 1)
     assert all(0 <= true[k] - n <= bound for k, n in got.items())
+
+
+@settings(**SETTINGS)
+@given(
+    groups=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 150)), min_size=1, max_size=300),
+    parts=st.integers(1, 6),
+)
+def test_sketch_distinct_is_exact_for_small_groups(spark, groups, parts):
+    from quarry.operators.sketches import approx_distinct_per_group
+
+    df = spark.createDataFrame([(g, str(v)) for g, v in groups], "g string, v string").repartition(parts)
+    got = {r.g: r.n for r in approx_distinct_per_group(df, ["g"], "v", "n").collect()}
+    true = {}
+    for g, v in groups:
+        true.setdefault(g, set()).add(str(v))
+    assert got == {g: len(v) for g, v in true.items() if len(v) <= 100} | {g: got[g] for g, v in true.items() if len(v) > 100}
+    assert all(abs(got[g] - len(v)) <= 0.05 * len(v) for g, v in true.items())
