@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from quarry.session import storage_root
 
+# A name: two or more capitalised words (any script) separated by single spaces.
 NAME = r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)+"
 RELATION = rf"({NAME}) reports to ({NAME})\."
+# Node type, relationship type, and the label every stored node also carries.
 PERSON = "Person"
 REPORTS_TO = "REPORTS_TO"
 BASE_LABEL = "__Entity__"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.operators.latest import latest_per_key
 from quarry.session import local_path
 
+# Key prefix of every stored object.
 PREFIX = "uploads/"
 
 
