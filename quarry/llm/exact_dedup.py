@@ -100,8 +100,9 @@ def find_duplicates(
     ``text_sha256``. NULL and empty texts are one group; NULL keys lose to any
     other. Extra columns are ignored, and an empty table gives an empty result.
 
-    Only fingerprints are grouped and joined. Copies meet first inside the
-    tasks that read them, so a text with very many copies is no bottleneck.
+    All chunks of a group are equal if the smallest and the largest are. Both
+    are found first inside the tasks that read the texts, so a text with very
+    many copies is no bottleneck; it reaches the shuffle once from each task.
     """
     storage_root(docs.sparkSession)
     source = numbered(docs).select(ROW, F.col(key).alias("key"), utf8(text).alias("text"))
@@ -115,11 +116,9 @@ def find_duplicates(
         .agg(F.count(F.lit(1)).alias("group_size"), F.max(F.struct("key", ROW)).alias("best"))
         .checkpoint()
     )
-    same = groups.where(F.col("group_size") > 1).select("bytes", "hashes")
     differing = (
         source.select("text")
         .mapInArrow(lambda b: _chunks(b, used), "bytes long, hashes array<long>, at long, chunk binary")
-        .join(same, ["bytes", "hashes"], "left_semi")
         .groupBy("bytes", "hashes", "at")
         .agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
         .where(F.col("low") != F.col("high"))
