@@ -4,7 +4,7 @@ A corpus repeats its words, so merging byte pairs text by text does the same
 work again and again. Here the texts are cut into pre-tokens, each block of
 texts sends every word it holds once to the task that owns the word, the word
 is encoded there, and its ids return to the block, where they are put back at
-the positions of the word.
+the positions of the word. What a block sends to one owner is a single row.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import base64
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 # Texts are split and given word codes in blocks of about this many bytes, so
 # that the memory of a task does not depend on the number of texts.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _SPLIT_BYTES = 2 << 20
 
 
@@ -117,83 +118,95 @@ def _word_codes(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray
     return coded.dictionary.take(pa.array(order)), rank[codes], np.concatenate(counts)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
-    """Blocks of texts with their number and checksum. A second read of the
-    same input gives the same blocks; the checksum proves it."""
-    number = TaskContext.get().partitionId() << 32
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers in little space: their high bytes, side by side, are zero."""
+    return zstandard.compress(np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Blocks of texts with their name: a number and a checksum. A second read
+    of the same input gives the same blocks; the checksum proves it."""
+    number = TaskContext.get().partitionId() << 12
     for batch in batches:
         for part in slices(batch, "text", BLOCK_BYTES):
             if part.num_rows:
-                yield number, zlib.crc32(byte_views(part.column("text"))[0]), part
+                yield number << 24 | zlib.crc32(byte_views(part.column("text"))[0]) >> 8, part
                 number += 1
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, check, part in _blocks(batches):
-        words, _, _ = _word_codes(part)
-        for at in range(0, len(words), 65536):
-            some = words.slice(at, 65536)
+def _words(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each block, one row for each owner of words."""
+    for block, part in _blocks(batches):
+        words = _word_codes(part)[0].to_pylist()
+        owner = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % owners
+        order = np.argsort(owner, kind="stable")
+        cuts = np.searchsorted(owner[order], np.arange(owners + 1))
+        rows = []
+        for number in range(owners):
+            codes = order[cuts[number] : cuts[number + 1]]
+            some = [words[i] for i in codes.tolist()]
+            if some:
+                sizes = np.fromiter(map(len, some), np.int64, len(some))
+                rows.append((number, _packed(np.diff(codes, prepend=0)), _packed(sizes), zstandard.compress(b"".join(some), 1)))
+        if rows:
+            owner_column, *columns = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(len(some), block)),
-                    pa.array(np.full(len(some), check, np.int64)),
-                    pa.array(np.arange(at, at + len(some), dtype=np.int32)),
-                    some.cast(pa.binary()),
-                ],
-                ["block", "check", "code", "word"],
+                [pa.array([block] * len(rows), pa.int64()), pa.array(owner_column, pa.int32()), *[pa.array(c, pa.binary()) for c in columns]],
+                ["block", "owner", "codes", "sizes", "words"],
             )
 
 
 def _coded_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    squeeze = zstandard.ZstdCompressor(level=1)
-    for block, check, part in _blocks(batches):
+    for block, part in _blocks(batches):
         _, codes, counts = _word_codes(part)
-        ends = np.cumsum(counts)
-        # High bytes of the codes are mostly zero: side by side they compress well.
-        packed = [
-            squeeze.compress(codes[end - count : end].view(np.uint8).reshape(-1, 4).T.tobytes())
-            for end, count in zip(ends.tolist(), counts.tolist(), strict=True)
-        ]
+        ends = np.cumsum(counts).tolist()
+        packed = [_packed(codes[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.full(part.num_rows, block)),
-                pa.array(np.full(part.num_rows, check, np.int64)),
-                part.column("key"),
-                pa.array(packed, pa.binary()),
-            ],
-            ["block", "check", "key", "codes"],
+            [pa.array([block] * part.num_rows, pa.int64()), part.column("key"), pa.array(packed, pa.binary())], ["block", "key", "codes"]
         )
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """The ids of each word; a word that many blocks hold is encoded once."""
     encoding, known = load_encoding(ranks_path), {}
     for batch in batches:
-        ids = []
-        for word in batch.column("word").to_pylist():
-            if (found := known.get(word)) is None:
-                found = known[word] = np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
-            ids.append(found)
+        sizes, ids = [], []
+        for word_sizes, words in zip(batch.column("sizes").to_pylist(), batch.column("words").to_pylist(), strict=True):
+            text, at, found = zstandard.decompress(words), 0, []
+            for size in _unpacked(word_sizes).tolist():
+                word, at = text[at : at + size], at + size
+                if word not in known:
+                    known[word] = encoding.encode_ordinary(word.decode("utf-8", "replace"))
+                found.append(known[word])
+            sizes.append(_packed(np.fromiter(map(len, found), np.int64, len(found))))
+            ids.append(_packed(np.fromiter(chain.from_iterable(found), np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("block"), batch.column("check"), batch.column("code"), pa.array(ids, pa.binary())],
-            ["block", "check", "code", "ids"],
+            [batch.column("block"), batch.column("codes"), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())],
+            ["block", "codes", "sizes", "ids"],
         )
 
 
 def _reassemble(words: pa.Table, texts: pa.Table) -> pa.Table:
     """Put the ids of a block's words at the positions of its pre-tokens."""
-    order = np.argsort(words.column("code").to_numpy())
-    flat, offsets = byte_views(words.column("ids").combine_chunks().take(pa.array(order)))
-    flat, starts, sizes = flat.view("<u4"), offsets[:-1] // 4, np.diff(offsets) // 4
-    out, expand = [], zstandard.ZstdDecompressor()
+    none = [np.empty(0, np.int64)]
+    codes = np.concatenate([*none, *[np.cumsum(_unpacked(x).astype(np.int32)) for x in words.column("codes").to_pylist()]])
+    sizes = np.concatenate([*none, *map(_unpacked, words.column("sizes").to_pylist())])
+    ids = np.concatenate([np.empty(0, "<u4"), *map(_unpacked, words.column("ids").to_pylist())])
+    order = np.argsort(codes)
+    starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+    out = []
     for packed in texts.column("codes").to_pylist():
-        planes = np.frombuffer(expand.decompress(packed), np.uint8).reshape(4, -1)
-        codes = np.ascontiguousarray(planes.T).view("<u4").ravel()
-        if len(codes) and codes.max() >= len(sizes):
+        text = _unpacked(packed)
+        if len(text) and text.max() >= len(sizes):
             raise RuntimeError("the texts changed between two reads; write them to a table first")
-        size = sizes[codes]
+        size = sizes[text]
         ends = np.cumsum(size)
         total = int(ends[-1]) if len(ends) else 0
-        out.append(flat[np.arange(total) + np.repeat(starts[codes] - ends + size, size)].tobytes())
+        out.append(ids[np.arange(total) + np.repeat(starts[text] - ends + size, size)].tobytes())
     return pa.table({"key": texts.column("key"), "ids": pa.array(out, pa.binary())})
 
 
@@ -210,15 +223,16 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     """
     source = docs.select(F.col(key).alias("key"), utf8(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
+    owners = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = (
-        source.mapInArrow(_words, "block long, check long, code int, word binary")
-        .repartition("word")
-        .mapInArrow(lambda b: _encode_words(b, ranks_path), "block long, check long, code int, ids binary")
+        source.mapInArrow(lambda b: _words(b, owners), "block long, owner int, codes binary, sizes binary, words binary")
+        .repartition("owner")
+        .mapInArrow(lambda b: _encode_words(b, ranks_path), "block long, codes binary, sizes binary, ids binary")
     )
-    texts = source.mapInArrow(_coded_texts, f"block long, check long, key {kind}, codes binary")
+    texts = source.mapInArrow(_coded_texts, f"block long, key {kind}, codes binary")
     return (
-        ids.groupBy("block", "check")
-        .cogroup(texts.groupBy("block", "check"))
+        ids.groupBy("block")
+        .cogroup(texts.groupBy("block"))
         .applyInArrow(_reassemble, f"key {kind}, ids binary")
         .withColumnRenamed("key", key)
     )
