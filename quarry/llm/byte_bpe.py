@@ -242,8 +242,10 @@ def _decode(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.R
     encoding = load_encoding(ranks_path)
     table = [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
     for batch in batches:
-        texts = [b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch.column("ids").to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+        for at in range(0, batch.num_rows, 500):  # a few texts at a time, as ids and bytes are both in memory
+            part = batch.slice(at, 500)
+            texts = [b"".join(map(table.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist())) for ids in part.column("ids")]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
