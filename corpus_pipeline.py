@@ -20,9 +20,7 @@ from quarry.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    measured = docs.select(F.struct("*").alias("doc"), quality_rules.measures("text").alias("m"))
-    groups = measured.select(F.col("doc.lang").alias("lang"), F.col("doc.source").alias("source"), "m")
-    return quality_rules.judge(measured, quality_rules.limits(groups), lang="doc.lang", source="doc.source").where("kept").select("doc.*")
+    return without(docs, quality_rules.judge_texts(docs).where("not kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

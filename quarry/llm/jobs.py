@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import byte_bpe, exact_dedup, packing, page_text, passage_quality, quality_rules, secret_scan, simhash
-from quarry.session import storage_root
 from quarry.sources.tables import read_table
 
 
@@ -48,11 +47,7 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of every document and whether it passes the quality rules."""
-    storage_root(spark)
-    measured = (
-        read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", quality_rules.measures("text").alias("m")).checkpoint()
-    )
-    judged = quality_rules.judge(measured, quality_rules.limits(measured))
+    judged = quality_rules.judge_texts(read_table(spark, data_dir, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *[f"m.{c}" for c in counts], "base_failed", "kept")
 

@@ -19,6 +19,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.rows import ROW, numbered
+from quarry.session import storage_root
+
 SPACES = " \t\n\x0b\x0c\r"
 WINDOW = 8
 
@@ -173,3 +176,16 @@ def judge(measured: DataFrame, found: DataFrame, m: str = "m", lang: str = "lang
         .withColumn("kept", ~failed & F.coalesce(usual, F.lit(True)))
         .drop("_l", "_s", "_limits")
     )
+
+
+def judge_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """Measure every whole text, learn the limits of its group from all of
+    them, and judge it: its number (see ``rows.numbered``), ``key``, ``m`` (see
+    ``measures``), ``base_failed`` and ``kept``, one row per input row.
+
+    The measures are small and are written once, so that the texts are not
+    gone through again for the judgement. Extra columns are ignored."""
+    storage_root(docs.sparkSession)
+    columns = [F.col(c).alias(name) for c, name in ((key, "key"), (lang, "lang"), (source, "source"))]
+    measured = numbered(docs).select(ROW, *columns, measures(text).alias("m")).checkpoint()
+    return judge(measured, limits(measured)).select(ROW, F.col("key").alias(key), "m", "base_failed", "kept")
