@@ -34,9 +34,12 @@ def encrypt(plain: Column, key: Column) -> Column:
 
 def decrypt(value: Column, key: Column, strict: bool = False) -> Column:
     """Decrypt and authenticate; NULL on a wrong key, a short value or a bad
-    tag, unless ``strict``, which fails the job instead."""
-    fn = F.aes_decrypt if strict else F.try_aes_decrypt
-    return fn(value, key, F.lit("GCM"))
+    tag, unless ``strict``, which fails the job instead. A value that was not
+    valid base64 is NULL here, and so is a failure too."""
+    if strict:
+        value = F.coalesce(value, F.raise_error(F.lit("a stored secret is missing or not base64")).cast("binary"))
+        return F.aes_decrypt(value, key, F.lit("GCM"))
+    return F.try_aes_decrypt(value, key, F.lit("GCM"))
 
 
 STD_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"

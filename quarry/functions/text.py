@@ -35,8 +35,10 @@ def _hex2(v: Column) -> Column:
 
 
 def codepoint_to_string(cp: Column) -> Column:
-    """The character of a Unicode code point, via its UTF-8 bytes."""
-    c = cp.cast("long")
+    """The character of a Unicode code point, via its UTF-8 bytes; U+FFFD for
+    NULL, surrogates and values beyond Unicode."""
+    known = (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
+    c = F.when(known, cp).otherwise(0xFFFD).cast("long")
     one = _hex2(c)
     two = F.concat(_hex2(F.lit(0xC0).bitwiseOR(F.shiftright(c, 6))), _hex2(F.lit(0x80).bitwiseOR(c.bitwiseAND(0x3F))))
     three = F.concat(
@@ -54,20 +56,27 @@ def codepoint_to_string(cp: Column) -> Column:
     return F.decode(F.unhex(hexed), "UTF-8")
 
 
+def _reference(digits: Column, base: int) -> Column:
+    """The code point that the digits of a reference stand for, with any
+    number of leading zeros; NULL if there are too many digits for one."""
+    short = F.regexp_replace(digits, "^0+(?=.)", "")
+    return F.when(F.length(short) <= 8, F.conv(short, base, 10).cast("long"))
+
+
 def decode_entities(text: Column) -> Column:
     """Decode the named entities above and numeric references, then ``&amp;``."""
     out = text
     for ent, ch in NAMED_ENTITIES:
         out = F.replace(out, F.lit(ent), F.lit(ch))
-    dec = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#([0-9]{1,7});"), 1))
+    dec = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#([0-9]+);"), 1))
     out = F.aggregate(
-        dec, out, lambda acc, n: F.replace(acc, F.concat(F.lit("&#"), n, F.lit(";")), codepoint_to_string(n.cast("long")))
+        dec, out, lambda acc, n: F.replace(acc, F.concat(F.lit("&#"), n, F.lit(";")), codepoint_to_string(_reference(n, 10)))
     )
-    hx = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#([xX][0-9A-Fa-f]{1,6});"), 1))
+    hx = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#([xX][0-9A-Fa-f]+);"), 1))
     out = F.aggregate(
         hx,
         out,
-        lambda acc, n: F.replace(acc, F.concat(F.lit("&#"), n, F.lit(";")), codepoint_to_string(F.conv(F.substring(n, 2, 8), 16, 10).cast("long"))),
+        lambda acc, n: F.replace(acc, F.concat(F.lit("&#"), n, F.lit(";")), codepoint_to_string(_reference(F.regexp_replace(n, "^[xX]", ""), 16))),
     )
     return F.replace(out, F.lit("&amp;"), F.lit("&"))
 

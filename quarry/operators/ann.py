@@ -66,7 +66,7 @@ def _projected_scorer(block, k: int, candidates: int, fraction: float, id_cols:
                     d = 2.0 - (2 * dot) / denom
                 zq, zw = nq[lo:hi][:, None] == 0, nw[cand_idx] == 0
                 d = np.where(zq & zw, 0.0, np.where(zq | zw, 1.0, d))
-                qi, ci = np.nonzero(np.ones_like(d, dtype=bool))
+                qi, ci = np.nonzero(np.broadcast_to(~zq, d.shape))  # zero vectors follow below
                 ii = cand_idx[qi, ci]
                 frame = pd.DataFrame({"_qid": qids[lo:hi][qi], "distance": d[qi, ci]})
                 for col in id_cols:

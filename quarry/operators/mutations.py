@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import join_small
 from quarry.operators.latest import latest_per_key
 
 
@@ -107,7 +106,7 @@ def merge_upsert(
     if source_id:
         picked.append(F.col(source_id).alias("_src_id"))
     src_side = keyed_source.select(*on, *picked, F.lit(True).alias("_matched"))
-    joined = join_small(target, src_side, on, "left")
+    joined = target.join(src_side, on, "left")
     types = dict(target.dtypes)
     cols = []
     for c in target.columns:
@@ -119,7 +118,7 @@ def merge_upsert(
         cols.append(F.col("_src_id").alias(source_id))
     updated = joined.select(*cols)
 
-    inserts = join_small(source, target_keys, on, "left_anti")
+    inserts = source.join(target_keys, on, "left_anti")
     ins_cols = [
         (F.col(c).cast(types[c]) if c in source.columns else F.lit(None).cast(types[c])).alias(c) for c in target.columns
     ]

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HLL_LG_K = 12
+HLL_LG_K = 14
 
 
 def approx_distinct_per_group(df: DataFrame, keys: Sequence[str], value: str, out: str, lg_k: int = HLL_LG_K) -> DataFrame:

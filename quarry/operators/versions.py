@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.operators.joins import join_small
 
 REF_SCHEMA = "branch string, parent_branch string, fork_version long"
 
@@ -107,14 +106,14 @@ CEILING_SCHEMA = "view string, branch string, ceiling long, depth int"
 def visible_changes(changes: DataFrame, ceilings: DataFrame, max_version: int | None = None) -> DataFrame:
     """Change rows visible to each view, tagged with ``view``.
 
-    The ceiling table has one row per (view, ancestor); it is broadcast after
-    its size is checked, so a branch holding most changes is never one hot
+    The ceiling table has one row per (view, ancestor) and is metadata, so it
+    is broadcast, and a branch holding most changes is never one hot
     shuffle key. ``max_version`` (the highest version any reader asks for)
     becomes a literal filter, so later versions are pruned at the scan.
     """
     if max_version is not None:
         changes = changes.where(F.col("version") <= F.lit(int(max_version)))
-    return join_small(changes, ceilings, "branch").where(F.col("version") <= F.col("ceiling")).drop("ceiling")
+    return changes.join(F.broadcast(ceilings), "branch").where(F.col("version") <= F.col("ceiling")).drop("ceiling")
 
 
 def _state_struct(data_cols: Sequence[str]) -> Column:
@@ -305,7 +304,6 @@ class ChangeTable:
             self._new_field(name, typ)
         self.schema_log: list[tuple[int, list[tuple[int, str, str]]]] = [(0, list(self.fields))]
         self.refs: dict[str, tuple[str | None, int | None]] = {"main": (None, None)}
-        self.heads: dict[str, int] = {}
 
     # ----- metadata
     def _new_field(self, name: str, typ: str) -> None:
@@ -390,7 +388,6 @@ class ChangeTable:
         cols += [F.col(n).cast(t).alias(f"f{i}") for i, n, t in self.fields]
         cols += [F.lit(branch).alias("branch"), F.lit(self.version).cast("long").alias("version")]
         rows.select(*cols).write.mode("append").partitionBy("branch", "version").parquet(f"{self.path}/changes")
-        self.heads[branch] = self.version
         self._write_metadata()
         return self.version
 
@@ -420,25 +417,13 @@ class ChangeTable:
         state = read_branch(self.changes(), None, branch, version, phys, self.ceilings([(branch, branch, version)]))
         return state.select("row_id", *[F.col(f"f{i}").alias(n) for i, n, _ in cols])
 
-    def merge_branch(self, source: str, into: str = "main") -> tuple[DataFrame | None, bool]:
+    def merge_branch(self, source: str, into: str = "main") -> tuple[DataFrame, bool]:
         """Three-way merge of ``source`` into ``into``. Returns the resolution and
-        whether it was applied; with any conflict ``into`` stays unchanged.
-
-        When ``into`` has no commit after the fork, the merge is a fast-forward:
-        the branch's latest change per row is copied onto ``into`` as one new
-        version, without comparing states (no resolution is returned)."""
+        whether it was applied; with any conflict ``into`` stays unchanged."""
         parent, fork = self.refs[source]
         if parent != into:
             raise ValueError(f"{source!r} was not forked from {into!r}")
         phys = [f"f{i}" for i, _, _ in self.columns()]
-        if self.heads.get(into, 0) <= (fork or 0):
-            own = self.changes().where((F.col("branch") == source) & (F.col("version") > F.lit(fork or 0)))
-            latest = own.groupBy("row_id").agg(F.max(F.struct("version", "op", *phys)).alias("_s"))
-            names = {f"f{i}": n for i, n, _ in self.columns()}
-            self.commit(latest.select("row_id", F.col("_s.op").alias("op"), *[F.col(f"_s.{p}").alias(names[p]) for p in phys]), into)
-            del self.refs[source]
-            self._write_metadata()
-            return None, True
         res = three_way_merge(
             self.changes(), None, (into, fork), (into, self.version), (source, self.version), phys, self.ceilings
         ).cache()

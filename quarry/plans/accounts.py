@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions import crypto
 from quarry.functions.uris import parse_otpauth
-from quarry.operators.joins import join_small
 from quarry.operators.latest import latest_per_key
 from quarry.operators.sequences import bucketed_scan
 from quarry.operators.sketches import approx_distinct_per_group, heavy_hitters
@@ -203,10 +202,9 @@ def _distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _codes(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Join requests to accounts ``(owner_id, account_key, pads)`` and compute
-    each request's code. The account side is broadcast when proven small; a
-    hot account is never one shuffle partition then, and beyond the bound
-    adaptive execution splits it."""
-    joined = join_small(requests, accounts, ["owner_id", "account_key"], "left")
+    each request's code. Spark broadcasts the accounts if their bytes allow
+    it; otherwise adaptive execution splits a hot account."""
+    joined = requests.join(accounts, ["owner_id", "account_key"], "left")
     return joined.select(
         "request_id",
         "owner_id",
@@ -398,14 +396,15 @@ def vault_rotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, bad = vault.vault_accounts(files)
     keyed = rows.select("file_id", "position", F.concat(F.col("issuer"), F.lit(":"), F.col("account_name")).alias("account_key"), "encrypted_secret")
     accts = latest_per_key(keyed, ["file_id", "account_key"], ["position"], ["encrypted_secret"]).drop("position")
-    cur = accts.join(pairs.select("file_id"), "file_id", "left_semi").withColumnRenamed("encrypted_secret", "_now")
+    accts = accts.select("file_id", "account_key", F.struct("encrypted_secret").alias("stored"))  # never NULL: the account is listed
+    cur = accts.join(pairs.select("file_id"), "file_id", "left_semi").withColumnRenamed("stored", "_now")
     before = accts.join(pairs.select(F.col("prev_file_id").alias("_pf"), "file_id").withColumnRenamed("file_id", "_f"), F.col("file_id") == F.col("_pf"))
-    before = before.select(F.col("_f").alias("file_id"), "account_key", F.col("encrypted_secret").alias("_was"))
+    before = before.select(F.col("_f").alias("file_id"), "account_key", F.col("stored").alias("_was"))
     both = cur.join(before, ["file_id", "account_key"], "full_outer")
     counts = both.groupBy("file_id").agg(
         F.count(F.when(F.col("_was").isNull() & F.col("_now").isNotNull(), 1)).alias("added"),
         F.count(F.when(F.col("_now").isNull() & F.col("_was").isNotNull(), 1)).alias("removed"),
-        F.count(F.when(F.col("_now").isNotNull() & F.col("_was").isNotNull() & (F.col("_now") != F.col("_was")), 1)).alias("changed"),
+        F.count(F.when(F.col("_now").isNotNull() & F.col("_was").isNotNull() & ~F.col("_now").eqNullSafe(F.col("_was")), 1)).alias("changed"),
     )
     out = pairs.join(counts, "file_id", "left")
     return out.select(
@@ -417,7 +416,7 @@ def vault_rotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 VAULT_ROTATION_AUDIT_SQL = f"""
 WITH {_VAULT_SQL},
 pairs AS (SELECT owner_id, file_id, lag(file_id) OVER (PARTITION BY owner_id ORDER BY written_at, file_id) AS prev_file_id FROM vault_files),
-keyed AS (SELECT file_id, issuer || ':' || account_name AS account_key, arg_max(encrypted_secret, position) AS ct
+keyed AS (SELECT file_id, issuer || ':' || account_name AS account_key, arg_max({{'ct': encrypted_secret}}, position) AS ct
           FROM acc GROUP BY ALL),
 cmp AS (
   SELECT p.owner_id, p.file_id, p.prev_file_id, n.ct AS now_ct, w.ct AS was_ct
@@ -432,7 +431,7 @@ cmp AS (
 SELECT p.owner_id, p.file_id, p.prev_file_id,
        count(*) FILTER (WHERE c.was_ct IS NULL AND c.now_ct IS NOT NULL) AS added,
        count(*) FILTER (WHERE c.now_ct IS NULL AND c.was_ct IS NOT NULL) AS removed,
-       count(*) FILTER (WHERE c.now_ct IS NOT NULL AND c.was_ct IS NOT NULL AND c.now_ct <> c.was_ct) AS changed
+       count(*) FILTER (WHERE c.now_ct IS NOT NULL AND c.was_ct IS NOT NULL AND c.now_ct IS DISTINCT FROM c.was_ct) AS changed
 FROM pairs p LEFT JOIN cmp c ON c.file_id = p.file_id
 WHERE p.prev_file_id IS NOT NULL
 GROUP BY p.owner_id, p.file_id, p.prev_file_id

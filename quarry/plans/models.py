@@ -11,6 +11,8 @@ from quarry.functions.text import TOKEN_PATTERN
 from quarry.plans.pages import _pages, _questions, documents, recursive_chunks
 from quarry.session import new_run_dir
 
+# Part of the result: training in another number of parts gives other vectors.
+TRAINING_PARTITIONS = 8
 VECTOR_SIZE = 64
 
 
@@ -31,8 +33,7 @@ def model_embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("question").alias("text"),
     )
     corpus = chunks.withColumn("tokens", _token_seq("text")).cache()
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    w2v = Word2Vec(vectorSize=VECTOR_SIZE, minCount=2, seed=42, maxIter=2, numPartitions=parts, inputCol="tokens", outputCol="vec")
+    w2v = Word2Vec(vectorSize=VECTOR_SIZE, minCount=1, seed=42, maxIter=2, numPartitions=TRAINING_PARTITIONS, inputCol="tokens", outputCol="vec")
     model = w2v.fit(corpus)
     model.write().save(new_run_dir(spark, "model_embed_text") + "/word2vec")
     rows = corpus.drop("tokens").unionByName(questions).withColumn("tokens", _token_seq("text"))

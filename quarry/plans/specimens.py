@@ -382,8 +382,8 @@ SELECT NULL, batch_row_id, sepal_length, sepal_width_cm, petal_length, species,
 def specimen_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole versioned-table lifecycle, each step a committed version:
 
-    1. load every specimen into a table partitioned by species (namespace and
-       declared table included);
+    1. append every specimen to a table whose files lie in a folder for each
+       species, and record its rows as the first version;
     2. update sepal_length to 5.55 where setosa and sepal_width = 3.5;
     3-5. add ``source``, rename sepal_width to sepal_width_cm, drop petal_width;
     6. merge the reduced batches on (species, petal_length);
@@ -391,8 +391,12 @@ def specimen_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     then report rows and distinct species per branch and return main.
     """
     catalog.create_namespace(spark, NAMESPACE)
-    catalog.create_table(spark, f"{NAMESPACE}.specimen_lakehouse", _value_schema(spark, data_dir), partition_by=["species"], replace=True)
-    table, rows = _loaded_table(spark, data_dir, "specimen_lakehouse_run")
+    table = ChangeTable(spark, new_run_dir(spark, "specimen_lakehouse_run"), VALUE_TYPES)
+    stored = f"{table.path}/specimens"
+    append_rows(_specimens(spark, data_dir).select("specimen_id", *VALUE_COLUMNS), stored, ["species"])
+    loaded = scan_partitioned(spark, stored, ", ".join(f"{c} {t}" for c, t in [("specimen_id", "bigint"), *VALUE_TYPES]))
+    rows = loaded.withColumnRenamed("specimen_id", "row_id")
+    table.commit(rows.withColumn("op", F.lit("upsert")))
     table.commit(_pair(rows, {"sepal_length": _updated_length()}).where(F.col("op").isNotNull()))
     table.add_column("source", "string")
     table.rename_column("sepal_width", "sepal_width_cm")

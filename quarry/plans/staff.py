@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.operators import mutations, relational
-from quarry.operators.joins import join_small
 from quarry.session import new_run_dir
 from quarry.sources import catalog
 from quarry.sources.tables import read_table
@@ -161,7 +160,7 @@ def filter_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = ids.select("emp_id", F.lit("Software").alias("emp_dept")).unionByName(
         ids.select("emp_id", F.lit("IT").alias("emp_dept"))
     )
-    return join_small(current_table(spark, data_dir), requests, KEY, "left_semi")
+    return current_table(spark, data_dir).join(requests, KEY, "left_semi")
 
 
 FILTER_BY_KEY_SQL = f"""

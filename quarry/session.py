@@ -43,14 +43,17 @@ def prepare(spark: SparkSession) -> None:
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a bare local session) the warehouse folder is
-    used instead, and registered as the checkpoint folder so that
-    ``DataFrame.checkpoint()`` works too.
+    When the setting is absent, a local session uses the warehouse folder
+    instead, registered as the checkpoint folder so that
+    ``DataFrame.checkpoint()`` works too. On a cluster that folder may be one
+    that each machine has for itself, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_quarry"
     if spark.sparkContext.getCheckpointDir() is None:

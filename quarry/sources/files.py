@@ -95,7 +95,9 @@ def stored_objects(statuses: DataFrame, order: Sequence[str] = ("requested_at",
     """The object store's content: for each key, the last successful write by
     ``order`` (superseded writes still reported success)."""
     ok = statuses.where(F.col("status") == "success")
-    latest = latest_per_key(ok, ["key"], list(order), ["content"])
+    last = latest_per_key(ok.select("key", *order), ["key"], list(order), [])
+    # Contents take no part in choosing, so they are never sorted or aggregated.
+    latest = ok.join(last, ["key", *order], "left_semi")
     return latest.select(
         "key",
         "request_id",

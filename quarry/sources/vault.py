@@ -17,10 +17,12 @@ VAULT_SCHEMA = "salt string, accounts array<struct<issuer:string, account_name:s
 
 
 def parse_vault(body: Column) -> Column:
-    """The parsed document, or NULL when the body is not a JSON object with
-    a salt and an accounts array."""
-    doc = F.from_json(body, VAULT_SCHEMA)
-    ok = doc.isNotNull() & doc.getField("salt").isNotNull() & doc.getField("accounts").isNotNull()
+    """The parsed document, or NULL when the body is not one JSON object with
+    a salt and an accounts array, and nothing else (in an array of its own,
+    text after the document makes that array invalid or longer)."""
+    doc = F.from_json(body, VAULT_SCHEMA, {"allowSingleQuotes": "false"})
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    ok = alone & doc.isNotNull() & doc.getField("salt").isNotNull() & doc.getField("accounts").isNotNull()
     return F.when(ok, doc)
 
 
@@ -79,9 +81,9 @@ def vault_accounts(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def vault_document(salt: Column, accounts: Column) -> Column:
     """JSON text ``{"salt", "accounts"}``; binary values become standard
-    base64. ``accounts`` is an array of ``(issuer, account_name,
+    base64, missing ones null. ``accounts`` is an array of ``(issuer, account_name,
     encrypted_secret)`` structs in stored order."""
-    return F.to_json(F.struct(salt.alias("salt"), accounts.alias("accounts")))
+    return F.to_json(F.struct(salt.alias("salt"), accounts.alias("accounts")), {"ignoreNullFields": "false"})
 
 
 def write_documents(docs: DataFrame, dest: str) -> None:

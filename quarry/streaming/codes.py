@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import crypto
-from quarry.operators.joins import join_small
 from quarry.streaming.sources import run_until_caught_up
 
 WINDOW_SECONDS = crypto.PERIOD
@@ -26,14 +25,17 @@ def window_start(ts: str = "ts") -> F.Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / F.lit(WINDOW_SECONDS)) * F.lit(WINDOW_SECONDS))
 
 
-def code_windows(requests: DataFrame, accounts: DataFrame, watermark: str = "6 hours") -> DataFrame:
+def code_windows(requests: DataFrame, accounts: DataFrame, watermark: str = "6 hours 30 seconds") -> DataFrame:
     """Streaming (or batch) frame of ``(owner_id, account_key, window_start,
-    code)``; ``accounts`` is static ``(owner_id, account_key, pads)``."""
+    code)``; ``accounts`` is static ``(owner_id, account_key, pads)``.
+
+    The watermark follows window starts, which lie up to 30 seconds before the
+    requests, so it waits that much longer than the 6 hours a request may be late."""
     stamped = requests.select("owner_id", "account_key", window_start().alias("window_start"))
     if requests.isStreaming:
         stamped = stamped.withWatermark("window_start", watermark)
     windows = stamped.dropDuplicates(["owner_id", "account_key", "window_start"])
-    joined = join_small(windows, accounts, ["owner_id", "account_key"], "left")
+    joined = windows.join(accounts, ["owner_id", "account_key"], "left")
     return joined.select(
         "owner_id", "account_key", "window_start", crypto.totp(F.col("pads"), F.col("window_start")).alias("code")
     )

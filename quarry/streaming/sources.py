@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -42,8 +43,10 @@ def record_commit(spark: SparkSession, out: str, batch_id: int, path: str) -> No
 def _commits(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{out}/commits")
-    except Exception:
-        return None
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing committed yet
     if before is not None:
         commits = commits.where(F.col("batch") < before)
     # A batch retried after its commit row was written has two rows; both

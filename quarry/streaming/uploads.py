@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sessions
-from quarry.operators.joins import join_small
 from quarry.sources import files
 from quarry.streaming.sources import committed_paths, foreach_batch, record_commit, run_until_caught_up
 
@@ -29,8 +28,8 @@ def apply_batch(spark: SparkSession, session_events: DataFrame, out: str):
         requests = batch.select("request_id", "session_id", "requested_at").dropDuplicates(["request_id"]).cache()
         latest = requests.agg(F.max("requested_at")).first()[0]
         # Only events of this batch's sessions, up to its latest request, can decide it.
-        relevant = join_small(
-            session_events.where(F.col("ts") <= F.lit(latest)), requests.select("session_id").distinct(), "session_id", "left_semi"
+        relevant = session_events.where(F.col("ts") <= F.lit(latest)).join(
+            requests.select("session_id").distinct(), "session_id", "left_semi"
         )
         gate = sessions.session_gate(relevant, requests).where(F.col("accepted")).select("request_id")
         statuses = files.object_statuses(batch.join(gate, "request_id", "left_semi")).cache()

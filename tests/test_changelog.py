@@ -91,31 +91,39 @@ def test_metadata_ceilings_match_the_spark_walk(spark, sf):
     assert walked == sorted(versions.ceilings_from_refs(meta, readers))
 
 
-def test_change_table_fast_forward_equals_three_way_merge(spark):
-    import tempfile
-
+def _table(spark, tmp_path):
     from pyspark.sql import functions as F
 
-    def build(path):
-        t = versions.ChangeTable(spark, path, [("v", "double"), ("s", "string")])
-        rows = spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c")], "row_id long, v double, s string")
-        t.commit(rows.withColumn("op", F.lit("upsert")))
-        t.create_branch("dev")
-        t.commit(spark.createDataFrame([(1, "delete", None, None), (2, "upsert", 20.0, "b")], "row_id long, op string, v double, s string"), "dev")
-        t.commit(spark.createDataFrame([(2, "upsert", 21.0, "b")], "row_id long, op string, v double, s string"), "dev")
-        return t
-
-    fast = build(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    assert fast.merge_branch("dev") == (None, True)
-    slow = build(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    slow.heads["main"] = 99  # pretend main moved on, forcing the three-way path
-    res, applied = slow.merge_branch("dev")
+    t = versions.ChangeTable(spark, str(tmp_path), [("v", "double"), ("s", "string")])
+    rows = spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c")], "row_id long, v double, s string")
+    t.commit(rows.withColumn("op", F.lit("upsert")))
+    return t
+
+
+CHANGE = "row_id long, op string, v double, s string"
+
+
+def test_merging_a_branch_applies_its_changes(spark, tmp_path):
+    t = _table(spark, tmp_path)
+    t.create_branch("dev")
+    t.commit(spark.createDataFrame([(1, "delete", None, None), (2, "upsert", 20.0, "b")], CHANGE), "dev")
+    t.commit(spark.createDataFrame([(2, "upsert", 21.0, "b")], CHANGE), "dev")
+    res, applied = t.merge_branch("dev")
     assert applied and res is not None
-    want = [(2, 21.0, "b"), (3, 3.0, "c")]
-    assert sorted(map(tuple, fast.read("main").collect())) == want
-    assert sorted(map(tuple, slow.read("main").collect())) == want
+    assert sorted(map(tuple, t.read("main").collect())) == [(2, 21.0, "b"), (3, 3.0, "c")]
     # Earlier versions stay readable after the merge.
-    assert sorted(map(tuple, fast.read("main", 1).collect())) == [(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c")]
+    assert sorted(map(tuple, t.read("main", 1).collect())) == [(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c")]
+
+
+def test_merging_finds_conflicts_in_imported_changes(spark, tmp_path):
+    t = _table(spark, tmp_path)
+    t.create_branch("dev")
+    log = [(2, "upsert", 5.0, "b", "main", 2), (2, "upsert", 6.0, "b", "dev", 3), (3, "upsert", 7.0, "c", "main", 4)]
+    t.import_changes(spark.createDataFrame(log, CHANGE + ", branch string, version long"))
+    res, applied = t.merge_branch("dev")
+    assert not applied
+    assert [r.row_id for r in res.where("resolution = 'conflict'").collect()] == [2]
+    assert sorted(map(tuple, t.read("main").collect())) == [(1, 1.0, "a"), (2, 5.0, "b"), (3, 7.0, "c")]
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])

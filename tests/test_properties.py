@@ -99,16 +99,6 @@ def test_recursive_chunks_fit_and_lose_no_text(text, size, overlap_fraction):
     assert all(ch in it for ch in "".join(text.split()))
 
 
-def test_size_checked_join_falls_back_to_the_same_result(spark, sf):
-    from quarry.operators.joins import join_small
-
-    big = spark.read.parquet(f"{sf}/code_requests.parquet").select("request_id", "owner_id", "account_key")
-    small = big.select("owner_id", "account_key").distinct().withColumn("flag", F.lit(True))
-    broadcast = join_small(big, small, ["owner_id", "account_key"], "left")
-    shuffled = join_small(big, small, ["owner_id", "account_key"], "left", max_rows=0)
-    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
-
-
 @settings(**SETTINGS)
 @given(
     keys=st.lists(st.sampled_from([f"k{i}" for i in range(40)] + ["hot"] * 30), min_size=1, max_size=400),
