@@ -183,7 +183,7 @@ def near_duplicates(
     first = F.min(F.struct(F.col("key").isNull().alias("last"), "key", ROW)).alias("first")
     points = prints.groupBy("fingerprint").agg(first).checkpoint()
     links = near_links(points, points.count(), max_bits).checkpoint()
-    groups = connected_components(links.select(F.col("src").alias("id")).limit(0), links).select(
+    groups = connected_components(links.select(F.col("src").alias("id")), links).select(
         F.col("id").alias("fingerprint"), "component"
     )
     member = points.join(groups, "fingerprint", "left").select(

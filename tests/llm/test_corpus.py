@@ -29,6 +29,7 @@ from quarry.llm import (
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ids string, kept string, m long"
+SCHEMA_COLUMNS = [column.split()[0] for column in SCHEMA.split(", ")]
 # Made up for the test: NULLs, repeats, empty and long texts, odd characters.
 ODD_TEXTS = [
     (5, "It's  the\n\n dogs' ball, they'll\tsay\r\n ok   12² \U0001f600!", "en", "a", 1, "x", "y", 1),
@@ -447,3 +448,29 @@ def test_pipeline(spark, tmp_path):
     assert not any(base_secrets(t) for t in clean.values())
     assert {r.doc_id for r in docs.select("doc_id").distinct().collect()} == clean.keys()
     assert Counter(good[k] == t for k, t in single.items()) == {True: len(single)}
+
+
+@pytest.mark.parametrize("name", ["odd_docs", "no_docs"])
+def test_pipeline_takes_odd_and_empty_tables(spark, tmp_path, request, name):
+    import corpus_pipeline
+
+    folder = request.getfixturevalue(name)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = []
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, folder).write.parquet(str(tmp_path / str(number)))
+        kept.append(spark.read.parquet(str(tmp_path / str(number))).select("doc_id").distinct().count())
+    # Distinct ids, NULL too: all texts are too short or repeat themselves, eight differ, two of them have no words.
+    assert kept == ([0, 8, 7, 10, 10] if name == "odd_docs" else [0] * 5)
+
+
+def test_other_operators_take_empty_tables(spark, no_docs, tmp_path):
+    docs = spark.read.parquet(f"{no_docs}/documents.parquet")
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages"))
+    assert page_text.extract_text(spark.read.parquet(str(tmp_path / "pages"))).isEmpty()
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert passage_quality.score(docs, passage_quality.fit(docs, labels)).isEmpty()
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat_format.read_back(chat_format.expand_replies(turns)).isEmpty()
+    (tmp_path / "tokens").mkdir()
+    assert token_counts.count_tokens(spark, str(tmp_path / "tokens"), separator=9).isEmpty()
