@@ -177,7 +177,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
     signatures = source.select(
         ROW, _part(F.col("url"), r"^(?:[a-zA-Z]+:)?//([^/?#]*)").alias("host"), _part(F.col("url"), r"^(?:[a-zA-Z]+:)?//[^/?#]*([^?#]*)").alias("path"), "html"
     ).mapInArrow(_signatures, f"{ROW} long, host string, path string, lines array<long>")
-    ordered = consecutive_ids(signatures, ["host", "path", ROW], 0, "place").select(ROW, "host", "lines", "place").checkpoint()
+    ordered = consecutive_ids(signatures, ["host", "path", ROW], 0, "place").select(ROW, "host", "lines", "place")
 
     def beside(step: int, name: str) -> DataFrame:
         return ordered.select((F.col("place") + step).alias("place"), "host", F.col("lines").alias(name))
