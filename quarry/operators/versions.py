@@ -14,13 +14,10 @@ several views can be read in the same pass.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
 
 REF_SCHEMA = "branch string, parent_branch string, fork_version long"
 
@@ -31,10 +28,11 @@ REF_SCHEMA = "branch string, parent_branch string, fork_version long"
 def branch_refs(changes: DataFrame) -> DataFrame:
     """Branch references ``(branch, parent_branch, fork_version)`` recorded in a
     change table: one row per branch, ignoring rows where the attributes were
-    left NULL."""
-    return changes.groupBy("branch").agg(
+    left NULL. They are read once and kept as a small local table."""
+    refs = changes.groupBy("branch").agg(
         F.max("parent_branch").alias("parent_branch"), F.max("fork_version").alias("fork_version")
     )
+    return changes.sparkSession.createDataFrame(refs.collect(), REF_SCHEMA)
 
 
 def create_branch(refs: DataFrame, name: str, parent: str, fork_version: int) -> DataFrame:
@@ -48,59 +46,28 @@ def create_branch(refs: DataFrame, name: str, parent: str, fork_version: int) ->
     return refs.unionByName(new)
 
 
+CEILING_SCHEMA = "view string, branch string, ceiling long, depth int"
+
+
 def view_ceilings(refs: DataFrame, readers: Sequence[tuple[str, str, int]]) -> DataFrame:
     """For each reader ``(view, branch, version)``, the branches it sees and the
     highest version it sees on each: ``(view, branch, ceiling, depth)``, where
     depth counts the steps from the reader's own branch (0).
 
-    The ancestry walk joins the (small) reference table once per level and
-    stops when no reader has a parent left; a malformed cycle stops after as
-    many levels as there are references.
+    The references are metadata, one row per branch. A malformed cycle of
+    parents ends where it would repeat a branch.
     """
-    spark = refs.sparkSession
-    refs = refs.cache()
-    levels = refs.count() + 1
-    frontier = spark.createDataFrame(
-        [(v, b, int(x), 0) for v, b, x in readers], "view string, branch string, ceiling long, depth int"
-    )
-    out = frontier
-    for _ in range(levels):
-        step = (
-            frontier.join(refs, "branch")
-            .where(F.col("parent_branch").isNotNull())
-            .select(
-                "view",
-                F.col("parent_branch").alias("branch"),
-                F.least(F.col("ceiling"), F.col("fork_version")).alias("ceiling"),
-                (F.col("depth") + 1).alias("depth"),
-            )
-        )
-        if step.isEmpty():
-            break
-        out = out.unionByName(step)
-        frontier = step
-    return out
-
-
-def ceilings_from_refs(
-    refs: dict[str, tuple[str | None, int | None]], readers: Sequence[tuple[str, str, int]]
-) -> list[tuple[str, str, int, int]]:
-    """The same ``(view, branch, ceiling, depth)`` rows as ``view_ceilings``,
-    from references already held as metadata."""
-    out = []
+    parents = {r.branch: (r.parent_branch, r.fork_version) for r in refs.collect()}
+    rows = []
     for view, branch, version in readers:
-        b, ceiling, depth, seen = branch, int(version), 0, set()
-        while b is not None and b not in seen:
-            seen.add(b)
-            out.append((view, b, ceiling, depth))
-            parent, fork = refs.get(b, (None, None))
-            if fork is not None:
-                ceiling = min(ceiling, int(fork))
-            b, depth = parent, depth + 1
-    return out
-
-
-CEILING_SCHEMA = "view string, branch string, ceiling long, depth int"
+        ceiling, depth, seen = int(version), 0, set()
+        while branch is not None and branch not in seen:
+            seen.add(branch)
+            rows.append((view, branch, ceiling, depth))
+            branch, fork = parents.get(branch, (None, None))
+            ceiling = ceiling if fork is None else min(ceiling, fork)
+            depth += 1
+    return refs.sparkSession.createDataFrame(rows, CEILING_SCHEMA)
 
 
 def visible_changes(changes: DataFrame, ceilings: DataFrame, max_version: int | None = None) -> DataFrame:
@@ -127,33 +94,27 @@ def _visible_state(data_cols: Sequence[str]) -> Column:
     return F.struct(F.col("version"), (-F.col("depth")).alias("_near"), F.col("op"), *[F.col(c) for c in data_cols])
 
 
-def _ceilings(refs: DataFrame, readers, ceilings: DataFrame | None) -> DataFrame:
-    return ceilings if ceilings is not None else view_ceilings(refs, readers)
-
-
 def read_views(
     changes: DataFrame,
-    refs: DataFrame | None,
+    refs: DataFrame,
     readers: Sequence[tuple[str, str, int]],
     data_cols: Sequence[str],
-    ceilings: DataFrame | None = None,
 ) -> DataFrame:
     """Table state of every reader: one row per (view, row_id) still present."""
-    vis = visible_changes(changes, _ceilings(refs, readers, ceilings), max(int(r[2]) for r in readers))
+    vis = visible_changes(changes, view_ceilings(refs, readers), max(int(r[2]) for r in readers))
     latest = vis.groupBy("view", "row_id").agg(F.max(_visible_state(data_cols)).alias("_s"))
     return latest.where(F.col("_s.op") != "delete").select("view", "row_id", *[F.col(f"_s.{c}").alias(c) for c in data_cols])
 
 
 def read_branch(
     changes: DataFrame,
-    refs: DataFrame | None,
+    refs: DataFrame,
     branch: str,
     version: int,
     data_cols: Sequence[str],
-    ceilings: DataFrame | None = None,
 ) -> DataFrame:
     """The branch as it was at ``version``, isolated from later changes of its ancestors."""
-    return read_views(changes, refs, [(branch, branch, version)], data_cols, ceilings).drop("view")
+    return read_views(changes, refs, [(branch, branch, version)], data_cols).drop("view")
 
 
 def time_travel(changes: DataFrame, version: int, data_cols: Sequence[str], branch: str = "main") -> DataFrame:
@@ -169,14 +130,13 @@ def time_travel(changes: DataFrame, version: int, data_cols: Sequence[str], bran
 
 def wide_states(
     changes: DataFrame,
-    refs: DataFrame | None,
+    refs: DataFrame,
     readers: Sequence[tuple[str, str, int]],
     data_cols: Sequence[str],
-    ceilings: DataFrame | None = None,
 ) -> DataFrame:
     """One row per row_id with one struct column per view: the row's state in
     that view, or NULL when absent. All views are read in one shuffle."""
-    vis = visible_changes(changes, _ceilings(refs, readers, ceilings), max(int(r[2]) for r in readers))
+    vis = visible_changes(changes, view_ceilings(refs, readers), max(int(r[2]) for r in readers))
     aggs = [F.max(F.when(F.col("view") == v, _visible_state(data_cols))).alias(v) for v, _, _ in readers]
     wide = vis.groupBy("row_id").agg(*aggs)
     present = []
@@ -203,7 +163,6 @@ def three_way_merge(
     ours: tuple[str, int],
     theirs: tuple[str, int],
     data_cols: Sequence[str],
-    ceilings_for=None,
 ) -> DataFrame:
     """Resolve every row present in base, ours or theirs.
 
@@ -212,8 +171,7 @@ def three_way_merge(
     present`` and the chosen values (NULL when absent or in conflict).
     """
     readers = [("base", base[0], base[1]), ("ours", ours[0], ours[1]), ("theirs", theirs[0], theirs[1])]
-    ceilings = ceilings_for(readers) if ceilings_for else None
-    wide = wide_states(changes, refs, readers, data_cols, ceilings).where(
+    wide = wide_states(changes, refs, readers, data_cols).where(
         F.col("base").isNotNull() | F.col("ours").isNotNull() | F.col("theirs").isNotNull()
     )
     resolution = (
@@ -231,6 +189,13 @@ def three_way_merge(
     )
 
 
+def merge_changes(resolved: DataFrame, data_cols: Sequence[str]) -> DataFrame:
+    """Change rows that bring a merge without conflicts into the branch that was
+    merged into: what it took from the other branch."""
+    op = F.when(F.col("present"), "upsert").otherwise("delete")
+    return resolved.where(F.col("resolution") == "theirs").select("row_id", op.alias("op"), *data_cols)
+
+
 def version_diff(
     changes: DataFrame, refs: DataFrame, branch: str, v_from: int, v_to: int, data_cols: Sequence[str]
 ) -> DataFrame:
@@ -258,20 +223,6 @@ def snapshot_history(changes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------- writing changes
 
 
-def diff_states(before: DataFrame, after: DataFrame, data_cols: Sequence[str]) -> DataFrame:
-    """Change rows turning state ``before`` into ``after`` (both keyed by
-    ``row_id``): an upsert for every new or changed row, a delete for every
-    removed row. Values compare NULL-safely."""
-    b = before.select("row_id", F.struct(*data_cols).alias("_b"))
-    a = after.select("row_id", F.struct(*data_cols).alias("_a"))
-    j = b.join(a, "row_id", "full_outer")
-    same = F.lit(True)
-    for c in data_cols:
-        same = same & F.col(f"_b.{c}").eqNullSafe(F.col(f"_a.{c}"))
-    op = F.when(F.col("_a").isNull(), "delete").when(F.col("_b").isNull() | ~same, "upsert")
-    return j.select("row_id", op.alias("op"), *[F.col(f"_a.{c}").alias(c) for c in data_cols]).where(F.col("op").isNotNull())
-
-
 def row_changes(prev: dict[str, Column], new: dict[str, Column], keep: Column, row_id: Column) -> list[Column]:
     """Columns of one change row computed from a row's old and new values in the
     same record (for row-local mutations, no join needed). The caller filters
@@ -284,156 +235,61 @@ def row_changes(prev: dict[str, Column], new: dict[str, Column], keep: Column, r
     return [row_id.alias("row_id"), op.alias("op")] + [F.when(keep, new[c]).alias(c) for c in new]
 
 
-class ChangeTable:
-    """A versioned table stored as an append-only change log in ``path``.
+def append_changes(rows: DataFrame, path: str, branch: str, version: int) -> None:
+    """Add change rows (``row_id``, ``op`` and the data columns under their names
+    at ``version``) to the log at ``path`` as one version of ``branch``."""
+    stamped = rows.withColumns({"branch": F.lit(branch), "version": F.lit(version).cast("long")})
+    stamped.write.mode("append").partitionBy("branch", "version").parquet(path)
 
-    Data columns are stored under stable field ids, so a rename only changes
-    metadata and a dropped-then-re-added column never shows old values. The
-    schema history and branch references are small metadata kept by the
-    handle and written beside the data.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, fields: Sequence[tuple[str, str]]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.version = 0
-        self._next_id = 0
-        self.fields: list[tuple[int, str, str]] = []
-        self.all_fields: list[tuple[int, str]] = []
-        for name, typ in fields:
-            self._new_field(name, typ)
-        self.schema_log: list[tuple[int, list[tuple[int, str, str]]]] = [(0, list(self.fields))]
-        self.refs: dict[str, tuple[str | None, int | None]] = {"main": (None, None)}
-
-    # ----- metadata
-    def _new_field(self, name: str, typ: str) -> None:
-        self._next_id += 1
-        self.fields.append((self._next_id, name, typ))
-        self.all_fields.append((self._next_id, typ))
-
-    def columns(self, version: int | None = None) -> list[tuple[int, str, str]]:
-        version = self.version if version is None else version
-        current = self.schema_log[0][1]
-        for v, fields in self.schema_log:
-            if v <= version:
-                current = fields
-        return current
-
-    def _schema_commit(self) -> int:
-        self.version += 1
-        self.schema_log.append((self.version, list(self.fields)))
-        self._write_metadata()
-        return self.version
-
-    def add_column(self, name: str, typ: str) -> int:
-        if any(n == name for _, n, _ in self.fields):
-            raise ValueError(f"column {name!r} already exists")
-        self._new_field(name, typ)
-        return self._schema_commit()
-
-    def rename_column(self, old: str, new: str) -> int:
-        if not any(n == old for _, n, _ in self.fields):
-            raise ValueError(f"cannot rename missing column {old!r}")
-        if any(n == new for _, n, _ in self.fields):
-            raise ValueError(f"column {new!r} already exists")
-        self.fields = [(i, new if n == old else n, t) for i, n, t in self.fields]
-        return self._schema_commit()
-
-    def drop_column(self, name: str, protected: Sequence[str] = ()) -> int:
-        if name in protected:
-            raise ValueError(f"cannot drop key or partition column {name!r}")
-        if not any(n == name for _, n, _ in self.fields):
-            raise ValueError(f"cannot drop missing column {name!r}")
-        self.fields = [f for f in self.fields if f[1] != name]
-        return self._schema_commit()
-
-    def create_branch(self, name: str, parent: str = "main", at: int | None = None) -> None:
-        if name in self.refs:
-            raise ValueError(f"branch {name!r} already exists")
-        if parent not in self.refs:
-            raise ValueError(f"parent branch {parent!r} does not exist")
-        self.refs[name] = (parent, self.version if at is None else at)
-        self._write_metadata()
-
-    def ceilings(self, readers: Sequence[tuple[str, str, int]]) -> DataFrame:
-        return self.spark.createDataFrame(ceilings_from_refs(self.refs, readers), CEILING_SCHEMA)
-
-    def refs_frame(self) -> DataFrame:
-        rows = [(b, p, f) for b, (p, f) in self.refs.items()]
-        return self.spark.createDataFrame(rows, REF_SCHEMA)
-
-    def _write_metadata(self) -> None:
-        meta = {
-            "version": self.version,
-            "schema_log": [[v, [list(f) for f in fs]] for v, fs in self.schema_log],
-            "refs": {b: list(r) for b, r in self.refs.items()},
-        }
-        doc = json.dumps(meta)
-        self.spark.createDataFrame([(self.version, doc)], "version long, doc string").write.mode("append").parquet(
-            f"{self.path}/_metadata"
-        )
-
-    # ----- data
-    def _physical_schema(self) -> StructType:
-        cols = ["row_id long", "op string"] + [f"f{fid} {typ}" for fid, typ in self.all_fields]
-        return StructType.fromDDL(", ".join(cols + ["branch string", "version long"]))
-
-    def commit(self, rows: DataFrame, branch: str = "main") -> int:
-        """Append change rows (``row_id``, ``op`` and the current data columns by
-        name) as the next version of ``branch``."""
-        if branch not in self.refs:
-            raise ValueError(f"unknown branch {branch!r}")
-        self.version += 1
-        cols = [F.col("row_id").cast("long"), F.col("op")]
-        cols += [F.col(n).cast(t).alias(f"f{i}") for i, n, t in self.fields]
-        cols += [F.lit(branch).alias("branch"), F.lit(self.version).cast("long").alias("version")]
-        rows.select(*cols).write.mode("append").partitionBy("branch", "version").parquet(f"{self.path}/changes")
-        self._write_metadata()
-        return self.version
-
-    def import_changes(self, changes: DataFrame, refs: DataFrame | None = None) -> int:
-        """Bulk-load an existing change log (``row_id, branch, version, op`` and
-        the current data columns by name) in one write; versions are kept."""
-        cols = [F.col("row_id").cast("long"), F.col("op")]
-        cols += [F.col(n).cast(t).alias(f"f{i}") for i, n, t in self.fields]
-        cols += [F.col("branch"), F.col("version").cast("long")]
-        changes.select(*cols).write.mode("append").partitionBy("branch", "version").parquet(f"{self.path}/changes")
-        self.version = max(self.version, self.changes().agg(F.max("version")).first()[0] or 0)
-        if refs is not None:
-            for b, p, f in refs.collect():
-                self.refs[b] = (p, f)
-        self._write_metadata()
-        return self.version
-
-    def changes(self) -> DataFrame:
-        """All stored change rows, with physical (field-id) column names."""
-        return self.spark.read.schema(self._physical_schema()).parquet(f"{self.path}/changes")
-
-    def read(self, branch: str = "main", version: int | None = None) -> DataFrame:
-        """State of ``branch`` at ``version`` with that version's column names."""
-        version = self.version if version is None else version
-        cols = self.columns(version)
-        phys = [f"f{i}" for i, _, _ in cols]
-        state = read_branch(self.changes(), None, branch, version, phys, self.ceilings([(branch, branch, version)]))
-        return state.select("row_id", *[F.col(f"f{i}").alias(n) for i, n, _ in cols])
-
-    def merge_branch(self, source: str, into: str = "main") -> tuple[DataFrame, bool]:
-        """Three-way merge of ``source`` into ``into``. Returns the resolution and
-        whether it was applied; with any conflict ``into`` stays unchanged."""
-        parent, fork = self.refs[source]
-        if parent != into:
-            raise ValueError(f"{source!r} was not forked from {into!r}")
-        phys = [f"f{i}" for i, _, _ in self.columns()]
-        res = three_way_merge(
-            self.changes(), None, (into, fork), (into, self.version), (source, self.version), phys, self.ceilings
-        ).cache()
-        if not res.where(F.col("resolution") == "conflict").isEmpty():
-            return res, False
-        ours_now = read_branch(self.changes(), None, into, self.version, phys, self.ceilings([(into, into, self.version)]))
-        merged = res.where(F.col("present")).select("row_id", *phys)
-        diff = diff_states(ours_now, merged, phys)
-        names = {f"f{i}": n for i, n, _ in self.columns()}
-        self.commit(diff.select("row_id", "op", *[F.col(p).alias(names[p]) for p in phys]), into)
-        del self.refs[source]
-        self._write_metadata()
-        return res, True
+def read_changes(spark: SparkSession, path: str, fields: Sequence[tuple[str, str]]) -> DataFrame:
+    """The log at ``path``. ``fields`` names every data column it ever had;
+    versions written without one of them read NULL there."""
+    columns = ["row_id long", "op string", *[f"`{name}` {kind}" for name, kind in fields], "branch string", "version long"]
+    return spark.read.schema(", ".join(columns)).parquet(path)
+
+
+# ----------------------------------------------------------- schema changes
+
+SCHEMA_CHANGE_SCHEMA = "version long, change string, column string, detail string"
+
+
+def at_schema(
+    changes: DataFrame,
+    fields: Sequence[tuple[str, str]],
+    schema_changes: Sequence[tuple[int, str, str, str | None]],
+    version: int,
+) -> tuple[DataFrame, list[str]]:
+    """The change log with the data columns that the table has at ``version``,
+    and their names. Nothing is copied: each column is read from where the rows
+    of a version have it.
+
+    ``fields`` are the first columns ``(name, type)``. A schema change is
+    ``(version, "add", column, type)``, ``(version, "rename", column, new name)``
+    or ``(version, "drop", column, None)``, in version order; rows from that
+    version on are written under the new names. A column that was dropped and
+    added again does not show its old values.
+    """
+    # For each column its type, and the names it was written under since when.
+    known = {name: (kind, [(0, name)]) for name, kind in fields}
+    for since, change, name, detail in schema_changes:
+        if (name in known) == (change == "add") or (change == "rename" and detail in known):
+            raise ValueError(f"cannot {change} column {name!r} at version {since}")
+        if since > version:
+            break
+        if change == "add":
+            known[name] = (detail, [(since, name)])
+        elif change == "drop":
+            del known[name]
+        else:
+            known = {detail if n == name else n: (k, w + [(since, detail)] if n == name else w) for n, (k, w) in known.items()}
+
+    def value(kind: str, written: list[tuple[int, str]]) -> Column:
+        out = F.lit(None)
+        for since, name in written:
+            stored = F.col(name) if name in changes.columns else F.lit(None)
+            out = F.when(F.col("version") >= since, stored).otherwise(out) if since else stored
+        return out.cast(kind)
+
+    data = [value(kind, written).alias(name) for name, (kind, written) in known.items()]
+    return changes.select("row_id", "branch", "version", "op", *data), list(known)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import versions
-from quarry.operators.versions import ChangeTable
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 
@@ -117,7 +116,7 @@ def branch_merge(spark: SparkSession, data_dir: str, source: str = "dev_load", i
     closed. Returns the resolution of every row.
     """
     changes = _changes(spark, data_dir)
-    refs = versions.branch_refs(changes).cache()
+    refs = versions.branch_refs(changes)
     fork = refs.where(F.col("branch") == source).select("fork_version").first()[0]
     head = changes.agg(F.max("version")).first()[0]
     res = versions.three_way_merge(changes, refs, (into, fork), (into, head), (source, head), DATA_COLUMNS)
@@ -126,13 +125,8 @@ def branch_merge(spark: SparkSession, data_dir: str, source: str = "dev_load", i
     stored = spark.read.parquet(f"{run}/resolution")
     conflicts = stored.where(F.col("resolution") == "conflict")
     if conflicts.isEmpty():
-        ours = versions.read_branch(changes, refs, into, head, DATA_COLUMNS)
-        merged = stored.where(F.col("present")).select("row_id", *DATA_COLUMNS)
-        diff = versions.diff_states(ours, merged, DATA_COLUMNS)
-        diff.withColumn("branch", F.lit(into)).withColumn("version", F.lit(head + 1).cast("long")).write.mode(
-            "append"
-        ).partitionBy("branch", "version").parquet(f"{run}/changes")
-        versions.branch_refs(changes).where(F.col("branch") != source).write.parquet(f"{run}/refs")
+        versions.append_changes(versions.merge_changes(stored, DATA_COLUMNS), f"{run}/changes", into, head + 1)
+        refs.where(F.col("branch") != source).write.parquet(f"{run}/refs")
     else:
         conflicts.select("row_id").write.parquet(f"{run}/conflicts")
     return stored.select("row_id", "resolution", "present", *DATA_COLUMNS)
@@ -185,9 +179,9 @@ def species_count_by_branch(spark: SparkSession, data_dir: str, version: int = H
     """Rows and distinct species of every branch at ``version``, all branches
     read in one pass."""
     changes = _changes(spark, data_dir)
-    refs = versions.branch_refs(changes).cache()
-    names = [r[0] for r in refs.select("branch").distinct().collect()]
-    states = versions.read_views(changes, refs, [(b, b, version) for b in names], DATA_COLUMNS)
+    refs = versions.branch_refs(changes)
+    readers = [(r.branch, r.branch, version) for r in refs.collect()]
+    states = versions.read_views(changes, refs, readers, ["species"])
     return states.groupBy(F.col("view").alias("branch")).agg(
         F.count(F.lit(1)).alias("row_count"), F.count_distinct("species").alias("species_count")
     )
@@ -199,19 +193,20 @@ SELECT view AS branch, count(*) AS row_count, count(DISTINCT species) AS species
 """
 
 
+# Changes to the table's columns after the last version with row changes.
+SCHEMA_CHANGES = [
+    (HEAD + 1, "add", "source", "string"),
+    (HEAD + 2, "rename", "sepal_width", "sepal_width_cm"),
+    (HEAD + 3, "drop", "petal_width", None),
+]
+
+
 def schema_versioned_read(spark: SparkSession, data_dir: str, version: int = HEAD) -> DataFrame:
-    """Load the change log into a field-id change table, then add ``source``,
-    rename sepal_width to sepal_width_cm and drop petal_width as three new
-    versions, and read main as of ``version`` -- before those changes -- with
-    that version's columns and values. The evolved schema applies only to
-    reads at later versions."""
-    changes = _changes(spark, data_dir)
-    table = ChangeTable(spark, new_run_dir(spark, "schema_versioned_read"), DATA_TYPES)
-    table.import_changes(changes.dropDuplicates(["branch", "row_id", "version"]), versions.branch_refs(changes))
-    table.add_column("source", "string")
-    table.rename_column("sepal_width", "sepal_width_cm")
-    table.drop_column("petal_width", protected=["species"])
-    return table.read("main", version)
+    """Main as of ``version`` with the columns it had then. By default that is
+    the last version before ``source`` was added, sepal_width renamed and
+    petal_width dropped."""
+    changes, columns = versions.at_schema(_changes(spark, data_dir), DATA_TYPES, SCHEMA_CHANGES, version)
+    return versions.time_travel(changes, version, columns)
 
 
 SCHEMA_VERSIONED_READ_SQL = f"""

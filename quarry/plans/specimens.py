@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import mutations, relational
+from quarry.operators import mutations, relational, versions
 from quarry.operators.ids import consecutive_ids
 from quarry.operators.latest import latest_per_key
-from quarry.operators.versions import ChangeTable, row_changes
 from quarry.session import new_run_dir
 from quarry.sources import catalog
 from quarry.sources.partitioned import append_partitioned as append_rows
@@ -217,30 +216,30 @@ SELECT specimen_id, sepal_length, sepal_width, petal_length, species, CAST(NULL
 
 # ------------------------------------------------------------ row changes
 
-def _loaded_table(spark: SparkSession, data_dir: str, job: str, fields=VALUE_TYPES) -> tuple[ChangeTable, DataFrame]:
-    """A new change table in a fresh run folder holding every specimen as
-    version 1 (row_id = specimen_id)."""
-    table = ChangeTable(spark, new_run_dir(spark, job), fields)
+def _stored_log(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
+    """A new change log in a fresh run folder that has every specimen as version
+    1 of main (row_id = specimen_id), and those rows."""
+    log = new_run_dir(spark, job) + "/changes"
     rows = _specimens(spark, data_dir).select(F.col("specimen_id").alias("row_id"), *VALUE_COLUMNS)
-    table.commit(rows.withColumn("op", F.lit("upsert")))
-    return table, rows
+    versions.append_changes(rows.withColumn("op", F.lit("upsert")), log, "main", 1)
+    return log, rows
 
 
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set sepal_length to 5.55 where species = 'setosa' and sepal_width =
     3.5, record the change as version 2, and return the new table state."""
-    table, rows = _loaded_table(spark, data_dir, "update_where")
+    log, rows = _stored_log(spark, data_dir, "update_where")
     new = mutations.update_where(rows, _is_setosa_35(), {"sepal_length": 5.55})
-    table.commit(_pair(rows, {"sepal_length": _updated_length()}).where(F.col("op").isNotNull()))
+    versions.append_changes(_pair(rows, {"sepal_length": _updated_length()}), log, "main", 2)
     return new.withColumnRenamed("row_id", "specimen_id")
 
 
 def _pair(rows: DataFrame, assignments: dict, keep: F.Column | None = None) -> DataFrame:
-    """Change rows of a row-local mutation, computed in one projection."""
+    """Change rows of a row-local mutation; rows it leaves alone have none."""
     prev = {c: F.col(c) for c in VALUE_COLUMNS}
     new = {c: assignments.get(c, F.col(c)) for c in VALUE_COLUMNS}
     keep = F.lit(True) if keep is None else keep
-    return rows.select(*row_changes(prev, new, keep, F.col("row_id")))
+    return rows.select(*versions.row_changes(prev, new, keep, F.col("row_id"))).where(F.col("op").isNotNull())
 
 
 UPDATE_WHERE_SQL = """
@@ -254,9 +253,9 @@ FROM specimens
 def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete species = 'setosa' (exact), record it as version 2, and return
     the remaining rows."""
-    table, rows = _loaded_table(spark, data_dir, "delete_where")
+    log, rows = _stored_log(spark, data_dir, "delete_where")
     cond = F.col("species") == "setosa"
-    table.commit(_pair(rows, {}, ~F.coalesce(cond, F.lit(False))).where(F.col("op").isNotNull()))
+    versions.append_changes(_pair(rows, {}, ~F.coalesce(cond, F.lit(False))), log, "main", 2)
     return mutations.delete_where(rows, cond).withColumnRenamed("row_id", "specimen_id")
 
 
@@ -338,25 +337,27 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     unmatched batch rows are inserted. The merge is recorded as version 2 of a
     change table; inserted rows get consecutive new row ids."""
     target = _evolved(_specimens(spark, data_dir).select("specimen_id", *VALUE_COLUMNS))
-    source = _reduced_batches(spark, data_dir)
-    merged = mutations.merge_upsert(
-        target, source, ["species", "petal_length"], ["sepal_length", "source"], source_id="batch_row_id"
-    ).cache()
-    table = ChangeTable(spark, new_run_dir(spark, "merge_upsert"), [(c, t) for c, t in zip(EVOLVED_COLUMNS, ["double", "double", "double", "string", "string"])])
-    table.commit(target.select(F.col("specimen_id").alias("row_id"), *EVOLVED_COLUMNS).withColumn("op", F.lit("upsert")))
-    _record_merge(table, merged)
-    result = merged.select("specimen_id", "batch_row_id", *EVOLVED_COLUMNS)
-    return result
-
-
-def _record_merge(table: ChangeTable, merged: DataFrame, branch: str = "main") -> None:
-    updates = merged.where(F.col("specimen_id").isNotNull() & F.col("batch_row_id").isNotNull()).select(
-        F.col("specimen_id").alias("row_id"), *EVOLVED_COLUMNS
+    run = new_run_dir(spark, "merge_upsert")
+    loaded = target.select(F.col("specimen_id").alias("row_id"), *EVOLVED_COLUMNS).withColumn("op", F.lit("upsert"))
+    versions.append_changes(loaded, f"{run}/changes", "main", 1)
+    return _merge_batches(spark, data_dir, target, run, 2)
+
+
+def _merge_batches(spark: SparkSession, data_dir: str, target: DataFrame, run: str, version: int) -> DataFrame:
+    """Merge the reduced batches into ``target``, store the merged table below
+    ``run`` and add its changes to the run's log as ``version`` of main."""
+    keys, updates = ["species", "petal_length"], ["sepal_length", "source"]
+    merged = mutations.merge_upsert(target, _reduced_batches(spark, data_dir), keys, updates, source_id="batch_row_id")
+    merged.select("specimen_id", "batch_row_id", *EVOLVED_COLUMNS).write.parquet(f"{run}/merged")
+    merged = spark.read.parquet(f"{run}/merged")
+    updated = merged.where(F.col("specimen_id").isNotNull() & F.col("batch_row_id").isNotNull())
+    start = merged.agg(F.max("specimen_id")).first()[0] or 0
+    inserted = consecutive_ids(merged.where(F.col("specimen_id").isNull()), ["batch_row_id"], start, out="row_id")
+    changed = updated.withColumnRenamed("specimen_id", "row_id").select("row_id", *EVOLVED_COLUMNS).unionByName(
+        inserted.select("row_id", *EVOLVED_COLUMNS)
     )
-    inserts = merged.where(F.col("specimen_id").isNull())
-    start = table.changes().agg(F.max("row_id")).first()[0] or 0
-    inserted = consecutive_ids(inserts, ["batch_row_id"], start, out="row_id").select("row_id", *EVOLVED_COLUMNS)
-    table.commit(updates.unionByName(inserted).withColumn("op", F.lit("upsert")), branch)
+    versions.append_changes(changed.withColumn("op", F.lit("upsert")), f"{run}/changes", "main", version)
+    return merged
 
 
 MERGE_UPSERT_SQL = """
@@ -379,59 +380,79 @@ SELECT NULL, batch_row_id, sepal_length, sepal_width_cm, petal_length, species,
 
 # ------------------------------------------------------------- full run
 
+# Versions 3 to 5 of the table change its columns.
+SCHEMA_CHANGES = [
+    (3, "add", "source", "string"),
+    (4, "rename", "sepal_width", "sepal_width_cm"),
+    (5, "drop", "petal_width", None),
+]
+LOG_TYPES = [*VALUE_TYPES, ("sepal_width_cm", "double"), ("source", "string")]
+
+
+def stored_version(spark: SparkSession, run: str, branch: str, version: int) -> DataFrame:
+    """A branch of the table that ``specimen_lakehouse_run`` stored below ``run``,
+    as it was at ``version``, with the columns it had then."""
+    log = versions.read_changes(spark, f"{run}/changes", LOG_TYPES)
+    changes, columns = versions.at_schema(log, VALUE_TYPES, SCHEMA_CHANGES, version)
+    refs = spark.read.schema(versions.REF_SCHEMA).parquet(f"{run}/branches")
+    return versions.read_branch(changes, refs, branch, version, columns)
+
+
 def specimen_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole versioned-table lifecycle, each step a committed version:
+    """The whole versioned-table lifecycle, each step a version:
 
     1. append every specimen to a table whose files lie in a folder for each
        species, and record its rows as the first version;
     2. update sepal_length to 5.55 where setosa and sepal_width = 3.5;
     3-5. add ``source``, rename sepal_width to sepal_width_cm, drop petal_width;
     6. merge the reduced batches on (species, petal_length);
-    7. fork ``etl_dev``, delete setosa there, and merge it back into main;
-    then report rows and distinct species per branch and return main.
+    7. fork ``etl_dev`` and delete setosa there;
+    8. merge it back into main, and return main.
+
+    Rows and distinct species of both branches are stored before the last step,
+    and those of main after it. ``stored_version`` reads any version later.
     """
+    return stored_version(spark, run_lifecycle(spark, data_dir), "main", 8).select(*EVOLVED_COLUMNS)
+
+
+def run_lifecycle(spark: SparkSession, data_dir: str) -> str:
+    """Do the steps of ``specimen_lakehouse_run`` and return the run's folder."""
     catalog.create_namespace(spark, NAMESPACE)
-    table = ChangeTable(spark, new_run_dir(spark, "specimen_lakehouse_run"), VALUE_TYPES)
-    stored = f"{table.path}/specimens"
-    append_rows(_specimens(spark, data_dir).select("specimen_id", *VALUE_COLUMNS), stored, ["species"])
-    loaded = scan_partitioned(spark, stored, ", ".join(f"{c} {t}" for c, t in [("specimen_id", "bigint"), *VALUE_TYPES]))
-    rows = loaded.withColumnRenamed("specimen_id", "row_id")
-    table.commit(rows.withColumn("op", F.lit("upsert")))
-    table.commit(_pair(rows, {"sepal_length": _updated_length()}).where(F.col("op").isNotNull()))
-    table.add_column("source", "string")
-    table.rename_column("sepal_width", "sepal_width_cm")
-    table.drop_column("petal_width", protected=["species"])
-
-    current = table.read("main").withColumnRenamed("row_id", "specimen_id")
-    merged = mutations.merge_upsert(
-        current, _reduced_batches(spark, data_dir), ["species", "petal_length"], ["sepal_length", "source"], source_id="batch_row_id"
-    ).cache()
-    _record_merge(table, merged)
-
-    table.create_branch("etl_dev", "main")
-    dev = table.read("etl_dev")
-    deletes = mutations.delete_where(dev, ~F.coalesce(F.col("species") == "setosa", F.lit(False)))
-    table.commit(deletes.select("row_id", F.lit("delete").alias("op"), *[F.lit(None).alias(c) for c in EVOLVED_COLUMNS]), "etl_dev")
-    report_before = _branch_report(table, ["main", "etl_dev"])
-    report_before.write.parquet(f"{table.path}/_reports/before_branch_merge")
-    _, applied = table.merge_branch("etl_dev", "main")
-    if not applied:
+    run = new_run_dir(spark, "specimen_lakehouse_run")
+    log = f"{run}/changes"
+    append_rows(_specimens(spark, data_dir).select("specimen_id", *VALUE_COLUMNS), f"{run}/specimens", ["species"])
+    table = scan_partitioned(spark, f"{run}/specimens", ", ".join(f"{c} {t}" for c, t in [("specimen_id", "bigint"), *VALUE_TYPES]))
+    rows = table.withColumnRenamed("specimen_id", "row_id")
+    versions.append_changes(rows.withColumn("op", F.lit("upsert")), log, "main", 1)
+    versions.append_changes(_pair(rows, {"sepal_length": _updated_length()}), log, "main", 2)
+    spark.createDataFrame(SCHEMA_CHANGES, versions.SCHEMA_CHANGE_SCHEMA).write.parquet(f"{run}/schema_changes")
+
+    refs = spark.createDataFrame([("main", None, None)], versions.REF_SCHEMA)
+    refs = versions.create_branch(refs, "etl_dev", "main", 6)
+    refs.coalesce(1).write.parquet(f"{run}/branches")
+    _merge_batches(spark, data_dir, stored_version(spark, run, "main", 5).withColumnRenamed("row_id", "specimen_id"), run, 6)
+
+    setosa = stored_version(spark, run, "etl_dev", 6).where(F.col("species") == "setosa")
+    versions.append_changes(setosa.select("row_id", F.lit("delete").alias("op")), log, "etl_dev", 7)
+    changes, columns = versions.at_schema(versions.read_changes(spark, log, LOG_TYPES), VALUE_TYPES, SCHEMA_CHANGES, 8)
+    _report_branches(changes, refs, ["main", "etl_dev"], 7).write.parquet(f"{run}/reports/before_merge")
+    resolved = versions.three_way_merge(changes, refs, ("main", 6), ("main", 7), ("etl_dev", 7), columns)
+    resolved.write.parquet(f"{run}/resolution")
+    resolved = spark.read.parquet(f"{run}/resolution")
+    if not resolved.where(F.col("resolution") == "conflict").isEmpty():
         raise RuntimeError("branch etl_dev conflicts with main")
-    _branch_report(table, ["main"]).write.parquet(f"{table.path}/_reports/after_branch_merge")
-    # Every committed version stays readable with ``table.read("main", v)``;
-    # version 1 is the table before the update.
-    return table.read("main").select(*EVOLVED_COLUMNS)
-
-
-def _branch_report(table: ChangeTable, branches: list[str]) -> DataFrame:
-    frames = [
-        table.read(b).agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("species").alias("species_count")).withColumn("branch", F.lit(b))
-        for b in branches
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    versions.append_changes(versions.merge_changes(resolved, columns), log, "main", 8)
+    changes, _ = versions.at_schema(versions.read_changes(spark, log, LOG_TYPES), VALUE_TYPES, SCHEMA_CHANGES, 8)
+    _report_branches(changes, refs, ["main"], 8).write.parquet(f"{run}/reports/after_merge")
+    return run
+
+
+def _report_branches(changes: DataFrame, refs: DataFrame, branches: list[str], version: int) -> DataFrame:
+    """Rows and distinct species of each branch at ``version``."""
+    states = versions.read_views(changes, refs, [(b, b, version) for b in branches], ["species"])
+    return states.groupBy(F.col("view").alias("branch")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("species").alias("species_count")
+    )
 
 
 SPECIMEN_LAKEHOUSE_RUN_SQL = """

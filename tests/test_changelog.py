@@ -82,48 +82,93 @@ def test_time_travel_every_version_gives_recorded_state(spark):
     assert seen == [[1.0], [2.0], [], [4.0]]
 
 
-def test_metadata_ceilings_match_the_spark_walk(spark, sf):
-    changes = cl._changes(spark, sf)
-    refs = versions.branch_refs(changes)
-    readers = [("a", "qa_fix", 120), ("b", "main", 40), ("c", "backfill", 100)]
-    walked = sorted(map(tuple, versions.view_ceilings(refs, readers).collect()))
-    meta = {r.branch: (r.parent_branch, r.fork_version) for r in refs.collect()}
-    assert walked == sorted(versions.ceilings_from_refs(meta, readers))
+def test_a_view_sees_its_ancestors_up_to_each_fork(spark):
+    refs = spark.createDataFrame([("main", None, None), ("a", "main", 5), ("b", "a", 9), ("x", "y", 3), ("y", "x", 2)], versions.REF_SCHEMA)
+    got = versions.view_ceilings(refs, [("v", "b", 20), ("w", "b", 4), ("u", "x", 7)]).collect()
+    assert sorted(map(tuple, got)) == [
+        ("u", "x", 7, 0), ("u", "y", 3, 1),  # parents in a circle end
+        ("v", "a", 9, 1), ("v", "b", 20, 0), ("v", "main", 5, 2),
+        ("w", "a", 4, 1), ("w", "b", 4, 0), ("w", "main", 4, 2),
+    ]
+
 
+FIELDS = [("v", "double"), ("s", "string")]
 
-def _table(spark, tmp_path):
-    from pyspark.sql import functions as F
 
-    t = versions.ChangeTable(spark, str(tmp_path), [("v", "double"), ("s", "string")])
-    rows = spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c")], "row_id long, v double, s string")
-    t.commit(rows.withColumn("op", F.lit("upsert")))
-    return t
+def _log(spark, folder):
+    """A stored log with three rows on main at version 1."""
+    rows = spark.createDataFrame([(1, 1.0, "a", "upsert"), (2, 2.0, "b", "upsert"), (3, 3.0, "c", "upsert")], "row_id long, v double, s string, op string")
+    versions.append_changes(rows, folder, "main", 1)
+    return versions.create_branch(spark.createDataFrame([("main", None, None)], versions.REF_SCHEMA), "dev", "main", 1)
 
 
 CHANGE = "row_id long, op string, v double, s string"
 
 
 def test_merging_a_branch_applies_its_changes(spark, tmp_path):
-    t = _table(spark, tmp_path)
-    t.create_branch("dev")
-    t.commit(spark.createDataFrame([(1, "delete", None, None), (2, "upsert", 20.0, "b")], CHANGE), "dev")
-    t.commit(spark.createDataFrame([(2, "upsert", 21.0, "b")], CHANGE), "dev")
-    res, applied = t.merge_branch("dev")
-    assert applied and res is not None
-    assert sorted(map(tuple, t.read("main").collect())) == [(2, 21.0, "b"), (3, 3.0, "c")]
+    log, names = str(tmp_path / "log"), ["v", "s"]
+    refs = _log(spark, log)
+    versions.append_changes(spark.createDataFrame([(1, "delete", None, None), (2, "upsert", 20.0, "b")], CHANGE), log, "dev", 2)
+    versions.append_changes(spark.createDataFrame([(2, "upsert", 21.0, "b")], CHANGE), log, "dev", 3)
+    changes = versions.read_changes(spark, log, FIELDS)
+    resolved = versions.three_way_merge(changes, refs, ("main", 1), ("main", 3), ("dev", 3), names)
+    assert resolved.where("resolution = 'conflict'").isEmpty()
+    versions.append_changes(versions.merge_changes(resolved, names), log, "main", 4)
+    changes = versions.read_changes(spark, log, FIELDS)
+    assert sorted(map(tuple, versions.read_branch(changes, refs, "main", 4, names).collect())) == [(2, 21.0, "b"), (3, 3.0, "c")]
     # Earlier versions stay readable after the merge.
-    assert sorted(map(tuple, t.read("main", 1).collect())) == [(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c")]
-
-
-def test_merging_finds_conflicts_in_imported_changes(spark, tmp_path):
-    t = _table(spark, tmp_path)
-    t.create_branch("dev")
-    log = [(2, "upsert", 5.0, "b", "main", 2), (2, "upsert", 6.0, "b", "dev", 3), (3, "upsert", 7.0, "c", "main", 4)]
-    t.import_changes(spark.createDataFrame(log, CHANGE + ", branch string, version long"))
-    res, applied = t.merge_branch("dev")
-    assert not applied
-    assert [r.row_id for r in res.where("resolution = 'conflict'").collect()] == [2]
-    assert sorted(map(tuple, t.read("main").collect())) == [(1, 1.0, "a"), (2, 5.0, "b"), (3, 7.0, "c")]
+    assert sorted(map(tuple, versions.read_branch(changes, refs, "main", 3, names).collect())) == [(1, 1.0, "a"), (2, 2.0, "b"), (3, 3.0, "c")]
+
+
+def test_merging_finds_rows_changed_on_both_sides(spark, tmp_path):
+    log = str(tmp_path / "log")
+    refs = _log(spark, log)
+    versions.append_changes(spark.createDataFrame([(2, "upsert", 5.0, "b")], CHANGE), log, "main", 2)
+    versions.append_changes(spark.createDataFrame([(2, "upsert", 6.0, "b")], CHANGE), log, "dev", 3)
+    versions.append_changes(spark.createDataFrame([(3, "upsert", 7.0, "c")], CHANGE), log, "main", 4)
+    resolved = versions.three_way_merge(versions.read_changes(spark, log, FIELDS), refs, ("main", 1), ("main", 4), ("dev", 4), ["v", "s"])
+    assert {r.row_id: r.resolution for r in resolved.collect()} == {1: "ours", 2: "conflict", 3: "ours"}
+
+
+def test_stored_merge_of_a_moved_branch_reports_conflicts(spark, sf):
+    merged = cl.branch_merge(spark, sf)
+    assert merged.where("resolution = 'conflict'").count() > 0
+
+
+def test_columns_follow_the_version_read(spark):
+    rows = [
+        (1, "main", 1, "upsert", 1.0, 10.0, None),
+        (2, "main", 1, "upsert", 2.0, 20.0, None),
+        (2, "main", 4, "upsert", None, 21.0, 2.5),  # v is named w from version 2 on; u is new since 4
+    ]
+    log = spark.createDataFrame(rows, "row_id long, branch string, version long, op string, v double, u double, w double")
+    steps = [(2, "rename", "v", "w"), (3, "drop", "u", None), (4, "add", "u", "double")]
+
+    def read(version):
+        changes, names = versions.at_schema(log, [("v", "double"), ("u", "double")], steps, version)
+        state = versions.time_travel(changes, version, names)
+        return state.columns, sorted(map(tuple, state.collect()))
+
+    assert read(1) == (["row_id", "v", "u"], [(1, 1.0, 10.0), (2, 2.0, 20.0)])
+    assert read(2) == (["row_id", "w", "u"], [(1, 1.0, 10.0), (2, 2.0, 20.0)])
+    assert read(3) == (["row_id", "w"], [(1, 1.0), (2, 2.0)])
+    assert read(4) == (["row_id", "w", "u"], [(1, 1.0, None), (2, 2.5, 21.0)])
+
+
+@pytest.mark.parametrize("step", [(2, "add", "v", "double"), (2, "drop", "x", None), (2, "rename", "x", "y"), (2, "rename", "v", "u")])
+def test_impossible_schema_changes_are_refused(spark, step):
+    log = spark.createDataFrame([], "row_id long, branch string, version long, op string, v double, u double")
+    with pytest.raises(ValueError):
+        versions.at_schema(log, [("v", "double"), ("u", "double")], [step], 3)
+
+
+def test_schema_versioned_read_after_the_changes(spark, sf):
+    before = cl.schema_versioned_read(spark, sf)
+    after = cl.schema_versioned_read(spark, sf, cl.HEAD + 3)
+    assert before.columns == ["row_id", *cl.DATA_COLUMNS]
+    assert after.columns == ["row_id", "sepal_length", "sepal_width_cm", "petal_length", "species", "source"]
+    want = before.selectExpr("row_id", "sepal_length", "sepal_width", "petal_length", "species", "CAST(NULL AS string)")
+    assert sorted(map(str, after.collect())) == sorted(map(str, want.toDF(*after.columns).collect()))
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])

@@ -85,3 +85,15 @@ def test_schema_change_errors(spark):
         mutations.rename_column(df, "missing", "x")
     with pytest.raises(ValueError):
         mutations.drop_column(df, "species", protected=["species"])
+
+
+def test_every_version_of_the_lifecycle_stays_readable(spark, sf):
+    run = sp.run_lifecycle(spark, sf)
+    raw = sp._specimens(spark, sf)
+    first = sp.stored_version(spark, run, "main", 1)
+    assert first.columns == ["row_id", *sp.VALUE_COLUMNS]
+    assert sorted(map(str, first.drop("row_id").collect())) == sorted(map(str, raw.select(*sp.VALUE_COLUMNS).collect()))
+    assert sp.stored_version(spark, run, "main", 7).where("species = 'setosa'").count() > 0
+    assert sp.stored_version(spark, run, "etl_dev", 7).where("species = 'setosa'").count() == 0
+    report = {r.branch: r.row_count for r in spark.read.parquet(f"{run}/reports/before_merge").collect()}
+    assert report["main"] > report["etl_dev"] == sp.stored_version(spark, run, "main", 8).count()
