@@ -101,8 +101,7 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     e = edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).where(
         F.col("_s").isNotNull() & F.col("_d").isNotNull()
     ).distinct().checkpoint()
-    closure = e.select(F.col("_s").alias("person"), F.col("_d").alias("manager"), F.lit(1).alias("depth")).checkpoint()
-    frontier = closure
+    closure = frontier = e.select(F.col("_s").alias("person"), F.col("_d").alias("manager"), F.lit(1).alias("depth"))
     depth = 1
     while True:
         depth += 1
@@ -116,7 +115,7 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
         )
         if step.isEmpty():
             break
-        closure = closure.unionByName(step).checkpoint()
+        closure = closure.unionByName(step)  # every round stores only its own pairs
         frontier = step
     return closure
 

@@ -3,19 +3,15 @@
 * Distinct counts use Spark's mergeable HyperLogLog sketches
   (``hll_sketch_agg``): each task builds one sketch per group and only the
   sketches are shuffled. Small groups stay in the sketch's exact list mode.
-* Heavy hitters use Misra-Gries summaries (Misra and Gries, 1982; merged as
-  in Agarwal et al., 2012): each partition keeps at most ``counters`` keys
-  with counts lowered by the (counters+1)-th largest count, so every estimate
-  is at most ``rows / (counters + 1)`` below the true count, and only those
-  summaries are shuffled -- a key holding a third of all rows costs one row
-  per partition.
+* Heavy hitters use Spark's mergeable frequent-items sketch (``approx_top_k``):
+  each task keeps the counts of a fixed number of keys and only those are
+  shuffled, so a key holding a third of all rows costs one count per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,40 +23,10 @@ def approx_distinct_per_group(df: DataFrame, keys: Sequence[str], value: str, ou
     return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).alias(out))
 
 
-def _misra_gries(counters: int, key_type: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for pdf in batches:
-            vc = pdf["key"].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = _reduce(counts, counters)
-        if counts is not None and len(counts):
-            counts = _reduce(counts, counters)
-            yield pd.DataFrame({"key": counts.index, "n": counts.values.astype("int64")})
-
-    return summarize
-
-
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    """Keep the ``counters`` largest counts, each lowered by the next one."""
-    if len(counts) <= counters:
-        return counts
-    top = counts.nlargest(counters + 1)
-    cut = top.iloc[-1]
-    kept = top.iloc[:-1] - cut
-    return kept[kept > 0]
-
-
-def heavy_hitters(df: DataFrame, column: str, k: int, out: str, counters: int = 1024) -> DataFrame:
-    """The ``k`` values of ``column`` with the largest estimated row counts.
-
-    Estimates never exceed the true count and are at most
-    ``rows / (counters + 1)`` below it.
-    """
-    key_type = dict(df.dtypes)[column]
-    summaries = df.select(F.col(column).alias("key")).mapInPandas(
-        _misra_gries(counters, key_type), f"key {key_type}, n long"
-    )
-    merged = summaries.groupBy("key").agg(F.sum("n").alias(out))
-    return merged.orderBy(F.col(out).desc(), F.col("key")).limit(k).withColumnRenamed("key", column)
+def heavy_hitters(df: DataFrame, column: str, k: int, out: str, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` non-NULL values of ``column`` with the largest estimated row
+    counts. An estimate is off by at most ``2.7 * rows / tracked``, and exact
+    while there are no more than ``tracked`` values."""
+    keys = df.where(F.col(column).isNotNull()).select(F.col(column).alias("key"))
+    top = keys.agg(F.expr(f"approx_top_k(key, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).toDF(column, out)

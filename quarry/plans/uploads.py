@@ -80,23 +80,24 @@ FROM (SELECT *, {_STATUS_SQL} AS st FROM upload_files)
 """
 
 
-def _accepted_statuses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _accepted_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     gate = sessions.session_gate(_events(spark, data_dir), _requests(spark, data_dir))
     accepted = gate.where(F.col("accepted")).select("request_id")
-    statuses = files.object_statuses(_files(spark, data_dir).join(accepted, "request_id", "left_semi"))
-    return gate, statuses
+    return files.object_statuses(_files(spark, data_dir).join(accepted, "request_id", "left_semi"))
 
 
 def upload_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept requests from connected sessions, store each readable file of
     an accepted request under ``uploads/``, and return the store's content:
     one row per key with its winning request, size and MD5. Also stores the
-    per-file statuses, the per-request summaries and the rejected requests."""
-    gate, statuses = _accepted_statuses(spark, data_dir)
+    requests (accepted or not), the per-file statuses and the per-request summaries."""
     run = new_run_dir(spark, "upload_ingest_run")
-    statuses.select("file_row_id", "request_id", F.col("file_name").alias("file"), "status").write.parquet(f"{run}/statuses")
-    _summaries(statuses).write.parquet(f"{run}/summaries")
-    gate.where(~F.col("accepted")).write.parquet(f"{run}/rejected")
+    sessions.session_gate(_events(spark, data_dir), _requests(spark, data_dir)).write.parquet(f"{run}/requests")
+    gate = spark.read.parquet(f"{run}/requests")
+    accepted = gate.where("accepted").select("request_id")
+    statuses = files.object_statuses(_files(spark, data_dir).join(accepted, "request_id", "left_semi"))
+    statuses.select("file_row_id", "request_id", "seq", "file_name", "status").write.parquet(f"{run}/statuses")
+    _summaries(spark.read.parquet(f"{run}/statuses")).write.parquet(f"{run}/summaries")
     files.write_objects(files.stored_objects(statuses), f"{run}/objects")
     return spark.read.parquet(f"{run}/objects").select("key", "request_id", "size", "md5")
 
@@ -120,8 +121,7 @@ def _summaries(statuses: DataFrame) -> DataFrame:
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``file -> result`` map per accepted request, as the upload call
     returns it: the last file of each name (in seq order) decides."""
-    _, statuses = _accepted_statuses(spark, data_dir)
-    return _summaries(statuses)
+    return _summaries(_accepted_statuses(spark, data_dir))
 
 
 INGEST_SUMMARY_SQL = f"""

@@ -1,48 +1,33 @@
 """Keeping the to-do table current from a stream of commands.
 
-Each micro-batch folds its commands into the stored per-id summary (see
-``quarry.operators.commands``) and writes the result as a new version; the
-batch id is the version. Every attempt writes its own folder and a commit row
-names the folder to read, so a retried batch rebuilds its version from the
-previous one without touching earlier output and cannot apply a command
-twice; a restart resumes after the last committed batch. A command
-whose seq is not above the last applied seq of its id is late and ignored.
+Each micro-batch stores the summaries (see ``quarry.operators.commands``) of the
+ids it changed as one version, in a folder named by the batch id; the table is
+all of them merged. Merging takes the maximum, so what a retried batch stores a
+second time changes nothing, and a restart resumes after the last finished
+batch. A command whose seq is not above the last applied seq of its id is late
+and ignored.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import commands
-from quarry.streaming.sources import committed_path, foreach_batch, record_commit, run_until_caught_up
-
-SUMMARY_COLUMNS = ["id", "cd", "upd"]
+from quarry.streaming.sources import before_batch, foreach_batch, run_until_caught_up, stored_rows
 
 
-def latest_summary(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    """The stored summary of the last committed batch (before ``before``)."""
-    path = committed_path(spark, out, before)
-    return None if path is None else spark.read.parquet(path)
+def stored_summaries(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """What each micro-batch (before ``before``) stored for the ids it changed."""
+    return before_batch(stored_rows(spark, f"{out}/state", commands.SUMMARY_SCHEMA + ", batch bigint"), before)
 
 
 def apply_batch(spark: SparkSession, out: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_summary(spark, out, before=batch_id)
-        cmds = batch.select("seq", "op", "id", "text", "completed")
-        if prev is not None:
-            last = prev.select("id", F.greatest(F.col("cd.seq"), F.col("upd.seq")).alias("_last"))
-            cmds = cmds.join(last, "id", "left").where(
-                F.col("_last").isNull() | F.col("id").isNull() | (F.col("seq") > F.col("_last"))
-            ).drop("_last")
-        summary = commands.summarize(cmds)
-        if prev is not None:
-            summary = commands.merge_summaries(prev, summary)
-        path = f"{out}/state/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        summary.select(*SUMMARY_COLUMNS).write.parquet(path)
-        record_commit(spark, out, batch_id, path)
+        seen = stored_summaries(spark, out, batch_id).join(batch.select("id").distinct(), "id", "left_semi")
+        last = seen.groupBy("id").agg(F.max(F.greatest("cd.seq", "upd.seq")).alias("_last"))
+        fresh = batch.join(last, "id", "left").where(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
+        commands.summarize(fresh).write.mode("append").parquet(f"{out}/state/batch={batch_id}")
 
     return apply
 
@@ -50,7 +35,4 @@ def apply_batch(spark: SparkSession, out: str):
 def run_mutation_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     """Run the stream until caught up and return the current records."""
     run_until_caught_up(foreach_batch(stream, apply_batch(spark, out)), f"{out}/_checkpoint")
-    summary = latest_summary(spark, out)
-    if summary is None:
-        return spark.createDataFrame([], "id bigint, text string, completed boolean")
-    return commands.state_of(summary)
+    return commands.state_of(commands.merged(stored_summaries(spark, out)))

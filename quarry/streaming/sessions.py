@@ -5,83 +5,68 @@ when its ts is earlier than the ts of the last applied event of its session;
 since applied events never go back in time, that is the same as being earlier
 than the largest ts seen so far in the session, a running maximum. Each
 micro-batch computes that maximum with the bucketed scan (a busy session is
-not one task), merges it with the stored per-session state and writes the
-new state as a new version in a folder of its own attempt; a commit row names
-the folder to read, so retries never touch earlier output. Repeats of
+not one task) and stores the new state of the sessions it changed, in a folder
+named by the batch id. The latest row of a session is its state; a retried
+batch stores the same rows again, which changes nothing. Repeats of
 already-seen event ids are skipped.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.sequences import bucketed_scan, range_bucket
 from quarry.operators.sessions import counted_events
-from quarry.streaming.sources import committed_path, foreach_batch, record_commit, run_until_caught_up
+from quarry.streaming.sources import before_batch, foreach_batch, run_until_caught_up, stored_rows
 
 STATE_SCHEMA = "session_id string, connected boolean, last_ts timestamp, last_event_id bigint, late_events bigint"
 
 
-def _latest_state(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    path = committed_path(spark, out, before)
-    return None if path is None else spark.read.schema(STATE_SCHEMA).parquet(path)
+def latest_state(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The state of every session after the stored batches (before ``before``)."""
+    rows = before_batch(stored_rows(spark, f"{out}/state", STATE_SCHEMA + ", batch bigint"), before)
+    newest = F.max(F.struct("last_event_id", "connected", "last_ts", "late_events")).alias("_s")
+    return rows.groupBy("session_id").agg(newest).select(
+        "session_id", *[f"_s.{c}" for c in ("connected", "last_ts", "last_event_id", "late_events")]
+    )
 
 
 def advance(state: DataFrame | None, events: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
-    """New per-session state after applying ``events`` to ``state``."""
+    """The new state of every session that has new events, given the ``state``
+    before them."""
+    if state is None:
+        state = events.sparkSession.createDataFrame([], STATE_SCHEMA)
+    before = state.select(F.col("session_id").alias("_id"), F.struct("connected", "last_ts", "last_event_id", "late_events").alias("_prev"))
     ev = counted_events(events)
-    if state is not None:
-        seen = state.select("session_id", F.col("last_ts").alias("_prev_ts"), F.col("last_event_id").alias("_prev_id"))
-        ev = ev.join(seen, "session_id", "left").where(F.col("_prev_id").isNull() | (F.col("event_id") > F.col("_prev_id")))
-    else:
-        ev = ev.withColumn("_prev_ts", F.lit(None).cast("timestamp")).withColumn("_prev_id", F.lit(None).cast("long"))
+    ev = ev.join(before, ev["session_id"].eqNullSafe(before["_id"]), "left").drop("_id")
+    ev = ev.where(F.col("_prev").isNull() | (F.col("event_id") > F.col("_prev.last_event_id")))
     ev = ev.withColumn("_b", range_bucket("event_id", bucket_width))
     scanned = bucketed_scan(ev, ["session_id"], "_b", ["event_id"], "ts", "max", "_max_before", inclusive=False)
-    high = F.greatest(F.col("_max_before"), F.col("_prev_ts"))
-    late = F.coalesce(F.col("ts") < high, F.lit(False))
-    marked = scanned.withColumn("_late", late)
-    batch_state = marked.groupBy("session_id").agg(
+    late = F.coalesce(F.col("ts") < F.greatest("_max_before", "_prev.last_ts"), F.lit(False))
+    new = scanned.withColumn("_late", late).groupBy("session_id").agg(
         F.max(F.when(~F.col("_late"), F.struct("event_id", "kind", "ts"))).alias("_last"),
         F.count(F.when(F.col("_late"), 1)).alias("_n_late"),
-        F.max("event_id").alias("_max_id"),
+        F.max("event_id").alias("last_event_id"),
+        F.max("_prev").alias("_prev"),
     )
-    new = batch_state.select(
+    applied = F.col("_last").isNotNull()
+    return new.select(
         "session_id",
-        (F.col("_last.kind") == "connect").alias("connected"),
-        F.col("_last.ts").alias("last_ts"),
-        F.greatest(F.col("_max_id"), F.col("_last.event_id")).alias("last_event_id"),
-        F.col("_n_late").alias("late_events"),
-        F.col("_last").isNotNull().alias("_applied"),
-    )
-    if state is None:
-        return new.drop("_applied")
-    merged = state.join(new.withColumnRenamed("connected", "n_connected").withColumnRenamed("last_ts", "n_last_ts").withColumnRenamed("last_event_id", "n_last_id").withColumnRenamed("late_events", "n_late"), "session_id", "full_outer")
-    applied = F.coalesce(F.col("_applied"), F.lit(False))
-    return merged.select(
-        "session_id",
-        F.when(applied, F.col("n_connected")).otherwise(F.col("connected")).alias("connected"),
-        F.when(applied, F.col("n_last_ts")).otherwise(F.col("last_ts")).alias("last_ts"),
-        F.greatest(F.col("last_event_id"), F.col("n_last_id")).alias("last_event_id"),
-        (F.coalesce(F.col("late_events"), F.lit(0)) + F.coalesce(F.col("n_late"), F.lit(0))).alias("late_events"),
+        F.when(applied, F.col("_last.kind") == "connect").otherwise(F.col("_prev.connected")).alias("connected"),
+        F.when(applied, F.col("_last.ts")).otherwise(F.col("_prev.last_ts")).alias("last_ts"),
+        "last_event_id",
+        (F.coalesce("_prev.late_events", F.lit(0)) + F.col("_n_late")).alias("late_events"),
     )
 
 
 def apply_batch(spark: SparkSession, out: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = advance(_latest_state(spark, out, before=batch_id), batch)
-        path = f"{out}/state/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        state.write.parquet(path)
-        record_commit(spark, out, batch_id, path)
+        advance(latest_state(spark, out, batch_id), batch).write.mode("append").parquet(f"{out}/state/batch={batch_id}")
 
     return apply
 
 
 def run_session_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     run_until_caught_up(foreach_batch(stream, apply_batch(spark, out)), f"{out}/_checkpoint")
-    state = _latest_state(spark, out)
-    if state is None:
-        return spark.createDataFrame([], "session_id string, connected boolean, last_ts timestamp, late_events bigint")
-    return state.select("session_id", "connected", "last_ts", "late_events")
+    return latest_state(spark, out).select("session_id", "connected", "last_ts", "late_events")

@@ -32,41 +32,19 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, name: str | N
     query.awaitTermination()
 
 
-COMMIT_SCHEMA = "batch long, path string"
-
-
-def record_commit(spark: SparkSession, out: str, batch_id: int, path: str) -> None:
-    """Append a commit row: batch ``batch_id`` is stored at ``path``."""
-    spark.createDataFrame([(batch_id, path)], COMMIT_SCHEMA).write.mode("append").parquet(f"{out}/commits")
-
-
-def _commits(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that earlier micro-batches stored at ``path``, if any."""
     try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{out}/commits")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as problem:
         if problem.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None  # nothing committed yet
-    if before is not None:
-        commits = commits.where(F.col("batch") < before)
-    # A batch retried after its commit row was written has two rows; both
-    # attempts hold the same output, so either one is the batch.
-    return commits.groupBy("batch").agg(F.max("path").alias("path"))
-
-
-def committed_path(spark: SparkSession, out: str, before: int | None = None) -> str | None:
-    """Folder of the last committed batch (before ``before``), if any."""
-    commits = _commits(spark, out, before)
-    if commits is None:
-        return None
-    last = commits.orderBy(F.col("batch").desc()).select("path").first()
-    return None if last is None else last[0]
+        return spark.createDataFrame([], schema)  # nothing stored yet
 
 
-def committed_paths(spark: SparkSession, out: str) -> list[str]:
-    """Folders of all committed batches (one row per micro-batch: metadata)."""
-    commits = _commits(spark, out)
-    return [] if commits is None else [r[0] for r in commits.orderBy("batch").select("path").collect()]
+def before_batch(rows: DataFrame, batch_id: int | None) -> DataFrame:
+    """Leave out what a failed attempt at ``batch_id`` may have stored."""
+    return (rows if batch_id is None else rows.where(F.col("batch") < batch_id)).drop("batch")
 
 
 def foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None]) -> DataStreamWriter:

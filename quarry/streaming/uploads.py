@@ -2,11 +2,11 @@
 
 Each micro-batch gates its requests against the session log (an as-of join
 with the static event table), writes one status event per file of an
-accepted request and the successful writes (the object log) into a folder of
-its own attempt, and records a commit row naming that folder. Readers take
-one committed attempt per batch, so a retried batch neither repeats nor loses
-anything and earlier output is never touched; the object store is the latest
-write per key over the log (by requested_at, request_id, seq).
+accepted request and the successful writes (the object log) under a new attempt
+id, and then names that attempt in a list of finished ones. Readers take one
+finished attempt per batch, so a retried batch neither repeats nor loses
+anything; the object store is the latest write per key over the log (by
+requested_at, request_id, seq).
 """
 
 from __future__ import annotations
@@ -18,9 +18,18 @@ from pyspark.sql import functions as F
 
 from quarry.operators import sessions
 from quarry.sources import files
-from quarry.streaming.sources import committed_paths, foreach_batch, record_commit, run_until_caught_up
+from quarry.streaming.sources import foreach_batch, run_until_caught_up, stored_rows
 
 EVENT_SCHEMA = "file_row_id bigint, request_id bigint, file string, status string"
+OBJECT_LOG_SCHEMA = "key string, requested_at timestamp, request_id bigint, seq int, content binary"
+ATTEMPT_SCHEMA = "batch bigint, attempt string"
+
+
+def finished(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+    """Rows of the output ``name``, from one finished attempt per batch."""
+    attempts = stored_rows(spark, f"{out}/attempts", ATTEMPT_SCHEMA).groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    rows = stored_rows(spark, f"{out}/{name}", f"{schema}, {ATTEMPT_SCHEMA}")
+    return rows.join(attempts, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def apply_batch(spark: SparkSession, session_events: DataFrame, out: str):
@@ -33,35 +42,25 @@ def apply_batch(spark: SparkSession, session_events: DataFrame, out: str):
         )
         gate = sessions.session_gate(relevant, requests).where(F.col("accepted")).select("request_id")
         statuses = files.object_statuses(batch.join(gate, "request_id", "left_semi")).cache()
-        path = f"{out}/batches/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        attempt = uuid.uuid4().hex
+        folder = f"batch={batch_id}/attempt={attempt}"
         statuses.select("file_row_id", "request_id", F.col("file_name").alias("file"), "status").write.parquet(
-            f"{path}/events"
+            f"{out}/events/{folder}"
         )
         statuses.where(F.col("status") == "success").select(
             "key", "requested_at", "request_id", "seq", "content"
-        ).write.parquet(f"{path}/objects")
+        ).write.parquet(f"{out}/objects/{folder}")
         statuses.unpersist()
         requests.unpersist()
-        record_commit(spark, out, batch_id, path)
+        spark.createDataFrame([(batch_id, attempt)], ATTEMPT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out}/attempts")
 
     return apply
 
 
-OBJECT_LOG_SCHEMA = "key string, requested_at timestamp, request_id bigint, seq int, content binary"
-
-
 def stored_objects(spark: SparkSession, out: str) -> DataFrame:
-    paths = [f"{p}/objects" for p in committed_paths(spark, out)]
-    if not paths:
-        log = spark.createDataFrame([], OBJECT_LOG_SCHEMA)
-    else:
-        log = spark.read.schema(OBJECT_LOG_SCHEMA).parquet(*paths)
-    return files.stored_objects(log.withColumn("status", F.lit("success")))
+    return files.stored_objects(finished(spark, out, "objects", OBJECT_LOG_SCHEMA).withColumn("status", F.lit("success")))
 
 
 def run_upload_stream(spark: SparkSession, stream: DataFrame, session_events: DataFrame, out: str) -> DataFrame:
     run_until_caught_up(foreach_batch(stream, apply_batch(spark, session_events, out)), f"{out}/_checkpoint")
-    paths = [f"{p}/events" for p in committed_paths(spark, out)]
-    if not paths:
-        return spark.createDataFrame([], EVENT_SCHEMA)
-    return spark.read.schema(EVENT_SCHEMA).parquet(*paths)
+    return finished(spark, out, "events", EVENT_SCHEMA)

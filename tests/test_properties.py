@@ -103,18 +103,19 @@ def test_recursive_chunks_fit_and_lose_no_text(text, size, overlap_fraction):
 @given(
     keys=st.lists(st.sampled_from([f"k{i}" for i in range(40)] + ["hot"] * 30), min_size=1, max_size=400),
     parts=st.integers(1, 6),
-    counters=st.integers(2, 12),
+    tracked=st.integers(5, 64),
 )
-def test_heavy_hitters_stay_within_their_error_bound(spark, keys, parts, counters):
+def test_heavy_hitters_stay_within_their_error_bound(spark, keys, parts, tracked):
     from collections import Counter
 
     from quarry.operators.sketches import heavy_hitters
 
     df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(parts)
-    got = {r.key: r.n for r in heavy_hitters(df, "key", 5, "n", counters=counters).collect()}
+    got = {r.key: r.n for r in heavy_hitters(df, "key", 5, "n", tracked=tracked).collect()}
     true = Counter(keys)
-    bound = len(keys) / (counters + 1)
-    assert all(0 <= true[k] - n <= bound for k, n in got.items())
+    bound = 2.7 * len(keys) / tracked if len(true) > tracked else 0
+    assert all(abs(true[k] - n) <= bound for k, n in got.items())
+    assert all(k in got for k, n in true.items() if n > len(keys) / 5 + 2 * bound)
 
 
 @settings(**SETTINGS)
