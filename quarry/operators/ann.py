@@ -1,14 +1,15 @@
-"""Approximate nearest neighbours by random projection and re-ranking.
-
-Every vector is projected to ``proj_dim`` dimensions with one fixed Gaussian
-matrix (Johnson-Lindenstrauss): inner products of projected unit vectors
-estimate the true cosine similarity. Each task scores its items against a
-broadcast block of queries in the small space (``dim / proj_dim`` times less
-work), keeps the best ``fraction`` of each batch (at least ``candidates``) per
-query, and computes exact distances only for those; the best ``k`` exact ones per query survive. Returned
-distances are exact; a true neighbour is missed only when the projection
-pushes it out of the candidate list. Queries with a zero vector are equally
-far from every item and are scored exactly.
+"""Approximate nearest neighbours from lists of the items that stand out.
+
+Item vectors have many small components and queries have few, so an item near
+a query nearly always has one of the query's components among the largest (or,
+if negative, the smallest) that any item has there. For every component and
+sign there is a list of the items in that outer ``share``; the limits come from
+quantiles over all items. A query meets only the items in the lists of its own
+components, which is a small part of all.
+
+Queries and lists meet in a shuffle, cut into groups of bounded size, and each
+group returns only the best ``k`` items of a query. Returned distances are
+exact; a true neighbour is missed only when no list of the query has it.
 """
 
 from __future__ import annotations
@@ -17,73 +18,50 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.retrieval import QUERY_BLOCK_ROWS, QUERY_SUB_BLOCK, _distances, _keep_k
+from quarry.operators.retrieval import QUERY_BLOCK_ROWS, nearest_in_batch
 
+# Items of one list that meet a block of queries at once. Items with equal
+# components can make a list longer than its share, by 1 / share at most.
+LIST_ROWS = 2048
+# Listed items that one task group holds on average. There are never fewer
+# groups than LEAST_GROUPS, so that small tables keep a cluster busy too.
+GROUP_ROWS = 16384
+LEAST_GROUPS = 32
+# The list that every query meets.
+COMMON = 0
 
-# Queries whose candidate vectors are gathered at once (bounds memory to
-# GATHER_QUERIES x candidates x dim floats).
-GATHER_QUERIES = 16
 
+def _limits(items: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each component of the unit vectors, the values below and above which
+    ``share`` of the items lie."""
+    squares = F.aggregate("_w", F.lit(0.0), lambda total, x: total + x * x)
+    values = items.select("_w", F.sqrt(squares).alias("_norm")).where(F.col("_norm") > 0)
+    values = values.select("_norm", F.posexplode("_w").alias("component", "value"))
+    quantiles = F.percentile_approx(F.col("value") / F.col("_norm"), [share, 1 - share], accuracy=1000)  # ranks within 0.1% of the items
+    rows = values.groupBy("component").agg(quantiles.alias("q")).orderBy("component").collect()
+    return np.array([r.q[0] for r in rows]), np.array([r.q[1] for r in rows])
 
-def _projection(dim: int, proj_dim: int, seed: int) -> np.ndarray:
-    rng = np.random.default_rng(seed)
-    return (rng.standard_normal((proj_dim, dim)) / np.sqrt(proj_dim)).astype(np.float32)
 
+def _listed(low: np.ndarray, high: np.ndarray):
+    """Repeat every item for each list that it belongs to."""
 
-def _unit(m: np.ndarray) -> np.ndarray:
-    n = np.sqrt((m.astype(np.float64) ** 2).sum(axis=1))
-    return (m / np.where(n > 0, n, 1)[:, None]).astype(np.float32)
-
-
-def _projected_scorer(block, k: int, candidates: int, fraction: float, id_cols: Sequence[str]):
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        qids, q, nq, pq, proj = block.value
-        best: list[pd.DataFrame] = []
+    def lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            if pdf.empty:
+            if pdf.empty or not len(low):
                 continue
-            w = np.stack(pdf["_w"].map(lambda a: np.asarray(a, dtype=np.int64)).to_numpy())
-            nw = (w * w).sum(axis=1)
-            pw = _unit(w) @ proj.T
-            c = min(max(candidates, int(np.ceil(fraction * w.shape[0]))), w.shape[0])
-            for lo in range(0, len(qids), QUERY_SUB_BLOCK):
-                hi = lo + QUERY_SUB_BLOCK
-                sim = pq[lo:hi] @ pw.T
-                cand_idx = np.argpartition(-sim, c - 1, axis=1)[:, :c]
-                qsub = q[lo:hi].astype(np.float32)
-                # Exact distances of each query's candidates (all items for a zero query).
-                dot = np.empty(cand_idx.shape, dtype=np.float64)
-                wf = w.astype(np.float32)
-                for g in range(0, len(qsub), GATHER_QUERIES):
-                    dot[g : g + GATHER_QUERIES] = np.einsum(
-                        "qd,qcd->qc", qsub[g : g + GATHER_QUERIES], wf[cand_idx[g : g + GATHER_QUERIES]]
-                    )
-                denom = np.sqrt((nq[lo:hi][:, None] * nw[cand_idx]).astype(np.float64))
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    d = 2.0 - (2 * dot) / denom
-                zq, zw = nq[lo:hi][:, None] == 0, nw[cand_idx] == 0
-                d = np.where(zq & zw, 0.0, np.where(zq | zw, 1.0, d))
-                qi, ci = np.nonzero(np.broadcast_to(~zq, d.shape))  # zero vectors follow below
-                ii = cand_idx[qi, ci]
-                frame = pd.DataFrame({"_qid": qids[lo:hi][qi], "distance": d[qi, ci]})
-                for col in id_cols:
-                    frame[col] = pdf[col].to_numpy()[ii]
-                best.append(_keep_k(frame, k, id_cols))
-                for z in np.nonzero(nq[lo:hi] == 0)[0]:
-                    dz = _distances(qsub[z : z + 1], nq[lo + z : lo + z + 1], w, nw)[0]
-                    fz = pd.DataFrame({"_qid": qids[lo + z], "distance": dz})
-                    for col in id_cols:
-                        fz[col] = pdf[col].to_numpy()
-                    best.append(_keep_k(fz, k, id_cols))
-            if len(best) > 8:
-                best = [_keep_k(pd.concat(best, ignore_index=True), k, id_cols)]
-        if best:
-            yield _keep_k(pd.concat(best, ignore_index=True), k, id_cols)
-
-    return score
+            w = np.stack(pdf["_w"].to_numpy()).astype(np.float64)
+            unit = w / np.maximum(np.sqrt((w * w).sum(axis=1)), 1)[:, None]
+            row, component = np.nonzero(((w > 0) & (unit >= high)) | ((w < 0) & (unit <= low)))
+            yield pdf.iloc[row].assign(_list=np.where(w[row, component] > 0, component + 1, -component - 1))
+
+    return lists
+
+
+def _numbers(count: int) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))
 
 
 def approx_knn_join(
@@ -93,40 +71,60 @@ def approx_knn_join(
     query_id: str = "question_id",
     id_cols: Sequence[str] = ("page_id", "chunk_no"),
     weights: str = "weights",
-    proj_dim: int = 128,
-    candidates: int = 64,
-    fraction: float = 0.2,
-    seed: int = 7,
+    share: float = 0.02,
+    least: int = 64,
     block_rows: int = QUERY_BLOCK_ROWS,
 ) -> DataFrame:
     """Approximately the ``k`` nearest items of every query, with exact
-    distances: ``(query_id, rank, *id_cols, distance)``."""
-    spark = queries.sparkSession
+    distances: ``(query_id, rank, *id_cols, distance)``. A list has ``share``
+    of all items, and ``least`` items where that is more.
+
+    A query of zeros is equally far from all items but those of zeros, so its
+    nearest ones are the same for all such queries. They form a list that every
+    query meets, so each gets ``k`` items if there are as many.
+    """
     id_cols = list(id_cols)
-    n_queries = queries.count()
-    n_blocks = max(1, -(-n_queries // block_rows))
-    q = queries.select(F.col(query_id).alias("_qid"), F.col(weights).alias("_w")).withColumn(
-        "_blk", F.pmod(F.xxhash64("_qid"), F.lit(n_blocks))
-    )
     it = items.select(*id_cols, F.col(weights).alias("_w"))
-    qid_type = dict(q.dtypes)["_qid"]
-    id_types = ", ".join(f"{c} {t}" for c, t in it.dtypes if c in id_cols)
-    parts = []
-    for b in range(n_blocks):
-        rows = q.where(F.col("_blk") == b).select("_qid", "_w").collect()
-        if not rows:
-            continue
-        qids = np.array([r[0] for r in rows])
-        mat = np.array([r[1] for r in rows], dtype=np.int32)
-        proj = _projection(mat.shape[1], proj_dim, seed)
-        norms = (mat.astype(np.int64) ** 2).sum(axis=1)
-        block = spark.sparkContext.broadcast((qids, mat, norms, _unit(mat) @ proj.T, proj))
-        parts.append(it.mapInPandas(_projected_scorer(block, k, candidates, fraction, id_cols), f"_qid {qid_type}, distance double, {id_types}"))
-    if not parts:
-        return spark.createDataFrame([], f"{query_id} {qid_type}, rank int, {id_types}, distance double")
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
+    n_items, n_queries = it.count(), queries.count()
+    share = min(1.0, max(share, least / max(n_items, 1)))
+    slices = max(1, int(np.ceil(share * n_items / LIST_ROWS)))
+    blocks = max(1, -(-n_queries // block_rows))
+
+    low, high = _limits(it, share)
+    groups = max(LEAST_GROUPS, int(2 * len(low) * share * n_items / GROUP_ROWS))
+    group = F.pmod(F.xxhash64("_list", "_slice"), F.lit(groups)).alias("_group")
+
+    types = ", ".join(f"{c} {t}" for c, t in it.dtypes)
+    by_component = it.mapInPandas(_listed(low, high), f"{types}, _list long")
+    common = it.orderBy(F.exists("_w", lambda x: x != 0), *id_cols).limit(k).withColumn("_list", F.lit(COMMON).cast("long"))
+    lists = by_component.unionByName(common).select(
+        "*",
+        F.pmod(F.xxhash64(*id_cols), F.lit(slices)).alias("_slice"),
+        F.explode(_numbers(blocks)).alias("_block"),
+    )
+    own = F.transform(F.col("_w"), lambda x, i: F.when(x != 0, F.signum(x).cast("long") * (i + 1)))
+    probes = queries.select(F.col(query_id).alias("_qid"), F.col(weights).alias("_w")).select(
+        "*",
+        F.pmod(F.xxhash64("_qid"), F.lit(blocks)).alias("_block"),
+        F.explode(F.array_append(F.array_compact(own), F.lit(COMMON).cast("long"))).alias("_list"),
+    ).withColumn("_slice", F.explode(_numbers(slices)))
+
+    qid_type = dict(probes.dtypes)["_qid"]
+    id_types = ", ".join(f"{c} {t}" for c, t in it.dtypes if c != "_w")
+
+    def best(asked: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
+        askers, found = dict(list(asked.groupby(["_list", "_slice"]))), []
+        for key, part in listed.groupby(["_list", "_slice"]):
+            if key in askers:
+                some = askers[key]
+                found.append(nearest_in_batch(some["_qid"].to_numpy(), np.stack(some["_w"].to_numpy()), part, k, id_cols))
+        return pd.concat(found) if found else pd.DataFrame({c: [] for c in ["_qid", "distance", *id_cols]})
+
+    # A fixed number of partitions: these are few bytes, but much work.
+    parts = [side.select("*", group).repartition(groups, "_group", "_block") for side in (probes, lists)]
+    found = parts[0].groupBy("_group", "_block").cogroup(parts[1].groupBy("_group", "_block"))
+    found = found.applyInPandas(best, f"_qid {qid_type}, distance double, {id_types}")
+    # An item may be in several lists of a query.
     w = Window.partitionBy("_qid").orderBy("distance", *id_cols)
-    ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = found.dropDuplicates(["_qid", *id_cols]).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(F.col("_qid").alias(query_id), F.col("rank").cast("int"), *id_cols, "distance")

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import embed, text
-from quarry.operators import graph, retrieval
-from quarry.operators.ann import approx_knn_join as ivf_knn_join
+from quarry.operators import ann, graph, retrieval
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table, spread
 
@@ -186,9 +185,9 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximately the four nearest stored chunks of every question:
-    candidates from random projections, re-ranked by exact distance."""
+    each question meets only the chunks that stand out in one of its components."""
     vectors = _vector_table(spark, data_dir, "approx_knn_join")
-    return ivf_knn_join(_question_vectors(_questions(spark, data_dir)), vectors, TOP_K)
+    return ann.approx_knn_join(_question_vectors(_questions(spark, data_dir)), vectors, TOP_K)
 
 
 def _contexts(spark: SparkSession, data_dir: str, job: str) -> DataFrame:

@@ -37,9 +37,8 @@ def advance(state: DataFrame | None, events: DataFrame, bucket_width: int = 1 <<
     before them."""
     if state is None:
         state = events.sparkSession.createDataFrame([], STATE_SCHEMA)
-    before = state.select(F.col("session_id").alias("_id"), F.struct("connected", "last_ts", "last_event_id", "late_events").alias("_prev"))
-    ev = counted_events(events)
-    ev = ev.join(before, ev["session_id"].eqNullSafe(before["_id"]), "left").drop("_id")
+    before = state.select("session_id", F.struct("connected", "last_ts", "last_event_id", "late_events").alias("_prev"))
+    ev = counted_events(events).join(before, "session_id", "left")
     ev = ev.where(F.col("_prev").isNull() | (F.col("event_id") > F.col("_prev.last_event_id")))
     ev = ev.withColumn("_b", range_bucket("event_id", bucket_width))
     scanned = bucketed_scan(ev, ["session_id"], "_b", ["event_id"], "ts", "max", "_max_before", inclusive=False)

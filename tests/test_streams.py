@@ -152,3 +152,35 @@ def test_code_stream_watermark_keeps_rows_within_six_hours(spark):
     want = [base, base + dt.timedelta(hours=3), base + dt.timedelta(hours=8)]
     assert starts == [w.replace(tzinfo=None) for w in want]
     assert all(r.code is not None and len(r.code) == 6 for r in got.collect())
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, tmp_path):
+    import datetime as dt
+
+    from quarry.streaming import commands as command_stream
+
+    schema = "seq long, op string, id long, text string, completed boolean"
+    first = spark.createDataFrame([(1, "create", 1, "a", None), (2, "create", 2, "b", None), (5, "update", 1, None, True)], schema)
+    second = spark.createDataFrame([(4, "create", 1, "late", None), (6, "delete", 2, None, None), (7, "create", 3, "c", None)], schema)
+    out = str(tmp_path / "todo")
+    apply = command_stream.apply_batch(spark, out)
+    for number, batch in [(0, first), (1, second), (1, second)]:
+        apply(batch, number)
+    got = commands.state_of(commands.merged(command_stream.stored_summaries(spark, out))).collect()
+    assert sorted(map(tuple, got)) == [(1, "a", True), (3, "c", False)]
+    # The second batch stored only what it changed: nothing for record 1.
+    assert {r.id for r in command_stream.stored_summaries(spark, out).where("cd.seq > 5").collect()} == {2, 3}
+
+    def at(second):
+        return dt.datetime(2026, 1, 1, 0, 0, second)
+
+    schema = "event_id long, session_id string, ts timestamp, kind string"
+    first = spark.createDataFrame([(1, "s", at(10), "connect"), (2, "r", at(1), "connect"), (3, None, at(5), "connect")], schema)
+    second = spark.createDataFrame([(4, "s", at(5), "disconnect"), (5, None, at(6), "disconnect")], schema)
+    out = str(tmp_path / "sessions")
+    apply = sessions.apply_batch(spark, out)
+    for number, batch in [(0, first), (1, second), (1, second)]:
+        apply(batch, number)
+    got = {r.session_id: (r.connected, r.last_ts, r.late_events) for r in sessions.latest_state(spark, out).collect()}
+    assert got == {"s": (True, at(10), 1), "r": (True, at(1), 0)}  # no session, no state
+    assert spark.read.parquet(f"{out}/state/batch=1").where("session_id = 'r'").isEmpty()
