@@ -29,7 +29,7 @@ WINDOW = 8
 # value may lie above the median, and the least width, so that a group of
 # nearly equal texts does not reject harmless ones.
 WIDTH = 4.0
-LEAST_WIDTH = {"symbols": 0.04, "dup_lines": 0.1, "repeats": 0.1, "word_length": 0.5}
+LEAST_WIDTH = {"symbols": 0.04, "dup_lines": 0.1, "repeats": 0.1, "stutters": 0.05, "word_length": 0.5}
 
 # Sketch: the first bucket ends at SMALLEST, each next one is GROWTH times as
 # wide; a quantile is off by at most half that factor.
@@ -72,7 +72,8 @@ def _repeated(words: Column) -> Column:
 def measures(text: str = "text") -> Column:
     """Counts of a whole text as one struct: n_words, word_chars (code points
     in words), n_symbols, n_lines and n_dup_lines (lines with a word; those
-    equal to an earlier one) and n_repeat_words. NULL counts as empty."""
+    equal to an earlier one), n_repeat_words and n_stutters (words equal to the
+    one before). NULL counts as empty."""
     whole = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.btrim(whole, F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
@@ -88,6 +89,7 @@ def measures(text: str = "text") -> Column:
             F.size(x["lines"]).cast("long").alias("n_lines"),
             (F.size(x["lines"]) - F.size(F.array_distinct(x["lines"]))).cast("long").alias("n_dup_lines"),
             _let(x["words"], _repeated).alias("n_repeat_words"),
+            F.size(F.filter(x["words"], lambda word, i: word == F.get(x["words"], i - 1))).cast("long").alias("n_stutters"),
         ),
     )
 
@@ -98,6 +100,7 @@ def _shares(m: str) -> dict[str, Column]:
         "symbols": F.col(f"{m}.n_symbols") / words,
         "dup_lines": F.col(f"{m}.n_dup_lines") / lines,
         "repeats": F.col(f"{m}.n_repeat_words") / words,
+        "stutters": F.col(f"{m}.n_stutters") / words,
         "word_length": F.col(f"{m}.word_chars") / words,
     }
 

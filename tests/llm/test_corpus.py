@@ -221,6 +221,16 @@ def test_quality_limits_follow_the_group(spark, monkeypatch):
     assert kept == {i for i, text, _, source in rows if source == "code" or text == plain}
 
 
+def test_texts_that_stutter_are_rejected(spark):
+    """Every word five times in a row has no repeated window of 8 words."""
+    plain = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, plain, "en", "web") for i in range(30)]
+    rows += [(30, " ".join(f"word{i // 5}" for i in range(40)), "en", "web"), (31, plain + " word39 very very good", "en", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = {r.doc_id: (r.m.n_stutters, r.m.n_repeat_words, r.kept) for r in quality_rules.judge_texts(docs).collect()}
+    assert judged[30] == (32, 0, False) and judged[31] == (2, 0, True) and judged[0] == (0, 0, True)
+
+
 def lowered(text):
     return text.encode().lower()
 
