@@ -4,7 +4,7 @@ Item vectors have many small components and queries have few, so an item near
 a query nearly always has one of the query's components among the largest (or,
 if negative, the smallest) that any item has there. For every component and
 sign there is a list of the items in that outer ``share``; the limits come from
-quantiles over all items. A query meets only the items in the lists of its own
+quantiles over a sample of bounded size, and every item is listed. A query meets only the items in the lists of its own
 components, which is a small part of all.
 
 Queries and lists meet in a shuffle, cut into groups of bounded size, and each
@@ -18,31 +18,30 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.retrieval import QUERY_BLOCK_ROWS, nearest_in_batch
+from quarry.operators.retrieval import GROUP_ROWS, LEAST_GROUPS, QUERY_BLOCK_ROWS, best_of_groups, nearest_in_batch, numbers, top_k
 
 # Items of one list that meet a block of queries at once. Items with equal
 # components can make a list longer than its share, by 1 / share at most.
 LIST_ROWS = 2048
-# Listed items that one task group holds on average. There are never fewer
-# groups than LEAST_GROUPS, so that small tables keep a cluster busy too.
-GROUP_ROWS = 16384
-LEAST_GROUPS = 32
+# Items that the limits of the lists are taken from, at most (20 MB of weights).
+SAMPLE_ROWS = 20_000
 # The list that every query meets.
 COMMON = 0
 
 
-def _limits(items: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
+def _limits(items: DataFrame, id_cols: Sequence[str], share: float) -> tuple[np.ndarray, np.ndarray]:
     """For each component of the unit vectors, the values below and above which
-    ``share`` of the items lie."""
-    squares = F.aggregate("_w", F.lit(0.0), lambda total, x: total + x * x)
-    values = items.select("_w", F.sqrt(squares).alias("_norm")).where(F.col("_norm") > 0)
-    values = values.select("_norm", F.posexplode("_w").alias("component", "value"))
-    quantiles = F.percentile_approx(F.col("value") / F.col("_norm"), [share, 1 - share], accuracy=1000)  # ranks within 0.1% of the items
-    rows = values.groupBy("component").agg(quantiles.alias("q")).orderBy("component").collect()
-    return np.array([r.q[0] for r in rows]), np.array([r.q[1] for r in rows])
+    about ``share`` of the items lie, from ``SAMPLE_ROWS`` items picked by a
+    hash of their ids."""
+    some = items.where(F.exists("_w", lambda x: x != 0)).orderBy(F.xxhash64(*id_cols)).limit(SAMPLE_ROWS)
+    rows = some.select("_w").toArrow().column("_w")
+    if not len(rows):
+        return np.empty(0), np.empty(0)
+    w = rows.combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
+    return tuple(np.quantile(w / np.sqrt((w * w).sum(axis=1))[:, None], [share, 1 - share], axis=0))
 
 
 def _listed(low: np.ndarray, high: np.ndarray):
@@ -60,10 +59,6 @@ def _listed(low: np.ndarray, high: np.ndarray):
     return lists
 
 
-def _numbers(count: int) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))
-
-
 def approx_knn_join(
     queries: DataFrame,
     items: DataFrame,
@@ -90,7 +85,7 @@ def approx_knn_join(
     slices = max(1, int(np.ceil(share * n_items / LIST_ROWS)))
     blocks = max(1, -(-n_queries // block_rows))
 
-    low, high = _limits(it, share)
+    low, high = _limits(it, id_cols, share)
     groups = max(LEAST_GROUPS, int(2 * len(low) * share * n_items / GROUP_ROWS))
     group = F.pmod(F.xxhash64("_list", "_slice"), F.lit(groups)).alias("_group")
 
@@ -100,17 +95,14 @@ def approx_knn_join(
     lists = by_component.unionByName(common).select(
         "*",
         F.pmod(F.xxhash64(*id_cols), F.lit(slices)).alias("_slice"),
-        F.explode(_numbers(blocks)).alias("_block"),
+        numbers(blocks).alias("_block"),
     )
     own = F.transform(F.col("_w"), lambda x, i: F.when(x != 0, F.signum(x).cast("long") * (i + 1)))
     probes = queries.select(F.col(query_id).alias("_qid"), F.col(weights).alias("_w")).select(
         "*",
         F.pmod(F.xxhash64("_qid"), F.lit(blocks)).alias("_block"),
         F.explode(F.array_append(F.array_compact(own), F.lit(COMMON).cast("long"))).alias("_list"),
-    ).withColumn("_slice", F.explode(_numbers(slices)))
-
-    qid_type = dict(probes.dtypes)["_qid"]
-    id_types = ", ".join(f"{c} {t}" for c, t in it.dtypes if c != "_w")
+    ).withColumn("_slice", numbers(slices))
 
     def best(asked: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
         askers, found = dict(list(asked.groupby(["_list", "_slice"]))), []
@@ -120,11 +112,6 @@ def approx_knn_join(
                 found.append(nearest_in_batch(some["_qid"].to_numpy(), np.stack(some["_w"].to_numpy()), part, k, id_cols))
         return pd.concat(found) if found else pd.DataFrame({c: [] for c in ["_qid", "distance", *id_cols]})
 
-    # A fixed number of partitions: these are few bytes, but much work.
-    parts = [side.select("*", group).repartition(groups, "_group", "_block") for side in (probes, lists)]
-    found = parts[0].groupBy("_group", "_block").cogroup(parts[1].groupBy("_group", "_block"))
-    found = found.applyInPandas(best, f"_qid {qid_type}, distance double, {id_types}")
+    found = best_of_groups(probes.select("*", group), lists.select("*", group), groups, best, id_cols)
     # An item may be in several lists of a query.
-    w = Window.partitionBy("_qid").orderBy("distance", *id_cols)
-    ranked = found.dropDuplicates(["_qid", *id_cols]).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(F.col("_qid").alias(query_id), F.col("rank").cast("int"), *id_cols, "distance")
+    return top_k(found.dropDuplicates(["_qid", *id_cols]), k, query_id, id_cols)
