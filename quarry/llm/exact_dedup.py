@@ -109,7 +109,7 @@ def find_duplicates(
     kind = source.schema["key"].dataType.simpleString()
     used = fields[:take]
     prints = source.mapInArrow(
-        lambda b: _prints(b, used), f"{ROW} long, key {kind}, bytes long, hashes array<long>, text_sha256 string"
+        lambda b: _prints(b, used), f"{ROW} string, key {kind}, bytes long, hashes array<long>, text_sha256 string"
     ).checkpoint()
     groups = (
         prints.groupBy("bytes", "hashes")

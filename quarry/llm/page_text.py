@@ -175,7 +175,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
     source = numbered(pages).select(ROW, F.col(key).alias("key"), F.col(url).alias("url"), utf8(page).alias("html"))
     signatures = source.select(
         ROW, _part(F.col("url"), r"^(?:[a-zA-Z]+:)?//([^/?#]*)").alias("host"), _part(F.col("url"), r"^(?:[a-zA-Z]+:)?//[^/?#]*([^?#]*)").alias("path"), "html"
-    ).mapInArrow(_signatures, f"{ROW} long, host string, path string, lines array<long>")
+    ).mapInArrow(_signatures, f"{ROW} string, host string, path string, lines array<long>")
     ordered = consecutive_ids(signatures, ["host", "path", ROW], 0, "place").select(ROW, "host", "lines", "place")
 
     def beside(step: int, name: str) -> DataFrame:

@@ -178,7 +178,7 @@ def near_duplicates(
     source = numbered(docs).select(ROW, F.col(key).alias("key"), utf8(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     prints = source.mapInArrow(
-        lambda b: _fingerprints(b, shingle_words), f"{ROW} long, key {kind}, fingerprint long"
+        lambda b: _fingerprints(b, shingle_words), f"{ROW} string, key {kind}, fingerprint long"
     ).checkpoint()
     first = F.min(F.struct(F.col("key").isNull().alias("last"), "key", ROW)).alias("first")
     points = prints.groupBy("fingerprint").agg(first).checkpoint()

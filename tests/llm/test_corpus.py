@@ -22,6 +22,7 @@ from quarry.llm import (
     page_text,
     passage_quality,
     quality_rules,
+    rows,
     secret_scan,
     simhash,
     token_counts,
@@ -231,6 +232,30 @@ def test_texts_that_stutter_are_rejected(spark):
     assert judged[30] == (32, 0, False) and judged[31] == (2, 0, True) and judged[0] == (0, 0, True)
 
 
+def test_row_numbers_hold_when_files_are_split_anew(spark, tmp_path):
+    """As when executors join or are lost between two reads of a table."""
+    path = str(tmp_path / "documents")
+    spark.range(20_000).repartition(3).write.option("parquet.block.size", 4096).parquet(path)
+    docs, size = spark.read.parquet(path), "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "20k")
+        odd, parts = rows.numbered(docs).where("id % 2 = 1").localCheckpoint(), docs.rdd.getNumPartitions()
+        spark.conf.set(size, "128m")
+        docs = spark.read.parquet(path)
+        assert docs.rdd.getNumPartitions() < parts
+        assert sorted(r.id for r in rows.without(docs, odd).collect()) == list(range(0, 20_000, 2))
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_rows_without_lasting_numbers_are_not_dropped_by_number(spark):
+    docs = spark.range(10).unionAll(spark.range(10))
+    assert rows.numbered(docs).select(rows.ROW).distinct().count() == 20
+    with pytest.raises(ValueError, match="Parquet"):
+        rows.without(docs, rows.numbered(docs))
+
+
 def lowered(text):
     return text.encode().lower()
 
