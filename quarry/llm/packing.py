@@ -77,6 +77,9 @@ def _cut(pieces: list[tuple], window: int, last: bool) -> Iterator[list[tuple]]:
     the rest into sequences whose lengths are powers of two, so nothing is
     padded. What does not fill a window is returned as a last, open list."""
     left = sum(len(ids) for *_, ids in pieces)
+    if not left:  # all pieces are in full windows already
+        yield []
+        return
     room = window if left >= window or not last else 1 << (left.bit_length() - 1)
     full: list[tuple] = []
     for key, total, start, ids in pieces:

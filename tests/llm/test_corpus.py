@@ -409,6 +409,19 @@ def test_packing(spark, folder):
             assert b"".join(part for _, parts in sorted(pieces[key].items()) for part in parts) == next(iter(wanted))
 
 
+@pytest.mark.parametrize("texts", [[""] * 2048, ["a" * 5000, *[""] * 4096]])
+def test_packing_when_nothing_is_left_over(spark, texts):
+    """The pieces of a task may fill their windows exactly."""
+    encoding = byte_bpe.load_encoding(jobs.ranks_file())
+    sizes = [len(encoding.encode_ordinary(t)) + 1 for t in texts]
+    texts = texts + [""] * (-sum(sizes) % 2048)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    filled = Counter()
+    for r in packing.pack(docs, jobs.ranks_file()).collect():
+        filled[r.sequence_id] += r.length
+    assert set(filled.values()) == {2048} and filled.total() == sum(sizes) + len(texts) - len(sizes)
+
+
 def test_closest_fill_is_the_best():
     rng = random.Random(7)
     for _ in range(300):
