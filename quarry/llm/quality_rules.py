@@ -7,8 +7,8 @@ sketch, and a text is rejected when a measure lies far above the usual values
 of its group.
 
 A sketch counts values in buckets that grow by a constant factor. Sketches
-merge by adding counts, so a small group can fall back on its language, and the
-result does not depend on the order or the number of partitions.
+merge by adding counts, so a group can lean on its language while it is small,
+and the result does not depend on the order or the number of partitions.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.rows import ROW, numbered
@@ -34,7 +34,9 @@ LEAST_WIDTH = {"symbols": 0.04, "dup_lines": 0.1, "repeats": 0.1, "stutters": 0.
 # Sketch: the first bucket ends at SMALLEST, each next one is GROWTH times as
 # wide; a quantile is off by at most half that factor.
 SMALLEST, GROWTH = 0.001, 1.04
-# Groups with fewer texts use the sketch of their language, then that of all.
+# Every sketch has at least this weight: that of a language counts for so many
+# texts in each of its sources, and that of all texts in each language. The more
+# texts a group has of its own, the less the others matter.
 LEAST_TEXTS = 200
 
 
@@ -121,46 +123,45 @@ def limits(measured: DataFrame, m: str = "m", lang: str = "lang", source: str =
         .groupBy("lang", "source", "x")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # Level 0 is a source, 1 a language, 2 everything: the same sketches, merged.
-    merged = (
-        sketch.withColumn("level", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))))
-        .groupBy(
-            "level",
-            F.when(F.col("level") < 2, F.col("lang")).alias("lang"),
-            F.when(F.col("level") < 1, F.col("source")).alias("source"),
-            "x.name",
-            "x.bucket",
+    sketch = sketch.select("lang", "source", "x.name", "x.bucket", "n")
+    in_language = sketch.groupBy("lang", "name", "bucket").agg(F.sum("n").alias("n"))
+    overall = in_language.groupBy("name", "bucket").agg(F.sum("n").alias("n"))
+
+    def listed(counts: DataFrame, *group: str) -> DataFrame:
+        """One row per group and measure: its total and its sketch as a list."""
+        return counts.groupBy(*group, "name").agg(
+            F.sum("n").alias("total"), F.collect_list(F.struct("bucket", F.col("n").cast("double").alias("n"))).alias("counts")
         )
-        .agg(F.sum("n").alias("n"))
+
+    def weighted(counts: Column, total: Column) -> Column:
+        """A sketch that counts for LEAST_TEXTS texts."""
+        return F.transform(counts, lambda x: F.struct(x["bucket"].alias("bucket"), (x["n"] * LEAST_TEXTS / total).alias("n")))
+
+    everything = listed(overall).select("name", weighted(F.col("counts"), F.col("total")).alias("base"))
+    languages = (
+        listed(in_language, "lang")
+        .join(F.broadcast(everything), "name")  # one row per measure
+        .select(F.col("lang").alias("_l"), F.col("name").alias("_n"), weighted(F.concat("counts", "base"), F.col("total") + LEAST_TEXTS).alias("base"))
     )
-    group = Window.partitionBy("level", "lang", "source", "name")
-    value = F.when(F.col("bucket") > 0, SMALLEST * F.pow(F.lit(GROWTH), F.col("bucket") - 0.5)).otherwise(0.0)
-    ranked = merged.withColumn("upto", F.sum("n").over(group.orderBy("bucket"))).withColumn("total", F.sum("n").over(group))
 
     def quantile(q: float) -> Column:
-        return F.min(F.when(F.col("upto") >= q * F.col("total"), value))
+        def step(s: Column, x: Column) -> Column:
+            upto = s["upto"] + x["n"]
+            found = F.when(s["upto"] < q * (F.col("total") + LEAST_TEXTS), x["bucket"]).otherwise(s["bucket"])
+            return F.struct(upto.alias("upto"), found.alias("bucket"))
+
+        bucket = F.aggregate("counts", F.struct(F.lit(0.0).alias("upto"), F.lit(0).alias("bucket")), step)["bucket"]
+        return F.when(bucket > 0, SMALLEST * F.pow(F.lit(GROWTH), bucket - 0.5)).otherwise(0.0)
 
     least = F.create_map(*[F.lit(x) for pair in LEAST_WIDTH.items() for x in pair])
-    usual = (
-        ranked.groupBy("level", "lang", "source", "name")
-        .agg(quantile(0.25).alias("low"), quantile(0.5).alias("mid"), F.max("total").alias("n"))
-        .withColumn("limit", F.col("mid") + WIDTH * F.greatest(F.col("mid") - F.col("low"), least[F.col("name")]))
-        .groupBy("level", "lang", "source")
-        .agg(F.max("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("name", "limit"))).alias("limits"))
-    )
-    at = [usual.where(F.col("level") == i).select(*[F.col(c).alias(f"{c}{i}") for c in ("lang", "source", "n", "limits")]) for i in range(3)]
     return (
-        at[0]
-        .join(at[1], F.col("lang0").eqNullSafe(F.col("lang1")))
-        .join(F.broadcast(at[2]), F.lit(True))  # one row
-        .select(
-            F.col("lang0").alias("lang"),
-            F.col("source0").alias("source"),
-            F.when(F.col("n0") >= LEAST_TEXTS, F.col("limits0"))
-            .when(F.col("n1") >= LEAST_TEXTS, F.col("limits1"))
-            .otherwise(F.col("limits2"))
-            .alias("limits"),
-        )
+        listed(sketch, "lang", "source")
+        .join(languages, F.col("lang").eqNullSafe(F.col("_l")) & (F.col("name") == F.col("_n")))
+        .withColumn("counts", F.array_sort(F.concat("counts", "base")))
+        .select("lang", "source", "name", quantile(0.25).alias("low"), quantile(0.5).alias("mid"))
+        .withColumn("limit", F.col("mid") + WIDTH * F.greatest(F.col("mid") - F.col("low"), least[F.col("name")]))
+        .groupBy("lang", "source")
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "limit"))).alias("limits"))
     )
 
 

@@ -222,6 +222,17 @@ def test_quality_limits_follow_the_group(spark, monkeypatch):
     assert kept == {i for i, text, _, source in rows if source == "code" or text == plain}
 
 
+def test_small_groups_count_by_their_size(spark):
+    """Sources with longer words than their language: the more texts, the more theirs count."""
+    lengths = [("plain", 400 + i % 200) for i in range(5000)]
+    lengths += [(str(n), 700 + 200 * i // n) for n in (50, 100, 150) for i in range(n)]
+    fields = "n_words: long, word_chars: long, n_symbols: long, n_lines: long, n_dup_lines: long, n_repeat_words: long, n_stutters: long"
+    rows = [("en", source, (100, chars, 0, 1, 0, 0, 0)) for source, chars in lengths]
+    measured = spark.createDataFrame(rows, f"lang string, source string, m struct<{fields}>")
+    found = {r.source: r.limits["word_length"] for r in quality_rules.limits(measured).collect()}
+    assert found["plain"] < found["50"] < found["100"] < found["150"]
+
+
 def test_texts_that_stutter_are_rejected(spark):
     """Every word five times in a row has no repeated window of 8 words."""
     plain = " ".join(f"word{i}" for i in range(40))
