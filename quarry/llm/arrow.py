@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +45,37 @@ def slices(batch: pa.RecordBatch, column: str, limit: int) -> list[pa.RecordBatc
         cuts.append(batch.slice(start, end - start))
         start = end
     return cuts
+
+
+def read_range(path: str, start: int, count: int) -> bytes:
+    """Some bytes of a file in any storage that Arrow reads."""
+    if path.startswith("file:/") and not path.startswith("file://"):
+        path = path.replace("file:/", "file:///", 1)
+    system, name = fs.FileSystem.from_uri(path)
+    with system.open_input_file(name) as file:
+        return file.read_at(count, start)
+
+
+def byte_table(some: bytes) -> np.ndarray:
+    """For each of the 256 bytes, whether it is one of ``some``."""
+    table = np.zeros(256, bool)
+    table[np.frombuffer(some, np.uint8)] = True
+    return table
+
+
+def words_of(values: np.ndarray, offsets: np.ndarray, white: np.ndarray, cuts: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
+    """The words of texts that lie end to end in ``values``, cut at ``offsets``:
+    runs of bytes that are not in the table ``white``, cut also at the places
+    ``cuts``. Second, where each word begins in ``values``."""
+    inside = ~white[values]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    if cuts is not None:
+        begins |= cuts
+    edges = offsets[:-1][offsets[:-1] < len(values)]
+    begins[edges] = inside[edges]
+    begins = np.flatnonzero(begins)
+    # Without white space, a word ends where the next one begins.
+    before = np.cumsum(inside)
+    sizes = np.diff(before[begins], append=before[-1] + 1 if len(before) else 1)
+    return binary_array(values[inside], np.concatenate(([0], np.cumsum(sizes)))), begins

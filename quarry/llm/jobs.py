@@ -8,7 +8,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_bpe, exact_dedup, packing, page_text, passage_quality, quality_rules, secret_scan, simhash
+from quarry.llm import (
+    byte_bpe,
+    exact_dedup,
+    packing,
+    page_text,
+    passage_quality,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_blocks,
+)
+from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 
 
@@ -92,3 +103,11 @@ def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed("found", BASE_KINDS), 256).alias("base_sha256"),
         _listed("found").alias("spans"),
     )
+
+
+def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ids of all documents to compact files and read them back."""
+    path = new_run_dir(spark, "token_blocks")
+    word_tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_blocks.write_tokens(read_table(spark, data_dir, "documents"), path, word_tokenizer)
+    return token_blocks.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
