@@ -40,7 +40,7 @@ _HEAD = "<qHHBB"
 _FOOT = "<5q"
 
 # Bytes of text that are encoded at a time.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 _WHITE, _MARKS = byte_table(b" \t\n\v\f\r"), byte_table(b".,;:!?")
 _LETTERS = byte_table(string.ascii_letters.encode())
@@ -91,7 +91,7 @@ def _tokenizer(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
 
 
 # When a worker has met more words, it forgets them.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 19
 
 
 def _encode(batch: pa.RecordBatch, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
