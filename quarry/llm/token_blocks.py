@@ -262,8 +262,10 @@ def read_tokens(spark: SparkSession, path: str, key: str = "doc_id") -> DataFram
     earlier = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     placed = indexed.withColumn("before", F.coalesce(F.sum("ids").over(earlier), F.lit(0)))
     blocks = placed.select("file", "size", "before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    # These rows are few and small but mean much to read: without a number, Spark would put them into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
-        blocks.repartition("file", "block")
+        blocks.repartition(tasks, "file", "block")
         .mapInArrow(_documents, "key long, start long, n_tokens long, ids binary")
         .withColumnRenamed("key", key)
     )
