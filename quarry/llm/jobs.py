@@ -14,6 +14,7 @@ from quarry.llm import (
     packing,
     page_text,
     passage_quality,
+    phrases,
     quality_rules,
     secret_scan,
     simhash,
@@ -111,3 +112,8 @@ def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     word_tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_blocks.write_tokens(read_table(spark, data_dir, "documents"), path, word_tokenizer)
     return token_blocks.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words meet more often than chance."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
