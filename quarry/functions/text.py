@@ -2,8 +2,7 @@
 
 HTML cleaning is a chain of JVM-side regular expressions: comments, then
 script and style elements with their content, then every other tag are
-removed; entities are decoded with ``&amp;`` last, so ``&amp;lt;`` becomes
-``&lt;``. Fixed-size chunking is ``sequence`` + ``substring``. Recursive
+removed; each entity is decoded once, so ``&amp;lt;`` becomes ``&lt;``. Fixed-size chunking is ``sequence`` + ``substring``. Recursive
 chunking needs a loop over pieces, so it runs as an Arrow-batched pandas UDF
 returning the chunk list of each text.
 """
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 WS = r"[ \t\n\r\f\x0B]"
 TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
-# Named entities decoded in page text and titles (decoded before &amp;).
+# Named entities decoded in page text and titles, besides &amp;.
 NAMED_ENTITIES = [
     ("&lt;", "<"),
     ("&gt;", ">"),
@@ -28,6 +27,7 @@ NAMED_ENTITIES = [
     ("&middot;", "·"),
     ("&copy;", "©"),
 ]
+REFERENCE = "(?:" + "|".join(["&amp;", *[name for name, _ in NAMED_ENTITIES], "&#[0-9]+;", "&#[xX][0-9A-Fa-f]+;"]) + ")"
 
 
 def _hex2(v: Column) -> Column:
@@ -63,22 +63,21 @@ def _reference(digits: Column, base: int) -> Column:
     return F.when(F.length(short) <= 8, F.conv(short, base, 10).cast("long"))
 
 
+def _decoded(ref: Column) -> Column:
+    """What one reference stands for."""
+    digits, hexed = F.regexp_extract(ref, "^&#([0-9]+);", 1), F.regexp_extract(ref, "^&#[xX](.+);", 1)
+    out = F.when(ref == "&amp;", "&")
+    for name, char in NAMED_ENTITIES:
+        out = out.when(ref == name, char)
+    return out.otherwise(codepoint_to_string(F.when(digits != "", _reference(digits, 10)).otherwise(_reference(hexed, 16))))
+
+
 def decode_entities(text: Column) -> Column:
-    """Decode the named entities above and numeric references, then ``&amp;``."""
-    out = text
-    for ent, ch in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    dec = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#([0-9]+);"), 1))
-    out = F.aggregate(
-        dec, out, lambda acc, n: F.replace(acc, F.concat(F.lit("&#"), n, F.lit(";")), codepoint_to_string(_reference(n, 10)))
-    )
-    hx = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#([xX][0-9A-Fa-f]+);"), 1))
-    out = F.aggregate(
-        hx,
-        out,
-        lambda acc, n: F.replace(acc, F.concat(F.lit("&#"), n, F.lit(";")), codepoint_to_string(_reference(F.regexp_replace(n, "^[xX]", ""), 16))),
-    )
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decode ``&amp;``, the named entities above and numeric references, each
+    once: what a reference stands for is never read as part of another one."""
+    refs = F.transform(F.regexp_extract_all(text, F.lit(REFERENCE), 0), _decoded)
+    between = F.split(text, REFERENCE, -1)
+    return F.array_join(F.zip_with(between, refs, lambda part, char: F.concat(part, F.coalesce(char, F.lit("")))), "")
 
 
 def trim_ws(text: Column) -> Column:
@@ -123,10 +122,15 @@ def page_language(html: Column) -> Column:
     return F.when(t.rlike(LANG), F.regexp_extract(t, LANG, 1))
 
 
+def all_tokens(text: Column) -> Column:
+    """Maximal runs of Unicode letters or digits in the lower-cased text,
+    repeats kept (an empty array for NULL)."""
+    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0), F.array())
+
+
 def tokens(text: Column) -> Column:
-    """Distinct maximal runs of Unicode letters or digits in the lower-cased
-    text (an empty array for NULL)."""
-    return F.array_distinct(F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0), F.array()))
+    """The distinct ones of ``all_tokens``."""
+    return F.array_distinct(all_tokens(text))
 
 
 def fixed_chunks(text: Column, size: int = 1000, overlap: int = 200) -> Column:

@@ -150,3 +150,35 @@ def connected_components(nodes: DataFrame, edges: DataFrame, src: str = "src", d
             break
     sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return label.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+
+
+# Two words in a row from each place where a word begins; a name's first two
+# words are among them wherever the name occurs.
+_WORD_PAIRS = r"(?<!\p{L})(?=(\p{L}+ \p{L}+))"
+
+
+def named_people(texts: DataFrame, nodes: DataFrame, key: str, text: str) -> DataFrame:
+    """The nodes that each text names: distinct ``(key, id)``.
+
+    A node is named where its id stands in the text with no letter before or
+    after it. Ids have two words or more. Texts and ids meet on two words, so a
+    text is compared only with ids that begin like something in it.
+    """
+    pairs = texts.select(key, text, F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD_PAIRS), 1))).alias("_pair"))
+    names = nodes.select("id", F.regexp_extract("id", r"^\p{L}+ \p{L}+", 0).alias("_pair"))
+    whole = F.concat(F.lit(r"(?<!\p{L})\Q"), "id", F.lit(r"\E(?!\p{L})"))
+    return pairs.join(names, "_pair").where(F.regexp_like(text, whole)).select(key, "id").distinct()
+
+
+def facts_about(people: DataFrame, edges: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` of ``people`` the sentences of all edges at a named person,
+    joined by line ends as ``context``: first those about whom the person
+    reports to, then the others."""
+    fact = F.concat("src", F.lit(" reports to "), "dst", F.lit(".")).alias("fact")
+    ends = [
+        people.join(edges.select("src", "dst"), F.col("id") == F.col(end)).select(key, fact, F.lit(last).alias("last"))
+        for end, last in (("src", False), ("dst", True))
+    ]
+    once = ends[0].unionByName(ends[1]).groupBy(key, "fact").agg(F.min("last").alias("last"))
+    ordered = F.sort_array(F.collect_list(F.struct("last", "fact")))
+    return once.groupBy(key).agg(F.array_join(F.transform(ordered, lambda f: f["fact"]), "\n").alias("context"))

@@ -21,7 +21,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_pages")
 
 
-def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def questions_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "questions").select("question_id", "question")
 
 
@@ -44,12 +44,11 @@ def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decode_sql(x: str) -> str:
-    named = x
-    for ent, ch in text.NAMED_ENTITIES:
-        named = f"replace({named}, '{ent}', '{ch.replace(chr(39), chr(39) * 2)}')"
-    nums = f"list_reduce(list_distinct(regexp_extract_all({named}, '&#([0-9]{{1,7}});', 1)), lambda acc, n: replace(acc, '&#' || n || ';', chr(CAST(n AS INTEGER))), {named})"
-    hexes = f"list_reduce(list_distinct(regexp_extract_all({nums}, '&#([xX][0-9A-Fa-f]{{1,6}});', 1)), lambda acc, n: replace(acc, '&#' || n || ';', chr(CAST(('0x' || substr(n, 2)) AS INTEGER))), {nums})"
-    return f"replace({hexes}, '&amp;', '&')"
+    named = "".join(f" WHEN '{ent}' THEN '{ch.replace(chr(39), chr(39) * 2)}'" for ent, ch in [("&amp;", "&"), *text.NAMED_ENTITIES])
+    code = "TRY_CAST(CASE WHEN lower(r[3]) = 'x' THEN '0x' || r[4:-2] ELSE r[3:-2] END AS INTEGER)"
+    decoded = f"CASE r{named} ELSE chr(CASE WHEN {code} <= 1114111 THEN {code} ELSE 65533 END) END"
+    refs = f"list_transform(regexp_extract_all({x}, '{text.REFERENCE}'), lambda r: {decoded})"
+    return f"(SELECT array_to_string(list_transform(range(1, len(p) + 1), lambda i: p[i] || coalesce(c[i], '')), '') FROM (SELECT regexp_split_to_array({x}, '{text.REFERENCE}') AS p, {refs} AS c))"
 
 
 _WS = r"[ \t\n\r\f\x0B]"
@@ -132,13 +131,13 @@ def chunk_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     return recursive_chunks(documents(_pages(spark, data_dir)))
 
 
-def _question_vectors(questions: DataFrame) -> DataFrame:
+def question_vectors(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", "question", embed.term_weights(F.col("question")).alias("weights"))
 
 
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stand-in embedder for questions and recursive page chunks."""
-    q = _questions(spark, data_dir).select(
+    q = questions_of(spark, data_dir).select(
         F.lit("question").alias("kind"),
         F.col("question_id").alias("id"),
         F.lit(None).cast("int").alias("chunk_no"),
@@ -156,7 +155,7 @@ def store_vector_table(chunks: DataFrame, path: str) -> None:
     out.select("page_id", "chunk_no", "url", "chunk", "embedding", "weights").write.parquet(path)
 
 
-def _vector_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+def vector_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     path = new_run_dir(spark, job) + "/vectors"
     store_vector_table(chunk_recursive(spark, data_dir), path)
     return spark.read.parquet(path)
@@ -164,17 +163,17 @@ def _vector_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
 
 def build_vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every recursive chunk with its ids, metadata and embedding."""
-    return _vector_table(spark, data_dir, "build_vector_table").select("page_id", "chunk_no", "url", "chunk", "embedding")
+    return vector_table(spark, data_dir, "build_vector_table").select("page_id", "chunk_no", "url", "chunk", "embedding")
 
 
 def scan_vector_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored chunk ids, texts and metadata, without vectors."""
-    return _vector_table(spark, data_dir, "scan_vector_table").select("page_id", "chunk_no", "url", "chunk")
+    return vector_table(spark, data_dir, "scan_vector_table").select("page_id", "chunk_no", "url", "chunk")
 
 
 def _hits(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
-    vectors = _vector_table(spark, data_dir, job)
-    hits = retrieval.knn_join(_question_vectors(_questions(spark, data_dir)), vectors, TOP_K)
+    vectors = vector_table(spark, data_dir, job)
+    hits = retrieval.knn_join(question_vectors(questions_of(spark, data_dir)), vectors, TOP_K)
     return hits, vectors
 
 
@@ -186,8 +185,8 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximately the four nearest stored chunks of every question:
     each question meets only the chunks that stand out in one of its components."""
-    vectors = _vector_table(spark, data_dir, "approx_knn_join")
-    return ann.approx_knn_join(_question_vectors(_questions(spark, data_dir)), vectors, TOP_K)
+    vectors = vector_table(spark, data_dir, "approx_knn_join")
+    return ann.approx_knn_join(question_vectors(questions_of(spark, data_dir)), vectors, TOP_K)
 
 
 def _contexts(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -204,14 +203,14 @@ def format_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answering prompt of every question that has a context."""
     ctx = _contexts(spark, data_dir, "render_prompt")
-    q = _questions(spark, data_dir)
+    q = questions_of(spark, data_dir)
     return ctx.join(q, "question_id").select("question_id", retrieval.render_prompt(F.col("context"), F.col("question")).alias("prompt"))
 
 
-def _answers(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    ctx = _contexts(spark, data_dir, job)
-    q = _questions(spark, data_dir)
-    joined = q.join(ctx, "question_id", "left")
+def answer(questions: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Every question with its context and answer; without a context it has an
+    error instead."""
+    joined = questions.join(contexts, "question_id", "left")
     return joined.select(
         "question_id",
         "question",
@@ -221,6 +220,10 @@ def _answers(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     )
 
 
+def _answers(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return answer(questions_of(spark, data_dir), _contexts(spark, data_dir, job))
+
+
 def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every question from its context with the stand-in generator."""
     return _answers(spark, data_dir, "generate_answers")
@@ -294,7 +297,7 @@ SELECT DISTINCT page_id, src, 'REPORTS_TO' AS type, dst FROM rels
 """
 
 
-def _store_graph(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
+def store_graph(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     """Extract once, store the extractions, then the node and edge tables."""
     run = new_run_dir(spark, job)
     _extracted(spark, data_dir).write.parquet(f"{run}/extractions")
@@ -307,7 +310,7 @@ def _store_graph(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFram
 def graph_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all extracted nodes and relationship endpoints into the stored
     node set, each node carrying the shared base label; store the edges too."""
-    return _store_graph(spark, data_dir, "graph_upsert")[0]
+    return store_graph(spark, data_dir, "graph_upsert")[0]
 
 
 GRAPH_UPSERT_SQL = f"""
@@ -319,7 +322,7 @@ SELECT DISTINCT id, ['Person', '__Entity__'] AS labels FROM (SELECT src AS id FR
 def page_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated reporting graph of all pages: stores person nodes and
     REPORTS_TO edges and returns the edges."""
-    return _store_graph(spark, data_dir, "page_graph_build")[1].select("src", "type", "dst")
+    return store_graph(spark, data_dir, "page_graph_build")[1].select("src", "type", "dst")
 
 
 PAGE_GRAPH_BUILD_SQL = f"""
@@ -331,7 +334,7 @@ SELECT DISTINCT src, 'REPORTS_TO' AS type, dst FROM rels
 def reporting_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone above each person in the reporting chain, with the number of
     steps up (shortest path)."""
-    _, edges = _store_graph(spark, data_dir, "reporting_chain_closure")
+    _, edges = store_graph(spark, data_dir, "reporting_chain_closure")
     return graph.reachability(edges)
 
 
@@ -349,7 +352,7 @@ SELECT person, manager, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of the stored graph's people, ignoring direction."""
-    nodes, edges = _store_graph(spark, data_dir, "graph_components")
+    nodes, edges = store_graph(spark, data_dir, "graph_components")
     return graph.connected_components(nodes, edges)
 
 

@@ -72,8 +72,8 @@ def test_knn_fixture(spark):
 
 
 def test_knn_equals_brute_force_and_context(spark, sf):
-    vectors = pg._vector_table(spark, sf, "test_knn")
-    qv = pg._question_vectors(pg._questions(spark, sf))
+    vectors = pg.vector_table(spark, sf, "test_knn")
+    qv = pg.question_vectors(pg.questions_of(spark, sf))
     hits = retrieval.knn_join(qv, vectors, 4, block_rows=7)
     items = vectors.select("page_id", "chunk_no", "weights").collect()
     ids = [(r.page_id, r.chunk_no) for r in items]
@@ -97,7 +97,7 @@ def test_knn_equals_brute_force_and_context(spark, sf):
 
 def test_answers_and_prompts(spark, sf):
     ans = pg.page_question_answering(spark, sf).collect()
-    qs = pg._questions(spark, sf).count()
+    qs = pg.questions_of(spark, sf).count()
     assert len(ans) == qs
     for r in ans:
         if r.context is None:
@@ -108,8 +108,8 @@ def test_answers_and_prompts(spark, sf):
 
 
 def test_approx_knn_recall(spark, sf):
-    vectors = pg._vector_table(spark, sf, "test_ann")
-    qv = pg._question_vectors(pg._questions(spark, sf))
+    vectors = pg.vector_table(spark, sf, "test_ann")
+    qv = pg.question_vectors(pg.questions_of(spark, sf))
     exact = {(r.question_id, r.page_id, r.chunk_no) for r in retrieval.knn_join(qv, vectors, 4).collect()}
     from quarry.operators.ann import approx_knn_join
 
