@@ -9,9 +9,11 @@ busy everywhere is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.latest import latest_per_key
+from quarry.operators.periods import periods, starts_and_ends
 from quarry.operators.sequences import bucketed_scan, hour_bucket
 
 KINDS = ("connect", "disconnect")
@@ -93,3 +95,39 @@ def connected_seconds(events: DataFrame, until_ts) -> DataFrame:
         (F.sum(micros) / F.lit(1_000_000.0)).alias("connected_seconds"),
         F.count(F.when(F.col("kind") == "connect", 1)).alias("connects"),
     )
+
+
+HOUR, MINUTE = 3600 * 1_000_000, 60 * 1_000_000
+
+
+def hourly_peaks(events: DataFrame) -> DataFrame:
+    """Per hour, from the first counted event to the last: the largest number of
+    sessions connected at one instant (``peak_sessions``) and the earliest such
+    instant of the hour (``peak_at``).
+
+    Each connection adds one session where it starts and takes it away where it
+    ends. These changes are added up over time in two steps, inside each minute
+    and then over the minutes, so no task sees all of them.
+    """
+    counted = counted_events(events)
+    # Of a session's events at one instant, the last decides.
+    states = latest_per_key(counted, ["session_id", "ts"], ["event_id"], ["kind"])
+    connected = periods(states, ["session_id"], "ts", ["kind"], hour_bucket("ts")).where("kind = 'connect'")
+    changes = starts_and_ends(connected, [], "ts").select(F.unix_micros("ts").alias("at"), "change")
+
+    def floor(at: str, unit: int) -> Column:
+        return F.col(at) - F.pmod(F.col(at), F.lit(unit))
+
+    span = counted.agg(F.unix_micros(F.min("ts")).alias("first"), F.unix_micros(F.max("ts")).alias("last")).where("first IS NOT NULL")
+    hours = span.select(F.explode(F.sequence(floor("first", HOUR), floor("last", HOUR), F.lit(HOUR))).alias("at"), F.lit(0).alias("change"))
+    summed = changes.unionByName(hours).groupBy("at").agg(F.sum("change").alias("change")).withColumn("minute", floor("at", MINUTE))
+
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = summed.groupBy("minute").agg(F.sum("change").alias("_sum"))  # one row a minute
+    carried = minutes.select("minute", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carry"))
+    within = F.sum("change").over(Window.partitionBy("minute").orderBy("at"))
+    running = summed.withColumn("_within", within).join(carried, "minute").withColumn("count", F.col("_carry") + F.col("_within"))
+    peak = F.max(F.struct(F.col("count"), (-F.col("at")).alias("_first"))).alias("_peak")
+    return running.groupBy(floor("at", HOUR).alias("_hour")).agg(peak).select(
+        F.timestamp_micros("_hour").alias("hour"), F.col("_peak.count").alias("peak_sessions"), F.timestamp_micros(-F.col("_peak._first")).alias("peak_at")
+    )

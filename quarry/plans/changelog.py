@@ -8,11 +8,14 @@ identical repeated rows are retried commits and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import versions
+from quarry.operators.periods import periods, starts_and_ends
+from quarry.operators.sequences import range_bucket
 from quarry.session import new_run_dir
+from quarry.sources import partitioned
 from quarry.sources.tables import read_table
 
 DATA_COLUMNS = ["sepal_length", "sepal_width", "petal_length", "petal_width", "species"]
@@ -213,3 +216,63 @@ SCHEMA_VERSIONED_READ_SQL = f"""
 WITH RECURSIVE {_chain_sql("('v', 'main', 120)")}
 SELECT row_id, {_COLS} FROM states
 """
+
+
+# The stored history of main: what each row held from which version to which.
+HISTORY_TYPES = [("row_id", "bigint"), ("valid_from", "bigint"), ("valid_to", "bigint"), *DATA_TYPES]
+
+
+def store_history(changes: DataFrame, path: str) -> None:
+    """Write all versions of main as one table in a folder for each species. A
+    row is stored once for as long as it stays the same."""
+    main = changes.where(F.col("branch") == "main").dropDuplicates(["row_id", "version"])
+    held = periods(main, ["row_id"], "version", ["op", *DATA_COLUMNS], range_bucket("version", 64)).where("op != 'delete'").drop("op")
+    partitioned.append_partitioned(held, path, ["species"])
+
+
+def partition_at(spark: SparkSession, path: str, species: str | None, version: int) -> DataFrame:
+    """One partition of the table at ``path`` as it was at ``version``; no other
+    partition is read."""
+    rows = partitioned.scan_partitioned(spark, path, ", ".join(f"{c} {t}" for c, t in HISTORY_TYPES), {"species": species})
+    at = F.lit(version)
+    return rows.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).drop("valid_from", "valid_to")
+
+
+def partition_changes(history: DataFrame) -> DataFrame:
+    """How each version changed each partition of a stored history. The end of
+    a row's period and the start of the next one meet in one group, which tells
+    whether the row came, went or changed its values."""
+    steps = starts_and_ends(history, ["row_id", "species"], "version")
+    rows = steps.groupBy("version", "species", "row_id").agg(F.sum("change").alias("came"))
+    counts = rows.groupBy("version", "species").agg(
+        *[F.count_if(F.col("came") == n).alias(name) for name, n in (("rows_added", 1), ("rows_removed", -1), ("rows_changed", 0))]
+    )
+    # One row per version and species is left by now.
+    so_far = Window.partitionBy("species").orderBy("version")
+    return counts.withColumn("row_count", F.sum(F.col("rows_added") - F.col("rows_removed")).over(so_far))
+
+
+def partition_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep main as a versioned table partitioned by species, and report how
+    each version changed each partition."""
+    path = new_run_dir(spark, "partition_history") + "/specimens"
+    store_history(_changes(spark, data_dir), path)
+    return partition_changes(partitioned.scan_partitioned(spark, path, ", ".join(f"{c} {t}" for c, t in HISTORY_TYPES)))
+
+
+PARTITION_HISTORY_SQL = """
+WITH m AS (SELECT DISTINCT row_id, version, op, sepal_length, sepal_width, petal_length, petal_width, species FROM specimen_changes WHERE branch = 'main'),
+v AS (SELECT *, op = 'upsert' AS live, row(sepal_length, sepal_width, petal_length, petal_width) AS data FROM m),
+p AS (SELECT *, coalesce(lag(live) OVER k, false) AS was_live, lag(data) OVER k AS old, lag(species) OVER k AS from_species
+      FROM v WINDOW k AS (PARTITION BY row_id ORDER BY version)),
+e AS (
+  SELECT version, species, 1 AS a, 0 AS r, 0 AS c FROM p WHERE live AND (NOT was_live OR species IS DISTINCT FROM from_species)
+  UNION ALL
+  SELECT version, from_species, 0, 1, 0 FROM p WHERE was_live AND (NOT live OR species IS DISTINCT FROM from_species)
+  UNION ALL
+  SELECT version, species, 0, 0, 1 FROM p WHERE live AND was_live AND species IS NOT DISTINCT FROM from_species AND data IS DISTINCT FROM old),
+g AS (SELECT version, species, sum(a) AS a, sum(r) AS r, sum(c) AS c FROM e GROUP BY ALL)
+SELECT version, species, CAST(a AS BIGINT) AS rows_added, CAST(r AS BIGINT) AS rows_removed, CAST(c AS BIGINT) AS rows_changed,
+       CAST(sum(a - r) OVER (PARTITION BY species ORDER BY version) AS BIGINT) AS row_count
+FROM g
+"""

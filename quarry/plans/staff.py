@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.operators import mutations, relational
+from quarry.operators.latest import latest_per_key
+from quarry.operators.periods import periods
 from quarry.session import new_run_dir
 from quarry.sources import catalog
 from quarry.sources.tables import read_table
@@ -169,3 +171,29 @@ WHERE (emp_id, emp_dept) IN (
   SELECT (emp_id, 'Software') FROM staff_writes WHERE emp_id IS NOT NULL
   UNION SELECT (emp_id, 'IT') FROM staff_writes WHERE emp_id IS NOT NULL)
 """
+
+
+def staff_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole history of the employee table: which values each key
+    held from when to when. The rows without an end are the current table."""
+    keyed = _writes(spark, data_dir).where(F.col("emp_id").isNotNull() & F.col("emp_dept").isNotNull())
+    # Of several writes to a key at one instant, only the last counts.
+    writes = latest_per_key(keyed, [*KEY, "written_at"], ["write_id"], VALUES)
+    path = new_run_dir(spark, "staff_history_run") + "/history"
+    history = periods(writes, KEY, "written_at", VALUES, F.date_trunc("month", "written_at"))
+    history.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+STAFF_HISTORY_RUN_SQL = """
+WITH w AS (
+  SELECT * FROM staff_writes WHERE emp_id IS NOT NULL AND emp_dept IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY emp_id, emp_dept, written_at ORDER BY write_id DESC) = 1),
+s AS (SELECT *, row(emp_name, emp_salary, emp_email, emp_phone) AS state FROM w),
+c AS (
+  SELECT * FROM s
+  WINDOW k AS (PARTITION BY emp_id, emp_dept ORDER BY written_at)
+  QUALIFY row_number() OVER k = 1 OR state IS DISTINCT FROM lag(state) OVER k)
+SELECT emp_id, emp_dept, written_at AS valid_from, lead(written_at) OVER (PARTITION BY emp_id, emp_dept ORDER BY written_at) AS valid_to,
+       emp_name, emp_salary, emp_email, emp_phone FROM c
+"""

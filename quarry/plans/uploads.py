@@ -107,7 +107,7 @@ WITH g AS ({_GATE_SQL}),
 f AS (SELECT u.*, {_STATUS_SQL} AS st FROM upload_files u WHERE request_id IN (SELECT request_id FROM g WHERE accepted))
 SELECT 'uploads/' || file_name AS key, request_id, CAST(octet_length(content) AS BIGINT) AS size, md5(content) AS md5
 FROM f WHERE st = 'success'
-QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY requested_at DESC, request_id DESC, seq DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY requested_at DESC, request_id DESC, seq DESC, file_row_id DESC) = 1
 """
 
 
@@ -199,3 +199,21 @@ SELECT r.request_id, r.session_id, r.requested_at, s.st.at AS connected_at,
        CAST(epoch_us(r.requested_at) - epoch_us(s.st.at) AS DOUBLE) / 1000000.0 AS seconds
 FROM r JOIN s ON s.is_req = 1 AND s.request_id = r.request_id WHERE s.st.kind = 'connect'
 """
+
+
+def peak_connected_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour the largest number of sessions that were connected at once, and
+    since when, to size the socket server."""
+    return sessions.hourly_peaks(_events(spark, data_dir))
+
+
+PEAK_CONNECTED_SESSIONS_SQL = f"""
+WITH e AS ({_EVENTS_SQL}),
+s AS (SELECT session_id, ts, kind FROM e QUALIFY row_number() OVER (PARTITION BY session_id, ts ORDER BY event_id DESC) = 1),
+d AS (SELECT ts, (kind = 'connect')::INT - coalesce(lag(kind) OVER (PARTITION BY session_id ORDER BY ts) = 'connect', false)::INT AS delta FROM s),
+h AS (SELECT unnest(generate_series(date_trunc('hour', min(ts)), date_trunc('hour', max(ts)), INTERVAL 1 HOUR)) AS hour FROM e),
+a AS (SELECT ts, sum(delta) AS delta FROM (SELECT * FROM d UNION ALL SELECT hour, 0 FROM h) GROUP BY ts),
+r AS (SELECT ts, sum(delta) OVER (ORDER BY ts) AS n FROM a)
+SELECT date_trunc('hour', ts) AS hour, CAST(max(n) AS BIGINT) AS peak_sessions, arg_max(ts, (n, -epoch_us(ts))) AS peak_at
+FROM r GROUP BY ALL
+"""

@@ -91,7 +91,7 @@ def object_statuses(files: DataFrame, prefix: str = PREFIX) -> DataFrame:
     )
 
 
-def stored_objects(statuses: DataFrame, order: Sequence[str] = ("requested_at", "request_id", "seq")) -> DataFrame:
+def stored_objects(statuses: DataFrame, order: Sequence[str] = ("requested_at", "request_id", "seq", "file_row_id")) -> DataFrame:
     """The object store's content: for each key, the last successful write by
     ``order`` (superseded writes still reported success)."""
     ok = statuses.where(F.col("status") == "success")

@@ -16,13 +16,26 @@ from quarry.operators.latest import latest_per_key
 VAULT_SCHEMA = "salt string, accounts array<struct<issuer:string, account_name:string, encrypted_secret:string>>"
 
 
+# The same shape with the type of each value still to be seen.
+_TYPED_SCHEMA = VAULT_SCHEMA.replace("string", "variant")
+
+
 def parse_vault(body: Column) -> Column:
-    """The parsed document, or NULL when the body is not one JSON object with
-    a salt and an accounts array, and nothing else (in an array of its own,
-    text after the document makes that array invalid or longer)."""
-    doc = F.from_json(body, VAULT_SCHEMA, {"allowSingleQuotes": "false"})
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    ok = alone & doc.isNotNull() & doc.getField("salt").isNotNull() & doc.getField("accounts").isNotNull()
+    """The parsed document, or NULL when the body is not one JSON object with a
+    salt and an accounts array, and nothing else. The salt has to be a string,
+    the values of an account strings or null."""
+    strict = {"allowSingleQuotes": "false"}
+    doc, typed = F.from_json(body, VAULT_SCHEMA, strict), F.from_json(body, _TYPED_SCHEMA, strict)
+    # Text after the document makes either the array or the object around it invalid.
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"body":'), body, F.lit("}"))
+    ).isNotNull()
+
+    def text_or_null(value: Column) -> Column:
+        return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+
+    texts = F.forall(typed["accounts"], lambda a: text_or_null(a["issuer"]) & text_or_null(a["account_name"]) & text_or_null(a["encrypted_secret"]))
+    ok = alone & doc["salt"].isNotNull() & doc["accounts"].isNotNull() & (F.schema_of_variant(typed["salt"]) == "STRING") & texts
     return F.when(ok, doc)
 
 

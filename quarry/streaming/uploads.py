@@ -6,7 +6,7 @@ accepted request and the successful writes (the object log) under a new attempt
 id, and then names that attempt in a list of finished ones. Readers take one
 finished attempt per batch, so a retried batch neither repeats nor loses
 anything; the object store is the latest write per key over the log (by
-requested_at, request_id, seq).
+requested_at, request_id, seq, file_row_id).
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from quarry.sources import files
 from quarry.streaming.sources import foreach_batch, run_until_caught_up, stored_rows
 
 EVENT_SCHEMA = "file_row_id bigint, request_id bigint, file string, status string"
-OBJECT_LOG_SCHEMA = "key string, requested_at timestamp, request_id bigint, seq int, content binary"
+OBJECT_LOG_SCHEMA = "key string, requested_at timestamp, request_id bigint, seq int, file_row_id bigint, content binary"
 ATTEMPT_SCHEMA = "batch bigint, attempt string"
 
 
@@ -48,7 +48,7 @@ def apply_batch(spark: SparkSession, session_events: DataFrame, out: str):
             f"{out}/events/{folder}"
         )
         statuses.where(F.col("status") == "success").select(
-            "key", "requested_at", "request_id", "seq", "content"
+            "key", "requested_at", "request_id", "seq", "file_row_id", "content"
         ).write.parquet(f"{out}/objects/{folder}")
         statuses.unpersist()
         requests.unpersist()

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from quarry.operators import versions
@@ -14,6 +16,7 @@ CASES = [
     (cl.version_diff, cl.VERSION_DIFF_SQL),
     (cl.species_count_by_branch, cl.SPECIES_COUNT_BY_BRANCH_SQL),
     (cl.schema_versioned_read, cl.SCHEMA_VERSIONED_READ_SQL),
+    (cl.partition_history, cl.PARTITION_HISTORY_SQL),
 ]
 
 
@@ -210,3 +213,32 @@ def test_branch_read_equals_python_replay(spark, name):
     want = {k: v for k, ((_, _, op), v) in best.items() if op != "delete"}
     got = {r.row_id: tuple(r[1:]) for r in cl.branch_read(spark, data_dir(name)).collect()}
     assert got == want
+
+
+def test_every_version_of_a_partition_can_be_read(spark, odd, tmp_path):
+    changes, path = spark.read.parquet(f"{odd}/specimen_changes.parquet"), str(tmp_path / "history")
+    cl.store_history(changes, path)
+    for version in (1, 40, 119):
+        whole = versions.time_travel(changes, version, cl.DATA_COLUMNS).collect()
+        for species in ("setosa", "SETOSA", None):
+            found = cl.partition_at(spark, path, species, version)
+            assert sorted(map(repr, found.collect())) == sorted(repr(r) for r in whole if r.species == species)
+            assert re.search(r"PartitionFilters: \[[^\]]*species_folder", found._jdf.queryExecution().executedPlan().toString())
+
+
+def test_moves_between_partitions(spark, tmp_path):
+    rows = [
+        (1, "upsert", "a", 1.0),
+        (2, "upsert", "a", 1.0),  # leaves all as it is
+        (3, "upsert", "b", 1.0),
+        (4, "upsert", "b", 2.0),
+        (5, "delete", None, None),
+        (7, "upsert", "a", None),
+    ]
+    columns = "row_id long, branch string, version long, op string, species string, sepal_length double, sepal_width double, petal_length double, petal_width double"
+    changes = spark.createDataFrame([(9, "main", v, op, s, x, None, None, None) for v, op, s, x in rows], columns)
+    cl.store_history(changes, str(tmp_path / "h"))
+    found = cl.partition_changes(spark.read.parquet(str(tmp_path / "h"))).collect()
+    assert {tuple(r) for r in found} == {
+        (1, "a", 1, 0, 0, 1), (3, "a", 0, 1, 0, 0), (3, "b", 1, 0, 0, 1), (4, "b", 0, 0, 1, 1), (5, "b", 0, 1, 0, 0), (7, "a", 1, 0, 0, 1)
+    }

@@ -22,11 +22,19 @@ def test_any_numeric_reference_decodes(spark):
     assert got == "�|�|A|A|�|�|\U0001f600|\x00"
 
 
+def test_each_reference_is_decoded_once(spark):
+    pages = {"&#38;#66;": "&#66;", "&#38;#66; &#66;": "&#66; B", "&#38;#x41;": "&#x41;", "&amp;lt; &lt;": "&lt; <", "&amp;amp;": "&amp;", "&no; &": "&no; &"}
+    found = spark.createDataFrame([(p,) for p in pages], "html string").select("html", text.decode_entities(F.col("html")).alias("text"))
+    assert {r.html: r.text for r in found.collect()} == pages
+
+
 def test_only_a_whole_json_document_is_a_vault(spark):
     good = '{"salt": "YQ==", "accounts": []}'
     rows = [(good,), (f" {good}\n",), (f"{good} more",), (f"{good}{good}",), (f"{good},{good}",), (good.replace('"', "'"),), (good[:-1],), (None,)]
+    account = '{"salt": "YQ==", "accounts": [{"issuer": "a", "account_name": null, "encrypted_secret": "YQ=="}]}'
+    rows += [(f"{good}] junk",), (f"{good}}} junk",), (account.replace('"YQ==", "acc', '5, "acc'),), (account.replace('"a"', "7"),), (account,)]
     parsed = spark.createDataFrame(rows, "body string").select(vault.parse_vault(F.col("body")).isNotNull().alias("ok"))
-    assert [r.ok for r in parsed.collect()] == [True, True] + [False] * 6
+    assert [r.ok for r in parsed.collect()] == [True, True] + [False] * 10 + [True]
 
 
 def test_written_vaults_always_have_both_keys(spark):

@@ -8,7 +8,7 @@ from quarry.plans import models, pages as pg
 def test_model_embed_text_covers_every_text(spark, sf):
     rows = models.model_embed_text(spark, sf).collect()
     chunks = pg.chunk_recursive(spark, sf).collect()
-    questions = pg._questions(spark, sf).count()
+    questions = pg.questions_of(spark, sf).count()
     assert len(rows) == len(chunks) + questions
     assert all(len(r.embedding) == models.VECTOR_SIZE for r in rows)
     # Copies of a page give identical chunk texts, hence identical vectors.

@@ -15,6 +15,7 @@ CASES = [
     (st.project_columns, st.PROJECT_COLUMNS_SQL),
     (st.filter_by_partition, st.FILTER_BY_PARTITION_SQL),
     (st.filter_by_key, st.FILTER_BY_KEY_SQL),
+    (st.staff_history_run, st.STAFF_HISTORY_RUN_SQL),
 ]
 
 
@@ -44,3 +45,9 @@ def test_fixture_keyed_table(spark):
     assert sums == {1: 15000, 2: 25000, 3: 22000, 4: 30000}
     again, _ = mutations.keyed_upsert(w.unionByName(w), ["emp_id", "emp_dept"], ["write_id"])
     assert sorted(again.collect()) == sorted(table.collect())
+
+
+def test_open_periods_are_the_current_table(spark, odd):
+    history = st.staff_history_run(spark, odd)
+    current = st.staff_keyed_table_run(spark, odd)
+    assert sorted(map(repr, history.where("valid_to IS NULL").select(current.columns).collect())) == sorted(map(repr, current.collect()))

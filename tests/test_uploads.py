@@ -18,6 +18,7 @@ CASES = [
     (up.upload_outcome_by_session, up.UPLOAD_OUTCOME_BY_SESSION_SQL),
     (up.session_connected_seconds, up.SESSION_CONNECTED_SECONDS_SQL),
     (up.session_upload_latency, up.SESSION_UPLOAD_LATENCY_SQL),
+    (up.peak_connected_sessions, up.PEAK_CONNECTED_SESSIONS_SQL),
 ]
 
 
@@ -150,3 +151,18 @@ def test_read_directory_with_binary_file_source(spark):
     got = {r.file: bytes(r.content) for r in files.read_directory(spark, root).collect()}
     # Spark's binary reader skips names starting with '_'; a manifest is needed to see them.
     assert got == {"a.txt": b"1", "b.bin": bytes(range(256))}
+
+
+def test_peaks_of_each_hour(spark):
+    # Made up for the test: "a" connects twice, "b" leaves just as "c" comes.
+    rows = [("a", 0, 10, "connect"), ("a", 0, 20, "connect"), ("b", 0, 30, "connect"), ("b", 2, 0, "disconnect"), ("c", 2, 0, "connect"), ("a", 3, 5, "disconnect"), ("c", 3, 5, "disconnect")]
+    events = spark.createDataFrame([(i, s, _t(h, n), k) for i, (s, h, n, k) in enumerate(rows)], "event_id long, session_id string, ts timestamp, kind string")
+    found = [(r.hour.hour, r.peak_sessions, r.peak_at.minute * 60 + r.peak_at.second) for r in sessions.hourly_peaks(events).orderBy("hour").collect()]
+    assert found == [(0, 2, 30), (1, 2, 0), (2, 2, 0), (3, 2, 0)]
+    assert sessions.hourly_peaks(events.limit(0)).count() == 0
+
+
+def test_equal_ranked_writes_leave_one_object(spark):
+    files_ = [(i, 1, 0, "a.txt", bytes([i]), _t(0)) for i in (1, 2)]
+    df = spark.createDataFrame(files_, "file_row_id long, request_id long, seq int, file_name string, content binary, requested_at timestamp")
+    assert [bytes(r.content) for r in files.stored_objects(files.object_statuses(df)).collect()] == [b"\x02"]
