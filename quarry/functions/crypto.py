@@ -22,9 +22,14 @@ OPAD = 0x5C
 BLOCK = 64
 
 
-def owner_key(owner_id: Column) -> Column:
+def owner_key(owner_id: Column, purpose: str = "vault-key") -> Column:
     """The 32-byte AES key of an owner."""
-    return F.unhex(F.sha2(F.concat(F.lit("vault-key:"), owner_id.cast("string")), 256))
+    return F.unhex(F.sha2(F.concat(F.lit(f"{purpose}:"), owner_id.cast("string")), 256))
+
+
+def fresh_salt() -> Column:
+    """16 random bytes, others for each row."""
+    return F.substring(F.unhex(F.sha2(F.concat(F.expr("uuid()"), F.expr("uuid()")), 256)), 1, 16)
 
 
 def encrypt(plain: Column, key: Column) -> Column:
@@ -42,6 +47,12 @@ def decrypt(value: Column, key: Column, strict: bool = False) -> Column:
     return F.try_aes_decrypt(value, key, F.lit("GCM"))
 
 
+def reencrypt(value: Column, old_key: Column, new_key: Column) -> Column:
+    """The same secret under another key, with a fresh nonce; NULL if the old
+    key does not decrypt it."""
+    return F.aes_encrypt(decrypt(value, old_key), new_key, F.lit("GCM"))
+
+
 STD_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
 

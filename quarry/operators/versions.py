@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 REF_SCHEMA = "branch string, parent_branch string, fork_version long"
@@ -220,6 +220,27 @@ def snapshot_history(changes: DataFrame) -> DataFrame:
     )
 
 
+def needed_versions(refs: DataFrame, low: int, high: int) -> DataFrame:
+    """The versions of each branch that reads of any branch at ``low`` to
+    ``high`` go back to: ``(branch, first, last)``. A later branch sees its
+    ancestors as they were where it forked."""
+    names = [r.branch for r in refs.collect()]  # one row per branch
+    ends = [view_ceilings(refs, [(name, name, v) for name in names]).withColumnRenamed("ceiling", end) for end, v in (("first", low), ("last", high))]
+    return ends[0].join(ends[1], ["view", "branch", "depth"]).select("branch", "first", "last").distinct()
+
+
+def expire_changes(changes: DataFrame, needed: DataFrame) -> DataFrame:
+    """The change rows that are still the latest of their row at one of the
+    needed versions of their branch (see ``needed_versions``), each once."""
+    once = changes.dropDuplicates(["branch", "row_id", "version"])
+    following = F.lead("version").over(Window.partitionBy("branch", "row_id").orderBy("version"))
+    held = once.withColumn("_until", following)
+    read = (F.col("version") <= F.col("last")) & (F.col("_until").isNull() | (F.col("_until") > F.col("first")))
+    # One row per branch and range, so it is sent to all tasks.
+    wanted = F.broadcast(needed.withColumnRenamed("branch", "_branch"))
+    return held.join(wanted, (F.col("branch") == F.col("_branch")) & read, "left_semi").drop("_until")
+
+
 # ---------------------------------------------------------- writing changes
 
 

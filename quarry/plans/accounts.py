@@ -3,13 +3,13 @@ documents and code requests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import crypto
 from quarry.functions.uris import parse_otpauth
 from quarry.operators.latest import latest_per_key
-from quarry.operators.sequences import bucketed_scan
+from quarry.operators.sequences import bucketed_scan, hour_bucket
 from quarry.operators.sketches import approx_distinct_per_group, heavy_hitters
 from quarry.session import new_run_dir
 from quarry.sources import vault
@@ -335,7 +335,7 @@ def account_enrollment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stored.write.parquet(f"{run}/accounts")
     accounts = spark.read.parquet(f"{run}/accounts")
-    salt = F.substring(F.unhex(F.sha2(F.concat(F.expr("uuid()"), F.expr("uuid()")), 256)), 1, 16)
+    salt = crypto.fresh_salt()
     docs = accounts.groupBy("owner_id").agg(
         F.sort_array(F.collect_list(F.struct("position", "issuer", "account_name", "encrypted_secret"))).alias("_a")
     ).select(
@@ -436,3 +436,60 @@ FROM pairs p LEFT JOIN cmp c ON c.file_id = p.file_id
 WHERE p.prev_file_id IS NOT NULL
 GROUP BY p.owner_id, p.file_id, p.prev_file_id
 """
+
+
+def vault_rekey_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move every owner's latest vault to a new key, whole or not at all.
+
+    A vault is one row here, so it is decrypted and encrypted again in one
+    step. Stores a document with a fresh salt for each owner who moved, and a
+    list of the others with the reason. Returns the accounts that moved."""
+    latest = vault.latest_vaults(_vault_files(spark, data_dir))
+    owner, doc = F.col("owner_id"), vault.parse_vault(F.col("body"))
+    keys = crypto.owner_key(owner), crypto.owner_key(owner, "vault-rekey")
+
+    def moved(a: Column) -> Column:
+        secret = crypto.reencrypt(crypto.from_base64_strict(a["encrypted_secret"]), *keys)
+        return F.struct(a["issuer"].alias("issuer"), a["account_name"].alias("account_name"), secret.alias("encrypted_secret"))
+
+    run = new_run_dir(spark, "vault_rekey_run")
+    # Stored before it is used: each evaluation would take another nonce.
+    latest.select("owner_id", F.transform(doc["accounts"], moved).alias("accounts"), crypto.fresh_salt().alias("salt")).write.parquet(f"{run}/tried")
+    tried = spark.read.parquet(f"{run}/tried")
+    failed = F.exists("accounts", lambda a: a["encrypted_secret"].isNull())
+    reason = F.when(F.col("accounts").isNull(), "the vault does not parse").when(failed, "a secret does not decrypt")
+    tried.select("owner_id", reason.alias("reason")).where("reason IS NOT NULL").write.parquet(f"{run}/not_moved")
+    whole = tried.where(reason.isNull())
+    vault.write_documents(whole.select("owner_id", vault.vault_document(F.col("salt"), F.col("accounts")).alias("doc")), f"{run}/vaults")
+    return whole.select("owner_id", F.posexplode("accounts").alias("position", "a")).select("owner_id", "position", "a.*")
+
+
+def code_request_bursts(spark: SparkSession, data_dir: str, gap: int = crypto.PERIOD) -> DataFrame:
+    """Requests of each account that follow one another within ``gap`` seconds,
+    as one row: when, how many, and by how many devices for how many codes.
+
+    Where a burst starts is carried over hour buckets, so the requests of a
+    very busy account are read in many tasks."""
+    requests = _requests(spark, data_dir).select("request_id", "ts", "owner_id", "account_key", "device").dropDuplicates(["request_id"])
+    account, order = ["owner_id", "account_key"], ["ts", "request_id"]
+    before = bucketed_scan(requests.withColumn("_b", hour_bucket("ts")), account, "_b", order, "ts", "last", "_before", inclusive=False)
+    apart = F.unix_micros("ts") - F.unix_micros("_before") > gap * 1_000_000
+    starts = before.withColumn("_start", F.when(F.col("_before").isNull() | apart, F.col("ts"))).drop("_before")
+    bursts = bucketed_scan(starts, account, "_b", order, "_start", "last", "first_ts")
+    return bursts.groupBy(*account, "first_ts").agg(
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("device").alias("devices"),
+        F.count_distinct(F.floor(F.unix_seconds("ts") / crypto.PERIOD)).alias("codes"),
+    )
+
+
+CODE_REQUEST_BURSTS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, ts, owner_id, account_key, device FROM code_requests),
+s AS (SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER k) > 30000000, true)::INT AS starts FROM r
+      WINDOW k AS (PARTITION BY owner_id, account_key ORDER BY ts, request_id)),
+b AS (SELECT *, sum(starts) OVER (PARTITION BY owner_id, account_key ORDER BY ts, request_id) AS burst FROM s)
+SELECT owner_id, account_key, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS requests, count(DISTINCT device) AS devices,
+       count(DISTINCT epoch_us(ts) // 30000000) AS codes
+FROM b GROUP BY owner_id, account_key, burst
+"""

@@ -276,3 +276,23 @@ SELECT version, species, CAST(a AS BIGINT) AS rows_added, CAST(r AS BIGINT) AS r
        CAST(sum(a - r) OVER (PARTITION BY species ORDER BY version) AS BIGINT) AS row_count
 FROM g
 """
+
+
+def version_expiry_run(spark: SparkSession, data_dir: str, low: int = 100, high: int = HEAD) -> DataFrame:
+    """Store the change log without what no read of a branch at versions
+    ``low`` to ``high`` needs."""
+    changes, path = _changes(spark, data_dir), new_run_dir(spark, "version_expiry_run") + "/changes"
+    needed = versions.needed_versions(versions.branch_refs(changes), low, high)
+    versions.expire_changes(changes, needed).write.partitionBy("branch").parquet(path)
+    return spark.read.parquet(path).select("branch", "row_id", "version", "op", *DATA_COLUMNS)
+
+
+VERSION_EXPIRY_RUN_SQL = f"""
+WITH c AS (SELECT DISTINCT branch, row_id, version, op, {_COLS} FROM specimen_changes),
+n AS (SELECT *, coalesce(lead(version) OVER (PARTITION BY branch, row_id ORDER BY version), 1000000) AS until FROM c),
+needed(b, v) AS (
+  SELECT b, v FROM (VALUES ('main'), ('dev_load'), ('backfill'), ('qa_fix')) AS t(b), generate_series(100, {HEAD}) AS g(v)
+  UNION ALL VALUES ('main', 40), ('main', 70), ('dev_load', 90))
+SELECT branch, row_id, version, op, {_COLS} FROM n
+WHERE EXISTS (SELECT 1 FROM needed WHERE b = branch AND v >= version AND v < until)
+"""

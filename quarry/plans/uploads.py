@@ -217,3 +217,21 @@ r AS (SELECT ts, sum(delta) OVER (ORDER BY ts) AS n FROM a)
 SELECT date_trunc('hour', ts) AS hour, CAST(max(n) AS BIGINT) AS peak_sessions, arg_max(ts, (n, -epoch_us(ts))) AS peak_at
 FROM r GROUP BY ALL
 """
+
+
+def object_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the files of all accepted requests without losing overwritten
+    ones, and list every version of every object."""
+    path = new_run_dir(spark, "object_version_history") + "/objects"
+    files.store_versions(_accepted_statuses(spark, data_dir), path)
+    return spark.read.parquet(path).drop("content")
+
+
+OBJECT_VERSION_HISTORY_SQL = f"""
+WITH g AS ({_GATE_SQL}),
+f AS (SELECT u.*, {_STATUS_SQL} AS st FROM upload_files u WHERE request_id IN (SELECT request_id FROM g WHERE accepted))
+SELECT 'uploads/' || file_name AS key, CAST(row_number() OVER k AS INTEGER) AS version, file_row_id,
+       CAST(octet_length(content) AS BIGINT) AS size, md5(content) AS md5, requested_at AS stored_at, lead(requested_at) OVER k AS replaced_at
+FROM f WHERE st = 'success'
+WINDOW k AS (PARTITION BY file_name ORDER BY requested_at, request_id, seq, file_row_id)
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.latest import latest_per_key
+from quarry.operators.sequences import bucketed_scan, hour_bucket
 from quarry.session import local_path
 
 # Key prefix of every stored object.
@@ -82,6 +83,9 @@ def safe_name(name: str = "file_name") -> Column:
     return ~bad
 
 
+WRITE_ORDER = ["requested_at", "request_id", "seq", "file_row_id"]
+
+
 def object_statuses(files: DataFrame, prefix: str = PREFIX) -> DataFrame:
     """Key and status of every file: ``open_error`` for NULL content,
     ``error`` for an unsafe name, else ``success`` with key prefix + name."""
@@ -91,7 +95,7 @@ def object_statuses(files: DataFrame, prefix: str = PREFIX) -> DataFrame:
     )
 
 
-def stored_objects(statuses: DataFrame, order: Sequence[str] = ("requested_at", "request_id", "seq", "file_row_id")) -> DataFrame:
+def stored_objects(statuses: DataFrame, order: Sequence[str] = WRITE_ORDER) -> DataFrame:
     """The object store's content: for each key, the last successful write by
     ``order`` (superseded writes still reported success)."""
     ok = statuses.where(F.col("status") == "success")
@@ -107,6 +111,37 @@ def stored_objects(statuses: DataFrame, order: Sequence[str] = ("requested_at",
     )
 
 
+def store_versions(statuses: DataFrame, path: str) -> None:
+    """Store every successful write as a version of the object at its key,
+    numbered from 1: ``key``, ``version``, ``file_row_id``, ``size``, ``md5``,
+    ``stored_at``, ``replaced_at`` (NULL for the newest) and ``content``.
+
+    Versions are numbered without their contents, and a key that is written
+    very often in more than one task. Files are sorted by key, so a read of one
+    object opens few of them."""
+    ok = statuses.where(F.col("status") == "success")
+    writes = ok.select("key", *WRITE_ORDER).withColumn("_b", hour_bucket("requested_at"))
+    numbered = bucketed_scan(writes, ["key"], "_b", WRITE_ORDER, None, "count", "version")
+    ended = bucketed_scan(numbered, ["key"], "_b", WRITE_ORDER, "requested_at", "next", "replaced_at", inclusive=False)
+    versions = ended.select("file_row_id", F.col("version").cast("int").alias("version"), "replaced_at")
+    ok.join(versions, "file_row_id").select(
+        "key",
+        "version",
+        "file_row_id",
+        F.length("content").cast("long").alias("size"),
+        F.md5("content").alias("md5"),
+        F.col("requested_at").alias("stored_at"),
+        "replaced_at",
+        "content",
+    ).repartitionByRange("key", "version").sortWithinPartitions("key", "version").write.parquet(path)
+
+
+def read_version(spark: SparkSession, path: str, key: str, version: int | None = None) -> DataFrame:
+    """The object at ``key`` as it was in ``version``, by default the newest."""
+    chosen = F.col("replaced_at").isNull() if version is None else F.col("version") == version
+    return spark.read.parquet(path).where((F.col("key") == key) & chosen)
+
+
 def write_objects(objects: DataFrame, dest: str) -> None:
     """Store objects (one row per key) at a new location ``dest``."""
     objects.repartition("key").write.parquet(dest)

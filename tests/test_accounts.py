@@ -13,6 +13,7 @@ CASES = [
     (ac.totp_codes, ac.TOTP_CODES_SQL),
     (ac.code_requests_per_hour, ac.CODE_REQUESTS_PER_HOUR_SQL),
     (ac.vault_rotation_audit, ac.VAULT_ROTATION_AUDIT_SQL),
+    (ac.code_request_bursts, ac.CODE_REQUEST_BURSTS_SQL),
 ]
 
 
@@ -204,3 +205,33 @@ def test_totp_codes_equal_python_hmac(spark, sf):
         assert r.code == want and r.seconds_left == 30 - epoch % 30
         checked += want is not None
     assert checked > 0
+
+
+@pytest.mark.parametrize("name", ["sf", "odd"])
+def test_vaults_move_whole_or_not_at_all(spark, name, request):
+    folder = request.getfixturevalue(name)
+    report = {r.owner_id: r for r in ac.vault_integrity_report(spark, folder).collect()}
+    rows, _ = vault.vault_accounts(vault.latest_vaults(ac._vault_files(spark, folder)).select("file_id", "owner_id", "body"))
+    old_key, new_key = crypto.owner_key(F.col("owner_id")), crypto.owner_key(F.col("owner_id"), "vault-rekey")
+    secret = F.col("encrypted_secret")
+    columns = ["owner_id", "position", "issuer", "account_name", F.length(secret).alias("bytes")]
+    before = rows.select(*columns, crypto.decrypt(secret, old_key).alias("secret")).collect()
+    moved = ac.vault_rekey_run(spark, folder)
+    after = moved.select(*columns, crypto.decrypt(secret, new_key).alias("secret")).collect()
+    assert sorted(map(repr, after)) == sorted(repr(r) for r in before if not report[r.owner_id].failed)
+    assert any(r.failed for r in report.values()) and after
+    assert moved.where(crypto.decrypt(secret, old_key).isNotNull()).count() == 0
+
+
+def test_which_vaults_do_not_move(spark, tmp_path):
+    # Made-up vaults: one whole, one with a bad secret, one torn.
+    def sealed(owner):
+        return F.base64(crypto.encrypt(F.lit("made up"), crypto.owner_key(F.lit(owner))))
+
+    good = {o: spark.range(1).select(sealed(o)).first()[0] for o in (1, 2)}
+    account = '{{"issuer": "i", "account_name": "n", "encrypted_secret": "{}"}}'.format
+    bodies = {1: [good[1], good[1]], 2: [good[2], good[1]], 3: None, 4: []}
+    rows = [(o, o, '{"salt": "YQ==", "accounts": [' + ", ".join(map(account, s)) + "]}" if s is not None else '{"salt"') for o, s in bodies.items()]
+    files = spark.createDataFrame(rows, "file_id long, owner_id long, body string").withColumn("written_at", F.lit("2026-01-01").cast("timestamp"))
+    files.write.parquet(f"{tmp_path}/vault_files.parquet")
+    assert sorted((r.owner_id, r.position) for r in ac.vault_rekey_run(spark, str(tmp_path)).collect()) == [(1, 0), (1, 1)]

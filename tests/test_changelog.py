@@ -17,6 +17,7 @@ CASES = [
     (cl.species_count_by_branch, cl.SPECIES_COUNT_BY_BRANCH_SQL),
     (cl.schema_versioned_read, cl.SCHEMA_VERSIONED_READ_SQL),
     (cl.partition_history, cl.PARTITION_HISTORY_SQL),
+    (cl.version_expiry_run, cl.VERSION_EXPIRY_RUN_SQL),
 ]
 
 
@@ -242,3 +243,14 @@ def test_moves_between_partitions(spark, tmp_path):
     assert {tuple(r) for r in found} == {
         (1, "a", 1, 0, 0, 1), (3, "a", 0, 1, 0, 0), (3, "b", 1, 0, 0, 1), (4, "b", 0, 0, 1, 1), (5, "b", 0, 1, 0, 0), (7, "a", 1, 0, 0, 1)
     }
+
+
+def test_expired_log_reads_the_same_and_stays_as_it_is(spark, odd):
+    changes = spark.read.parquet(f"{odd}/specimen_changes.parquet")
+    refs = versions.branch_refs(changes)
+    kept = versions.expire_changes(changes, versions.needed_versions(refs, 100, 120)).checkpoint()
+    assert kept.count() < changes.count()
+    assert sorted(map(repr, versions.expire_changes(kept, versions.needed_versions(refs, 100, 120)).collect())) == sorted(map(repr, kept.collect()))
+    readers = [(f"{r.branch}{v}", r.branch, v) for r in refs.collect() for v in (100, 111, 120)]
+    before, after = (versions.read_views(log, refs, readers, cl.DATA_COLUMNS).collect() for log in (changes, kept))
+    assert sorted(map(repr, before)) == sorted(map(repr, after))

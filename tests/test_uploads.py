@@ -19,6 +19,7 @@ CASES = [
     (up.session_connected_seconds, up.SESSION_CONNECTED_SECONDS_SQL),
     (up.session_upload_latency, up.SESSION_UPLOAD_LATENCY_SQL),
     (up.peak_connected_sessions, up.PEAK_CONNECTED_SESSIONS_SQL),
+    (up.object_version_history, up.OBJECT_VERSION_HISTORY_SQL),
 ]
 
 
@@ -166,3 +167,12 @@ def test_equal_ranked_writes_leave_one_object(spark):
     files_ = [(i, 1, 0, "a.txt", bytes([i]), _t(0)) for i in (1, 2)]
     df = spark.createDataFrame(files_, "file_row_id long, request_id long, seq int, file_name string, content binary, requested_at timestamp")
     assert [bytes(r.content) for r in files.stored_objects(files.object_statuses(df)).collect()] == [b"\x02"]
+
+
+def test_overwritten_objects_can_be_read(spark, tmp_path):
+    rows = [(i, i, 0, name, body, _t(i)) for i, (name, body) in enumerate([("a", b"1"), ("a", b""), ("A", b"x"), ("a", b"3")])]
+    df = spark.createDataFrame(rows, "file_row_id long, request_id long, seq int, file_name string, content binary, requested_at timestamp")
+    path = str(tmp_path / "objects")
+    files.store_versions(files.object_statuses(df), path)
+    read = [files.read_version(spark, path, "uploads/a", v).first() for v in (1, 2, 3, None)]
+    assert [bytes(r.content) for r in read] == [b"1", b"", b"3", b"3"]
