@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import TOKEN_PATTERN
-from quarry.plans.pages import _pages, _questions, documents, recursive_chunks
+from quarry.plans.pages import _pages, questions_of, documents, recursive_chunks
 from quarry.session import new_run_dir
 
 # Part of the result: training in another number of parts gives other vectors.
@@ -28,7 +28,7 @@ def model_embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = recursive_chunks(documents(_pages(spark, data_dir))).select(
         F.lit("chunk").alias("kind"), F.col("page_id").alias("id"), "chunk_no", F.col("chunk").alias("text")
     )
-    questions = _questions(spark, data_dir).select(
+    questions = questions_of(spark, data_dir).select(
         F.lit("question").alias("kind"), F.col("question_id").alias("id"), F.lit(None).cast("int").alias("chunk_no"),
         F.col("question").alias("text"),
     )
