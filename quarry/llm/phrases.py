@@ -52,8 +52,8 @@ def _word_marks(words: pa.Array, lang: str) -> np.ndarray:
     place = np.arange(len(values)) - np.repeat(offsets[:-1], np.diff(offsets))
     mixed = _mix((values.astype(np.uint64) + np.uint64(1)) * _FACTOR + place.astype(np.uint64))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)))
-    start = np.uint64(int.from_bytes(lang.encode()[-8:], "little") + len(lang))
-    return _mix(sums[offsets[1:]] - sums[offsets[:-1]] + start * _FACTOR)
+    start = (int.from_bytes(lang.encode()[-8:], "little") + len(lang)) * int(_FACTOR) % (1 << 64)
+    return _mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.uint64(start))
 
 
 def _has(bits: Broadcast, marks: np.ndarray) -> np.ndarray:
@@ -84,20 +84,13 @@ class Pieces:
             self._marks.append(_mix(last * _FACTOR + following))
         return self._marks[k - 1]
 
-    def chain(self, k: int, linked: np.ndarray) -> np.ndarray:
-        """The places from which ``k`` words of a piece go on that are linked,
-        each with the next."""
+    def runs(self, k: int, chosen: np.ndarray) -> np.ndarray:
+        """The places of ``k`` chosen words in a row in one piece."""
         fits = self.left >= k
-        for ahead in range(k - 1):
-            fits[: max(len(fits) - ahead, 0)] &= linked[ahead:]
+        for ahead in range(k):
+            fits[: max(len(fits) - ahead, 0)] &= chosen[ahead:]
         return fits
 
-    def pairs_of(self, chosen: np.ndarray) -> np.ndarray:
-        """The places of two chosen words in a row."""
-        both = (self.left >= 2) & chosen
-        both[:-1] &= chosen[1:]
-        return both
-
     def counted(self, k: int, places: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """The different phrases of ``k`` words at ``places``, and how often
         they are there. The phrase of no words stands before every word."""
@@ -202,16 +195,22 @@ def _outermost(scored: DataFrame, counts: DataFrame) -> DataFrame:
     return scored.join(held, ["lang", "phrase", "f"], "left_anti")
 
 
-def _grow(pieces: Pieces, k: int, linked: Broadcast, opened: Broadcast) -> np.ndarray:
-    """Phrases that begin with an opened word and consist of frequent pairs."""
-    return pieces.chain(k, _has(linked, pieces.marks(2))) & _has(opened, pieces.marks(1))
+def _grow(pieces: Pieces, k: int, frequent: Broadcast, begun: Broadcast) -> np.ndarray:
+    """Phrases of frequent words that begin with a word or pair in ``begun``."""
+    return pieces.runs(k, _has(frequent, pieces.marks(1))) & _has(begun, pieces.marks(min(k - 1, 2)))
 
 
-def _around(pieces: Pieces, k: int, linked: Broadcast, inner: Broadcast, ends: Broadcast) -> np.ndarray:
+def _around(pieces: Pieces, k: int, inner: Broadcast, ends: Broadcast) -> np.ndarray:
     """Phrases that are in ``ends``, and those in ``inner`` with one word before."""
     wanted = _has(ends, pieces.marks(k))
-    wanted[:-1] |= _has(inner, pieces.marks(k - 1))[1:]
-    return pieces.chain(k, _has(linked, pieces.marks(2))) & wanted
+    if k > 2:
+        wanted[:-1] |= _has(inner, pieces.marks(k - 1))[1:]
+    return wanted & (pieces.left >= k)
+
+
+# The first step takes words that are up to so many times as frequent as a
+# phrase has to be, and each later step more frequent ones by the second number.
+FIRST_STEP, NEXT_STEP = 64, 4096
 
 
 def mine_phrases(docs: DataFrame, top: int = 2000, least: int = 100, lang: str = "lang", text: str = "text") -> DataFrame:
@@ -232,38 +231,39 @@ def mine_phrases(docs: DataFrame, top: int = 2000, least: int = 100, lang: str =
     def counted(lengths: range, choose: Choice) -> DataFrame:
         return count_phrases(texts, lengths, choose).where((F.col("f") >= least) | (F.col("k") == 0))
 
-    # Words, and pairs of frequent words, are counted for all languages.
     counts = counted(range(2), lambda pieces, k: pieces.left >= 1).checkpoint()
-    totals = counts.where("k = 0").select("lang", F.col("f").alias("n"))
     frequent = bit_map(counts.where("k = 1"))
-    pairs = counted(range(2, 3), lambda pieces, k: pieces.pairs_of(_has(frequent, pieces.marks(1)))).checkpoint()
-    linked = bit_map(pairs)
-    counts = counts.unionByName(pairs)
-
-    # A language starts with the words whose bound reaches the score of a good pair.
-    good = _ranked(score_phrases(pairs, counts, totals)).where(F.col("rank") == 2 * top).select("lang", F.col("score").alias("goal"))
-    limits = totals.join(good, "lang", "left").select("lang", "n", F.coalesce("goal", F.lit(0)).alias("goal"), F.lit(None).cast("long").alias("done"))
+    # All phrases of a language that score ``goal`` or more are found in a step;
+    # those that reach ``done`` were found before.
+    limits = counts.where("k = 0").select(
+        "lang", F.col("f").alias("n"), F.expr(f"1000 * f div {FIRST_STEP * least}").alias("goal"), F.lit(None).cast("long").alias("done")
+    )
+    totals = limits.select("lang", "n").checkpoint()
     while True:
         limits = limits.checkpoint()
         bound = F.expr("1000 * n div f")
         new = (bound >= F.col("goal")) & (F.col("done").isNull() | (bound < F.col("done")))
         opened = bit_map(counts.where("k = 1").join(limits, "lang").where(new))
-        grown = counted(range(3, LONGEST + 1), partial(_grow, linked=linked, opened=opened))
-        counts = _distinct(counts.unionByName(grown)).checkpoint()
+        pairs = counted(range(2, 3), partial(_grow, frequent=frequent, begun=opened)).checkpoint()
+        grown = counted(range(3, LONGEST + 1), partial(_grow, frequent=frequent, begun=bit_map(pairs)))
+        counts = _distinct(counts.unionByName(pairs).unionByName(grown)).checkpoint()
 
+        goals = limits.select("lang", "goal")
         if not limits.where("goal > 0").isEmpty():  # else all phrases are counted by now
-            scored = score_phrases(counts.where("k > 1"), counts, totals).join(limits.select("lang", "goal"), "lang")
+            scored = score_phrases(counts.where("k > 1"), counts, totals).join(goals, "lang")
             likely = scored.where("goal > 0 and score >= goal").select("lang", "k", "phrase").checkpoint()
+            starts = F.sequence(F.lit(2), F.col("k") - 1)
+            ends = likely.where("k > 2").select("lang", F.explode(F.transform(starts, lambda i: _part(i, F.col("k")))).alias("phrase"))
             inner = bit_map(likely.where(F.col("k") < LONGEST))
-            ends = likely.where("k > 3").select("lang", F.explode(F.transform(F.sequence(F.lit(2), F.col("k") - 2), lambda i: _part(i, F.col("k")))).alias("phrase"))
-            around = counted(range(3, LONGEST + 1), partial(_around, linked=linked, inner=inner, ends=bit_map(ends)))
+            around = counted(range(2, LONGEST + 1), partial(_around, inner=inner, ends=bit_map(ends)))
             counts = _distinct(counts.unionByName(around)).checkpoint()
 
-        scored = score_phrases(counts.where("k > 1"), counts, totals).join(limits.select("lang", "goal"), "lang").where("score >= goal")
+        scored = score_phrases(counts.where("k > 1"), counts, totals).join(goals, "lang").where("score >= goal")
         found = _ranked(_outermost(scored, counts)).where(F.col("rank") <= top).checkpoint()
         enough = found.where(F.col("rank") == top).select("lang", F.lit(True).alias("enough"))
+        settled = F.col("enough") | (F.col("goal") == 0)
         limits = limits.join(enough, "lang", "left").select(
-            "lang", "n", F.when(F.col("enough") | (F.col("goal") == 0), F.col("goal")).otherwise(F.expr("goal div 64")).alias("goal"), F.col("goal").alias("done")
+            "lang", "n", F.when(settled, F.col("goal")).otherwise(F.expr(f"goal div {NEXT_STEP}")).alias("goal"), F.col("goal").alias("done")
         )
         if limits.where("goal < done").isEmpty():
             return found.select(F.col("lang").alias(lang), F.col("rank").cast("long").alias("rank"), "phrase", F.col("f").alias("a"), "l", "r", "n", "score")

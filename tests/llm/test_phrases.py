@@ -38,7 +38,9 @@ def every_phrase(rows, top, least):
 
 @pytest.mark.parametrize("top, least", [(1, 3), (20, 3), (150, 5), (2000, 20)])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_phrases_are_those_of_a_full_count(spark, folder, top, least):
+def test_phrases_are_those_of_a_full_count(spark, folder, top, least, monkeypatch):
+    monkeypatch.setattr("quarry.llm.phrases.FIRST_STEP", 4)  # small tables need more than one step then
+    monkeypatch.setattr("quarry.llm.phrases.NEXT_STEP", 8)
     path = os.path.join(data_dir(folder), "documents.parquet")
     rows = duckdb.sql(f"select lang, text from '{path}'").fetchall()
     found = mine_phrases(spark.read.parquet(path), top, least).orderBy("lang", "rank").collect()
