@@ -402,7 +402,7 @@ def specimen_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole versioned-table lifecycle, each step a version:
 
     1. append every specimen to a table whose files lie in a folder for each
-       species, and record its rows as the first version;
+       species, name it in its namespace, and record its rows as the first version;
     2. update sepal_length to 5.55 where setosa and sepal_width = 3.5;
     3-5. add ``source``, rename sepal_width to sepal_width_cm, drop petal_width;
     6. merge the reduced batches on (species, petal_length);
@@ -415,12 +415,19 @@ def specimen_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_version(spark, run_lifecycle(spark, data_dir), "main", 8).select(*EVOLVED_COLUMNS)
 
 
+def table_name(run: str) -> str:
+    """What the first version of the table stored below ``run`` is called in its
+    namespace. Each run has a table of its own."""
+    return "specimens_" + run.rsplit("/", 1)[-1]
+
+
 def run_lifecycle(spark: SparkSession, data_dir: str) -> str:
     """Do the steps of ``specimen_lakehouse_run`` and return the run's folder."""
     catalog.create_namespace(spark, NAMESPACE)
     run = new_run_dir(spark, "specimen_lakehouse_run")
     log = f"{run}/changes"
     append_rows(_specimens(spark, data_dir).select("specimen_id", *VALUE_COLUMNS), f"{run}/specimens", ["species"])
+    catalog.register_table(spark, f"{NAMESPACE}.{table_name(run)}", f"{run}/specimens")
     table = scan_partitioned(spark, f"{run}/specimens", ", ".join(f"{c} {t}" for c, t in [("specimen_id", "bigint"), *VALUE_TYPES]))
     rows = table.withColumnRenamed("specimen_id", "row_id")
     versions.append_changes(rows.withColumn("op", F.lit("upsert")), log, "main", 1)

@@ -52,6 +52,13 @@ def create_table(
     spark.sql(sql)
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Give the partitioned Parquet table stored at ``path`` a new name in the
+    catalog. Its files stay where they are, also if the name is dropped."""
+    spark.sql(f"CREATE TABLE {_ident(name)} USING parquet LOCATION '{path}'")
+    spark.catalog.recoverPartitions(_ident(name))
+
+
 def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> None:
     """Remove a table; with ``if_exists`` a missing table is not an error."""
     spark.sql(f"DROP TABLE {'IF EXISTS ' if if_exists else ''}{_ident(name)}")

@@ -53,16 +53,16 @@ def test_fixture_versioned_table(spark):
     evolved = sp._evolved(upd)
     assert evolved.where(F.col("source").isNotNull()).count() == 0
     source = spark.createDataFrame(
-        [(7.0, 3.2, 4.7, "virginica", "new_batch"), (5.0, 2.5, 3.0, "new_hybrid", "new_batch")],
+        [(6.6, 3.0, 4.7, "virginica", "field_trip"), (5.2, 2.4, 3.1, "mixed", "field_trip")],
         "sepal_length double, sepal_width_cm double, petal_length double, species string, source string",
     )
     merged = mutations.merge_upsert(evolved, source, ["species", "petal_length"], ["sepal_length", "source"])
     out = merged.collect()
     assert len(out) == 7
-    assert sum(1 for r in out if r.source == "new_batch") == 3
+    assert sum(1 for r in out if r.source == "field_trip") == 3
     widths = sorted(r.sepal_width_cm for r in out if r.species == "virginica" and r.specimen_id is not None)
     assert widths == [2.7, 3.3]
-    assert all(r.sepal_length == 7.0 for r in out if r.species == "virginica" and r.specimen_id is not None)
+    assert all(r.sepal_length == 6.6 for r in out if r.species == "virginica" and r.specimen_id is not None)
 
 
 def test_merge_rejects_two_sources_for_one_target(spark):
@@ -97,3 +97,11 @@ def test_every_version_of_the_lifecycle_stays_readable(spark, sf):
     assert sp.stored_version(spark, run, "etl_dev", 7).where("species = 'setosa'").count() == 0
     report = {r.branch: r.row_count for r in spark.read.parquet(f"{run}/reports/before_merge").collect()}
     assert report["main"] > report["etl_dev"] == sp.stored_version(spark, run, "main", 8).count()
+
+
+def test_lakehouse_table_is_in_its_namespace(spark, sf):
+    folder = sf
+    run = sp.run_lifecycle(spark, folder)
+    name = f"{sp.NAMESPACE}.{sp.table_name(run)}"
+    assert spark.table(name).count() == spark.read.parquet(f"{folder}/specimens.parquet").count()
+    assert [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == ["species_folder"]
