@@ -374,7 +374,7 @@ def approx_active_accounts_per_day(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_top_accounts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` account keys with the most requests (repeats included),
-    from per-partition Misra-Gries summaries merged across partitions."""
+    from Spark's sketch of frequent items."""
     return heavy_hitters(_requests(spark, data_dir).select("account_key"), "account_key", k, "requests")
 
 
