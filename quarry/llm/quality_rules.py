@@ -1,10 +1,14 @@
 """Quality rules whose limits follow the corpus, with DataFrame functions only.
 
 What is normal differs between languages and sources: German words are longer,
-a code forum has more symbols. So there are no fixed limits on the measures of
-a text. Their distribution in each language and source is kept as a quantile
+a code forum has more marks. So there are no fixed limits on the measures of a
+text. Their distribution in each language and source is kept as a quantile
 sketch, and a text is rejected when a measure lies far above the usual values
-of its group.
+of its group. How far is told by the sketch too: by how much usual texts differ.
+
+All three measures vary among good texts, so their sketches have a width:
+marks (what is neither letter, digit nor white space) a word, the length of
+words, and how much the words repeat each other.
 
 A sketch counts values in buckets that grow by a constant factor. Sketches
 merge by adding counts, so a group can lean on its language while it is small,
@@ -16,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.rows import ROW, numbered
@@ -25,15 +29,16 @@ from quarry.session import storage_root
 SPACES = " \t\n\x0b\x0c\r"
 WINDOW = 8
 
-# Measures: how many times the width of the lower half of a distribution a
-# value may lie above the median, and the least width, so that a group of
-# nearly equal texts does not reject harmless ones.
-WIDTH = 4.0
-LEAST_WIDTH = {"symbols": 0.04, "dup_lines": 0.1, "repeats": 0.1, "stutters": 0.05, "word_length": 0.5}
+# A value may lie this many times as far above the median as the lower quartile
+# lies below it.
+WIDTH = 9.0
+# The least such distance, for corpora whose texts are all alike. Texts that
+# were written one by one differ more.
+LEAST_WIDTH = {"marks": 0.005, "word_length": 0.05, "sameness": 0.003}
 
 # Sketch: the first bucket ends at SMALLEST, each next one is GROWTH times as
 # wide; a quantile is off by at most half that factor.
-SMALLEST, GROWTH = 0.001, 1.04
+SMALLEST, GROWTH = 0.001, 1.01
 # Every sketch has at least this weight: that of a language counts for so many
 # texts in each of its sources, and that of all texts in each language. The more
 # texts a group has of its own, the less the others matter.
@@ -73,14 +78,15 @@ def _repeated(words: Column) -> Column:
 
 def measures(text: str = "text") -> Column:
     """Counts of a whole text as one struct: n_words, word_chars (code points
-    in words), n_symbols, n_lines and n_dup_lines (lines with a word; those
-    equal to an earlier one), n_repeat_words and n_stutters (words equal to the
-    one before). NULL counts as empty."""
+    in words), n_symbols, n_marks (neither letter, digit nor white space),
+    n_dup_lines (lines with a word that equal an earlier one), n_repeat_words
+    and n_distinct (different words). NULL counts as empty."""
     whole = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.btrim(whole, F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
     lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     symbols = F.length(F.regexp_replace(whole, r"[^#*$%&|<>]+", ""))
+    marks = F.length(F.regexp_replace(whole, r"[\p{L}\p{N}\x20\x09-\x0D]+", ""))
     spaces = F.length(F.regexp_replace(whole, r"[^\x20\x09-\x0D]+", ""))
     return _let(
         F.struct(words.alias("words"), lines.alias("lines")),
@@ -88,23 +94,27 @@ def measures(text: str = "text") -> Column:
             F.size(x["words"]).cast("long").alias("n_words"),
             (F.length(whole) - spaces).cast("long").alias("word_chars"),
             symbols.cast("long").alias("n_symbols"),
-            F.size(x["lines"]).cast("long").alias("n_lines"),
+            marks.cast("long").alias("n_marks"),
             (F.size(x["lines"]) - F.size(F.array_distinct(x["lines"]))).cast("long").alias("n_dup_lines"),
             _let(x["words"], _repeated).alias("n_repeat_words"),
-            F.size(F.filter(x["words"], lambda word, i: word == F.get(x["words"], i - 1))).cast("long").alias("n_stutters"),
+            F.size(F.array_distinct(x["words"])).cast("long").alias("n_distinct"),
         ),
     )
 
 
 def _shares(m: str) -> dict[str, Column]:
-    words, lines = F.greatest(F.col(f"{m}.n_words"), F.lit(1)), F.greatest(F.col(f"{m}.n_lines"), F.lit(1))
-    return {
-        "symbols": F.col(f"{m}.n_symbols") / words,
-        "dup_lines": F.col(f"{m}.n_dup_lines") / lines,
-        "repeats": F.col(f"{m}.n_repeat_words") / words,
-        "stutters": F.col(f"{m}.n_stutters") / words,
-        "word_length": F.col(f"{m}.word_chars") / words,
-    }
+    """What is compared with the limits. Short texts vary more by chance, so two
+    standard deviations of a count are taken off it before it is shared out.
+    Sameness is 0 where no word comes twice and hardly depends on the length."""
+    words = F.greatest(F.col(f"{m}.n_words"), F.lit(1))
+
+    def surely(count: str) -> Column:
+        return F.greatest(F.col(f"{m}.{count}") - 2 * F.sqrt(f"{m}.{count}"), F.lit(0.0)) / words
+
+    def log(count: str) -> Column:
+        return F.log(F.greatest(F.col(f"{m}.{count}"), F.lit(2)))
+
+    return {"marks": surely("n_marks"), "word_length": surely("word_chars"), "sameness": log("n_words") / log("n_distinct") - 1}
 
 
 def limits(measured: DataFrame, m: str = "m", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -137,29 +147,36 @@ def limits(measured: DataFrame, m: str = "m", lang: str = "lang", source: str =
         """A sketch that counts for LEAST_TEXTS texts."""
         return F.transform(counts, lambda x: F.struct(x["bucket"].alias("bucket"), (x["n"] * LEAST_TEXTS / total).alias("n")))
 
-    everything = listed(overall).select("name", weighted(F.col("counts"), F.col("total")).alias("base"))
-    languages = (
-        listed(in_language, "lang")
-        .join(F.broadcast(everything), "name")  # one row per measure
-        .select(F.col("lang").alias("_l"), F.col("name").alias("_n"), weighted(F.concat("counts", "base"), F.col("total") + LEAST_TEXTS).alias("base"))
-    )
-
     def quantile(q: float) -> Column:
         def step(s: Column, x: Column) -> Column:
-            upto = s["upto"] + x["n"]
-            found = F.when(s["upto"] < q * (F.col("total") + LEAST_TEXTS), x["bucket"]).otherwise(s["bucket"])
-            return F.struct(upto.alias("upto"), found.alias("bucket"))
+            found = F.when(s["upto"] < q * F.col("total"), x["bucket"]).otherwise(s["bucket"])
+            return F.struct((s["upto"] + x["n"]).alias("upto"), found.alias("bucket"))
 
         bucket = F.aggregate("counts", F.struct(F.lit(0.0).alias("upto"), F.lit(0).alias("bucket")), step)["bucket"]
         return F.when(bucket > 0, SMALLEST * F.pow(F.lit(GROWTH), bucket - 0.5)).otherwise(0.0)
 
+    # A sketch that counts for LEAST_TEXTS texts.
+    weighted = F.transform("counts", lambda x: F.struct(x["bucket"].alias("bucket"), (x["n"] * LEAST_TEXTS / F.col("total")).alias("n")))
+
+    def leaning(counts: DataFrame) -> DataFrame:
+        """Add the sketch ``base`` to that of each group."""
+        return counts.withColumn("counts", F.concat("counts", "base")).withColumn("total", F.col("total") + LEAST_TEXTS)
+
+    everything = listed(overall).select("name", weighted.alias("base"))
+    languages = leaning(listed(in_language, "lang").join(F.broadcast(everything), "name")).select(  # one row per measure
+        F.col("lang").alias("_l"), F.col("name").alias("_n"), weighted.alias("base")
+    )
+    middle = (
+        leaning(listed(sketch, "lang", "source").join(languages, F.col("lang").eqNullSafe(F.col("_l")) & (F.col("name") == F.col("_n"))))
+        .withColumn("counts", F.array_sort("counts"))
+        .select("lang", "source", "name", quantile(0.5).alias("mid"), (quantile(0.5) - quantile(0.25)).alias("width"))
+    )
+    # A source full of copies of one text has no width of its own: it takes the
+    # usual one of the sources in its language.
+    usual = F.median("width").over(Window.partitionBy("lang", "name"))
     least = F.create_map(*[F.lit(x) for pair in LEAST_WIDTH.items() for x in pair])
     return (
-        listed(sketch, "lang", "source")
-        .join(languages, F.col("lang").eqNullSafe(F.col("_l")) & (F.col("name") == F.col("_n")))
-        .withColumn("counts", F.array_sort(F.concat("counts", "base")))
-        .select("lang", "source", "name", quantile(0.25).alias("low"), quantile(0.5).alias("mid"))
-        .withColumn("limit", F.col("mid") + WIDTH * F.greatest(F.col("mid") - F.col("low"), least[F.col("name")]))
+        middle.withColumn("limit", F.col("mid") + WIDTH * F.greatest("width", usual, least[F.col("name")]))
         .groupBy("lang", "source")
         .agg(F.map_from_entries(F.collect_list(F.struct("name", "limit"))).alias("limits"))
     )

@@ -222,12 +222,70 @@ def test_quality_limits_follow_the_group(spark, monkeypatch):
     assert kept == {i for i, text, _, source in rows if source == "code" or text == plain}
 
 
+def test_quality_limits_equal_exact_quantiles(spark):
+    """Two sources of one language, with the settings in use: half a mark a
+    word is usual in one and not in the other, and so are longer words. Limits
+    are compared with quantiles of all values, each weighted as a text counts."""
+    rng = np.random.default_rng(3)
+    n = {"prose": 3000, "code": 1500}
+    drawn = {s: np.stack((rng.poisson(m, k), rng.normal(c, 15, k).astype(int), rng.integers(80, d, k)), 1) for (s, k), m, c, d in zip(n.items(), (15, 50), (500, 560), (95, 100))}
+    fields = "n_words: long, word_chars: long, n_marks: long, n_distinct: long, n_repeat_words: long"
+    rows = [(s, (100, int(c), int(m), int(d), 0)) for s, values in drawn.items() for m, c, d in values]
+    measured = spark.createDataFrame([("en", *r) for r in rows], f"lang string, source string, m struct<{fields}>")
+    limits = quality_rules.limits(measured)
+    found = {r.source: r.limits for r in limits.collect()}
+
+    def shares(values):
+        counts = values[:, :2].astype(float)
+        return np.column_stack((np.maximum(counts - 2 * np.sqrt(counts), 0) / 100, np.log(100) / np.log(values[:, 2]) - 1))
+
+    x, every = {s: shares(v) for s, v in drawn.items()}, sum(n.values())
+    for i, name in enumerate(("marks", "word_length", "sameness")):
+        whole = np.concatenate([v[:, i] for v in x.values()])
+        exact = {}
+        for s in n:
+            values = np.concatenate((x[s][:, i], whole))
+            weights = np.concatenate((np.ones(n[s]), np.full(every, quality_rules.LEAST_TEXTS / every)))
+            order = np.argsort(values)
+            upto = np.cumsum(weights[order])
+            low, mid = (values[order][np.searchsorted(upto, q * upto[-1])] for q in (0.25, 0.5))
+            exact[s] = mid, mid - low
+        usual = np.median([width for _, width in exact.values()])
+        for s, (mid, width) in exact.items():
+            limit = mid + quality_rules.WIDTH * max(width, usual, quality_rules.LEAST_WIDTH[name])
+            # Each of the two quantiles in the width is off by half a bucket at most.
+            assert abs(found[s][name] - limit) <= mid * 0.0051 * (1 + 2 * quality_rules.WIDTH) + 1e-3, (name, s)
+    assert found["code"]["marks"] > 1.2 * found["prose"]["marks"]
+    between = int(50 * (found["code"]["marks"] + found["prose"]["marks"])) + 20
+    new = spark.createDataFrame([("en", s, (100, 500, between, 90, 0)) for s in n], measured.schema)
+    assert {r.source: r.kept for r in quality_rules.judge(new, limits).collect()} == {"prose": False, "code": True}
+
+
+def test_quality_limits_survive_a_source_full_of_copies(spark):
+    """Half of a source is one text; its other texts are judged like those elsewhere."""
+    rng = np.random.default_rng(8)
+    fields = "n_words: long, word_chars: long, n_marks: long, n_distinct: long, n_repeat_words: long"
+    rows = [(s, (100, int(c), 15, 90, 0)) for s in ("web", "news", "books", "wiki") for c in rng.normal(500, 15, 1000)]
+    rows += [("web", (100, 470, 12, 95, 0))] * 1500
+    measured = spark.createDataFrame([("en", *r) for r in rows], f"lang string, source string, m struct<{fields}>")
+    assert quality_rules.judge(measured, quality_rules.limits(measured)).where("not kept").isEmpty()
+
+
+def test_good_documents_pass_the_adaptive_limits(spark):
+    """On labelled documents that have enough words and do not repeat themselves."""
+    folder = data_dir("sf0.1")
+    labels = dict(duckdb.sql(f"select doc_id, quality from '{folder}/labels.parquet'").fetchall())
+    judged = [(labels[r.doc_id], r.kept) for r in jobs.judge_documents(spark, folder).where("not base_failed").collect() if r.doc_id in labels]
+    found = Counter(judged)
+    assert found[1, False] <= 2 and found[0, True] <= 2 and found[1, True] > 3000 and found[0, False] > 250
+
+
 def test_small_groups_count_by_their_size(spark):
     """Sources with longer words than their language: the more texts, the more theirs count."""
     lengths = [("plain", 400 + i % 200) for i in range(5000)]
     lengths += [(str(n), 700 + 200 * i // n) for n in (50, 100, 150) for i in range(n)]
-    fields = "n_words: long, word_chars: long, n_symbols: long, n_lines: long, n_dup_lines: long, n_repeat_words: long, n_stutters: long"
-    rows = [("en", source, (100, chars, 0, 1, 0, 0, 0)) for source, chars in lengths]
+    fields = "n_words: long, word_chars: long, n_marks: long, n_distinct: long"
+    rows = [("en", source, (100, chars, 0, 100)) for source, chars in lengths]
     measured = spark.createDataFrame(rows, f"lang string, source string, m struct<{fields}>")
     found = {r.source: r.limits["word_length"] for r in quality_rules.limits(measured).collect()}
     assert found["plain"] < found["50"] < found["100"] < found["150"]
@@ -239,7 +297,7 @@ def test_texts_that_stutter_are_rejected(spark):
     rows = [(i, plain, "en", "web") for i in range(30)]
     rows += [(30, " ".join(f"word{i // 5}" for i in range(40)), "en", "web"), (31, plain + " word39 very very good", "en", "web")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    judged = {r.doc_id: (r.m.n_stutters, r.m.n_repeat_words, r.kept) for r in quality_rules.judge_texts(docs).collect()}
+    judged = {r.doc_id: (r.m.n_words - r.m.n_distinct, r.m.n_repeat_words, r.kept) for r in quality_rules.judge_texts(docs).collect()}
     assert judged[30] == (32, 0, False) and judged[31] == (2, 0, True) and judged[0] == (0, 0, True)
 
 
