@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ import duckdb
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from quarry.llm import (
     byte_bpe,
@@ -133,7 +135,9 @@ def test_page_text(spark, tmp_path):
     assert found == {(key, url): (text, len(text)) for (key, url, *_), text in zip(pages, texts)}
 
 
-def test_shared_lines_are_a_longest_common_subsequence():
+@pytest.mark.parametrize("bits", [1 << 26, 8])
+def test_shared_lines_are_a_longest_common_subsequence(monkeypatch, bits):
+    monkeypatch.setattr(page_text, "TABLE_BITS", bits)
     rng = random.Random(4)
     for _ in range(2000):
         a, b = rng.choices(range(4), k=rng.randint(0, 9)), rng.choices(range(5), k=rng.randint(0, 9))
@@ -145,6 +149,45 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert len(found) == best[-1][-1] and all(a[i] in rest for i in found)
 
 
+def test_template_lines_in_small_memory():
+    """A page of 200,000 lines beside one that shares a third of them."""
+    rng = random.Random(6)
+    own = list(range(200_000))
+    shared = sorted(rng.sample(own, 60_000))
+    tracemalloc.start()
+    found = page_text.template_lines(own, [[x for y in shared for x in (y, -y - 1)]], 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == shared and peak < 200e6
+
+
+def test_lines_of_a_site_go_and_copies_lose_nothing(spark, tmp_path):
+    """Pages without any markup of their parts, made up for the test."""
+
+    def page(*lines):
+        return "".join(f"<div>{line}</div>" for line in ("Welcome to our site", *lines, "All rights reserved"))
+
+    story = [f"Line {i} of a story" for i in range(9)]
+    pages = {f"http://a.org/{i}": page(*[f"Text {i} {j}" for j in range(4)]) for i in range(1, 6)}
+    pages |= {"http://a.org/31": page(*story), "http://a.org/32": page(*story[:-1], "Another end"), "http://a.org/33": page(*story)}
+    article = "<article><p>{}</p><p>Share this story</p><p>{}</p></article>"
+    pages |= {f"http://b.org/{i}": article.format(f"First {i}</p><p>Second {i}", "Common words" if i < 3 else f"Third {i}") for i in range(6)}
+    spark.createDataFrame(list(pages.items()), "url string, html string").write.parquet(str(tmp_path / "pages"))
+    found = {r.key: r.text for r in page_text.extract_text(spark.read.parquet(str(tmp_path / "pages")).withColumn("key", F.col("url")), "key").collect()}
+    expected = {f"http://a.org/{i}": " ".join(f"Text {i} {j}" for j in range(4)) for i in range(1, 6)}
+    expected |= {f"http://a.org/3{i}": " ".join(story) for i in (1, 3)} | {"http://a.org/32": " ".join(story[:-1]) + " Another end"}
+    expected |= {f"http://b.org/{i}": f"First {i} Second {i} " + ("Common words" if i < 3 else f"Third {i}") for i in range(6)}
+    assert found == expected
+
+
+def test_articles_are_found_without_their_element(spark, tmp_path):
+    """All pages give the same text when a plain block takes the place of the article element."""
+    pages = spark.read.parquet(f"{data_dir('sf0.1')}/pages.parquet")
+    pages.withColumn("html", F.regexp_replace("html", "(</?)article", "$1div")).write.parquet(str(tmp_path / "pages"))
+    plain = page_text.extract_text(spark.read.parquet(str(tmp_path / "pages")))
+    assert page_text.extract_text(pages).exceptAll(plain).isEmpty()
+
+
 def test_every_page_gets_the_text_of_its_article(spark):
     folder = data_dir("sf0.001")
     pages = dict(duckdb.sql(f"select page_id, html from '{folder}/pages.parquet'").fetchall())
