@@ -15,6 +15,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,9 @@ FIELDS = ((2147483647, 1103515245), (2147483629, 1566083941), (2147483587, 69069
 # Bytes hashed and compared at a time.
 CHUNK_BYTES = 1 << 16
 
+# Bits of the map of shared fingerprints: 8 MB, whatever their number.
+MAP_BITS = 1 << 26
+
 
 @lru_cache(maxsize=16)
 def _powers(prime: int, base: int) -> np.ndarray:
@@ -71,18 +75,31 @@ def _prints(batches: Iterator[pa.RecordBatch], fields: tuple[tuple[int, int], ..
         )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], fields: tuple[tuple[int, int], ...]) -> Iterator[pa.RecordBatch]:
+def shared_map(groups: DataFrame) -> Broadcast:
+    """A bit for the first hash of each group of two texts or more. Hashes can
+    fall on the same bit, so some texts of their own are marked too."""
+    place = F.col("hashes")[0].bitwiseAND(F.lit(MAP_BITS - 1)) + 1  # Spark numbers bits from 1, and its maps too
+    parts = groups.where("group_size > 1").groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    bits = np.zeros(MAP_BITS // 8, np.uint8)
+    for part, some in parts.collect():  # 2,048 parts of 4 KB at most
+        bits[(part - 1) * len(some) : part * len(some)] = np.frombuffer(some, np.uint8)
+    return groups.sparkSession.sparkContext.broadcast(bits)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], fields: tuple[tuple[int, int], ...], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The chunks of all texts whose fingerprint another text may have."""
     for batch in batches:
         for value in batch.column("text"):
             text = value.as_py().lower()
-            starts = range(0, len(text), CHUNK_BYTES)
-            if starts:
+            starts, hashes = range(0, len(text), CHUNK_BYTES), fingerprint(text, fields)
+            at = hashes[0] & MAP_BITS - 1
+            if starts and shared.value[at >> 3] >> (at & 7) & 1:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([len(text)] * len(starts), pa.int64()),
-                        pa.array([fingerprint(text, fields)] * len(starts), pa.list_(pa.int64())),
+                        pa.array([hashes] * len(starts), pa.list_(pa.int64())),
                         pa.array(starts, pa.int64()),
-                        pa.array([text[at : at + CHUNK_BYTES] for at in starts], pa.binary()),
+                        pa.array([text[start : start + CHUNK_BYTES] for start in starts], pa.binary()),
                     ],
                     ["bytes", "hashes", "at", "chunk"],
                 )
@@ -103,6 +120,7 @@ def find_duplicates(
     All chunks of a group are equal if the smallest and the largest are. Both
     are found first inside the tasks that read the texts, so a text with very
     many copies is no bottleneck; it reaches the shuffle once from each task.
+    Texts whose fingerprint no other has are not compared and stay out of it.
     """
     storage_root(docs.sparkSession)
     source = numbered(docs).select(ROW, F.col(key).alias("key"), utf8(text).alias("text"))
@@ -116,9 +134,10 @@ def find_duplicates(
         .agg(F.count(F.lit(1)).alias("group_size"), F.max(F.struct("key", ROW)).alias("best"))
         .checkpoint()
     )
+    shared = shared_map(groups)
     differing = (
         source.select("text")
-        .mapInArrow(lambda b: _chunks(b, used), "bytes long, hashes array<long>, at long, chunk binary")
+        .mapInArrow(lambda b: _chunks(b, used, shared), "bytes long, hashes array<long>, at long, chunk binary")
         .groupBy("bytes", "hashes", "at")
         .agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
         .where(F.col("low") != F.col("high"))

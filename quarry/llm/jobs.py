@@ -50,7 +50,7 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document. A quarter of all ids, by checksum,
     is held out from learning, to measure the scores on."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))  # a NULL id has no label
     model = passage_quality.fit(docs, labels.where(~held_out))
     return passage_quality.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow import byte_views, slices, utf8
+from quarry.session import storage_root
 
 PASSAGE_BYTES = 512
 PAIRS = 256  # buckets for pairs of neighbouring bytes
@@ -24,9 +25,10 @@ TRIPLES = 2048  # buckets for telling how varied a passage is
 FEATURES = PAIRS + 6
 HIDDEN = 32
 
-# Texts and passages that one fit uses at most; they bound its memory.
+# Labelled texts that one fit uses at most, and bytes of their passages'
+# features (about as many as the texts have): they bound its memory.
 FIT_TEXTS = 5000
-FIT_PASSAGES = 48
+FIT_BYTES = 1 << 26
 _SCORE_BYTES = 1 << 20
 
 
@@ -128,28 +130,27 @@ def fit_passages(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 30, s
     return model
 
 
-def _bags(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text", _SCORE_BYTES):
             x, begins = passages(*byte_views(part.column("text")))
-            bags = []
-            for a, b in zip(begins[:-1], begins[1:], strict=True):
-                some = np.unique(np.linspace(a, b - 1, min(most, b - a)).round().astype(np.int64))
-                bags.append(x[some].astype(np.float16).tobytes())
+            bags = [x[a:b].astype(np.float16).tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(bags, pa.binary())], ["label", "bag"])
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text", most_texts: int = FIT_TEXTS
+    docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text", most_texts: int = FIT_TEXTS, most_bytes: int = FIT_BYTES
 ) -> Model:
     """Learn ``label`` (0 or 1) from labelled texts.
 
-    At most ``most_texts`` labels, picked by a hash of their key, and
-    ``FIT_PASSAGES`` evenly spaced passages of each text are used, so the fit
-    takes the same memory for any corpus. Rows with a NULL key or label are no
+    At most ``most_texts`` labels, picked by a hash of their key, are used, and
+    of their texts, in the order of another hash, those that begin within
+    ``most_bytes`` of features. So the fit takes about the same memory for any
+    corpus. All passages of these texts count. Rows with a NULL key or label are no
     examples; of several labels for a key the largest counts. Without any
     example the scores of all texts are alike.
     """
+    storage_root(docs.sparkSession)
     chosen = (
         labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
         .dropna()
@@ -159,11 +160,16 @@ def fit(
         .limit(most_texts)
     )
     texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text")).join(F.broadcast(chosen), "key").select("label", "text")
-    rows = texts.mapInArrow(lambda b: _bags(b, FIT_PASSAGES), "label double, bag binary").orderBy(F.xxhash64("bag")).limit(most_texts).toArrow()
+    bags = texts.mapInArrow(_bags, "label double, bag binary").withColumn("order", F.xxhash64("bag")).checkpoint()
+    # One task adds up the sizes of ``most_texts`` texts, not the features.
+    sizes = bags.select("order", F.length("bag").alias("bytes")).orderBy("order").limit(most_texts)
+    before = F.sum("bytes").over(Window.orderBy("order").rowsBetween(Window.unboundedPreceding, -1))
+    fitting = sizes.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < most_bytes).count()
+    rows = bags.orderBy("order", "label").select("label", "bag").limit(fitting).toArrow()
     if not rows.num_rows:
         return fit_passages([np.zeros((1, FEATURES))], np.array([0.5]))
-    bags = [np.frombuffer(x, np.float16).reshape(-1, FEATURES) for x in rows.column("bag").to_pylist()]
-    return fit_passages(bags, rows.column("label").to_numpy())
+    features = [np.frombuffer(x, np.float16).reshape(-1, FEATURES) for x in rows.column("bag").to_pylist()]
+    return fit_passages(features, rows.column("label").to_numpy())
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:

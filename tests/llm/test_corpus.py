@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -209,6 +210,17 @@ def test_quality_scores_on_held_out_texts(spark):
     assert np.mean([q == p for q, _, p in held]) > 0.95
 
 
+def test_quality_fit_takes_whole_texts_up_to_a_size(spark, monkeypatch):
+    """The long text counts with all its passages; the size bounds the number of texts."""
+    seen = []
+    monkeypatch.setattr(passage_quality, "fit_passages", lambda bags, labels: seen.append((len(labels), max(map(len, bags)))))
+    docs = spark.createDataFrame([(i, f"words {i:02} " * (10_000 if i == 0 else 9)) for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    passage_quality.fit(docs, labels)
+    passage_quality.fit(docs.where("doc_id > 0"), labels, most_bytes=1)
+    assert seen == [(20, -(-90_000 // passage_quality.PASSAGE_BYTES)), (1, 1)]
+
+
 def test_quality_gradients_match_differences():
     rng = np.random.default_rng(1)
     model = passage_quality.fit_passages([rng.random((3, passage_quality.FEATURES))], np.array([1.0]), epochs=1)
@@ -361,6 +373,13 @@ def test_row_numbers_hold_when_files_are_split_anew(spark, tmp_path):
         spark.conf.set(size, before)
 
 
+def test_a_column_named_like_row_numbers_stays(spark, tmp_path):
+    spark.range(9).withColumn(rows.ROW, F.col("id") * 2).write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    left = rows.without(docs, rows.numbered(docs).where("id < 7"))
+    assert left.columns == docs.columns and sorted(map(tuple, left.collect())) == [(7, 14), (8, 16)]
+
+
 def test_rows_without_lasting_numbers_are_not_dropped_by_number(spark):
     docs = spark.range(10).unionAll(spark.range(10))
     assert rows.numbered(docs).select(rows.ROW).distinct().count() == 20
@@ -397,6 +416,15 @@ def test_texts_with_equal_fingerprints_stay_apart(spark, odd_docs):
     assert Counter(weak) == Counter(strong)
 
 
+def test_only_texts_with_a_shared_fingerprint_are_compared(spark):
+    texts = [f"Text {i}".encode() * (i + 1) for i in range(500)]
+    groups = [([exact_dedup.fingerprint(t.lower(), exact_dedup.FIELDS[:2])], 1 + (i % 50 == 0)) for i, t in enumerate(texts)]
+    groups = spark.createDataFrame([(h[0], n) for h, n in groups], "hashes array<long>, group_size long")
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["text"])
+    chunks = list(exact_dedup._chunks([batch], exact_dedup.FIELDS[:2], exact_dedup.shared_map(groups)))
+    assert [c for b in chunks for c in b.column("chunk").to_pylist()] == [t.lower() for t in texts[::50]]
+
+
 def test_fingerprints_combine_from_chunks():
     text = random.Random(5).randbytes(3 * exact_dedup.CHUNK_BYTES + 17)
     for prime, base in exact_dedup.FIELDS:
