@@ -52,7 +52,7 @@ MAIN, OTHER, FRAME = range(3)
 NEAR = 3
 # An article can share a passage with the page beside it, so a line in one is
 # template only if so many pages nearby have it.
-LEAST_NEAR = 3
+LEAST_NEAR = 5
 # Pages compared in one group.
 BLOCK = 64
 # Bits of the largest table of common subsequences; larger ones are halved.

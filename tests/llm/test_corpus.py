@@ -177,7 +177,8 @@ def test_lines_of_a_site_go_and_copies_lose_nothing(spark, tmp_path):
     found = {r.key: r.text for r in page_text.extract_text(spark.read.parquet(str(tmp_path / "pages")).withColumn("key", F.col("url")), "key").collect()}
     expected = {f"http://a.org/{i}": " ".join(f"Text {i} {j}" for j in range(4)) for i in range(1, 6)}
     expected |= {f"http://a.org/3{i}": " ".join(story) for i in (1, 3)} | {"http://a.org/32": " ".join(story[:-1]) + " Another end"}
-    expected |= {f"http://b.org/{i}": f"First {i} Second {i} " + ("Common words" if i < 3 else f"Third {i}") for i in range(6)}
+    for i in range(6):  # only the two in the middle have five pages near them
+        expected[f"http://b.org/{i}"] = f"First {i} Second {i} " + "Share this story " * (i not in (2, 3)) + ("Common words" if i < 3 else f"Third {i}")
     assert found == expected
 
 
