@@ -1,9 +1,13 @@
+import tracemalloc
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions import text
-from quarry.operators import retrieval
+from quarry.functions import embed, text
+from quarry.operators import ann, retrieval
 from quarry.plans import pages as pg
 from tests.oracle import assert_matches_sql
 
@@ -126,3 +130,11 @@ def test_knn_cosine_metric_ranks_the_same(spark):
     cos = [(r.page_id, r.distance) for r in retrieval.knn_join(q, items, 3, metric="cosine").orderBy("rank").collect()]
     assert [p for p, _ in l2] == [p for p, _ in cos] == [1, 3, 2]
     assert np.allclose([d / 2 for _, d in l2], [d for _, d in cos])
+
+
+def test_chunks_of_few_texts_at_once():
+    texts = ["word " * 500] * 1000
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "text": texts})
+    parts = list(text.split_batches(iter([batch]), "text", ["page_id"]))
+    assert max(p.num_rows for p in parts) <= text.SPLIT_ROWS * len(text.split_recursive(texts[0]))
+    assert [r for p in parts for r in p.column("chunk").to_pylist()] == text.split_recursive(texts[0]) * 1000
