@@ -138,3 +138,13 @@ def test_chunks_of_few_texts_at_once():
     parts = list(text.split_batches(iter([batch]), "text", ["page_id"]))
     assert max(p.num_rows for p in parts) <= text.SPLIT_ROWS * len(text.split_recursive(texts[0]))
     assert [r for p in parts for r in p.column("chunk").to_pylist()] == text.split_recursive(texts[0]) * 1000
+
+
+def test_embedding_needs_little_more_than_its_result(spark):
+    codes = pa.array([[1, -2, 1], [], None, [256]] * 2500, pa.list_(pa.int32()))
+    tracemalloc.start()
+    got = embed._weights_udf(256).func(codes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * (2 * 4 * 256 * len(codes))
+    assert got[0]["weights"].as_py()[:3] == [2, -1, 0] and got[3]["embedding"].as_py()[-1] == 1 and not any(got[2]["weights"].as_py())
