@@ -18,16 +18,19 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.retrieval import GROUP_ROWS, LEAST_GROUPS, QUERY_BLOCK_ROWS, best_of_groups, nearest_in_batch, numbers, top_k
+from quarry.operators.retrieval import GROUP_ROWS, LEAST_GROUPS, QUERY_BLOCK_ROWS, best_of_groups, matrix, nearest_in_batch, numbers, top_k
 
 # Items of one list that meet a block of queries at once. Items with equal
 # components can make a list longer than its share, by 1 / share at most.
 LIST_ROWS = 2048
 # Items that the limits of the lists are taken from, at most (20 MB of weights).
 SAMPLE_ROWS = 20_000
+# Items whose lists are worked out at once.
+LISTED_ROWS = 1024
 # The list that every query meets.
 COMMON = 0
 
@@ -45,16 +48,19 @@ def _limits(items: DataFrame, id_cols: Sequence[str], share: float) -> tuple[np.
 
 
 def _listed(low: np.ndarray, high: np.ndarray):
-    """Repeat every item for each list that it belongs to."""
-
-    def lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty or not len(low):
-                continue
-            w = np.stack(pdf["_w"].to_numpy()).astype(np.float64)
-            unit = w / np.maximum(np.sqrt((w * w).sum(axis=1)), 1)[:, None]
-            row, component = np.nonzero(((w > 0) & (unit >= high)) | ((w < 0) & (unit <= low)))
-            yield pdf.iloc[row].assign(_list=np.where(w[row, component] > 0, component + 1, -component - 1))
+    """Add to every item the lists that it belongs to, as ``_lists``."""
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows if len(low) else 0, LISTED_ROWS):
+                some = batch.slice(start, LISTED_ROWS)
+                w = matrix(some.column("_w")).astype(np.float64)
+                unit = w / np.maximum(np.sqrt((w * w).sum(axis=1)), 1)[:, None]
+                row, component = np.nonzero(((w > 0) & (unit >= high)) | ((w < 0) & (unit <= low)))
+                numbers = np.where(w[row, component] > 0, component + 1, -component - 1)
+                ends = np.searchsorted(row, np.arange(len(w) + 1)).astype(np.int32)
+                of_item = pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers, pa.int64()))
+                yield pa.RecordBatch.from_arrays([*some.columns, of_item], [*some.schema.names, "_lists"])
 
     return lists
 
@@ -90,7 +96,8 @@ def approx_knn_join(
     group = F.pmod(F.xxhash64("_list", "_slice"), F.lit(groups)).alias("_group")
 
     types = ", ".join(f"{c} {t}" for c, t in it.dtypes)
-    by_component = it.mapInPandas(_listed(low, high), f"{types}, _list long")
+    listed = it.mapInArrow(_listed(low, high), f"{types}, _lists array<long>")
+    by_component = listed.select(*it.columns, F.explode("_lists").alias("_list"))
     common = it.orderBy(F.exists("_w", lambda x: x != 0), *id_cols).limit(k).withColumn("_list", F.lit(COMMON).cast("long"))
     lists = by_component.unionByName(common).select(
         "*",
@@ -104,13 +111,15 @@ def approx_knn_join(
         F.explode(F.array_append(F.array_compact(own), F.lit(COMMON).cast("long"))).alias("_list"),
     ).withColumn("_slice", numbers(slices))
 
-    def best(asked: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
-        askers, found = dict(list(asked.groupby(["_list", "_slice"]))), []
-        for key, part in listed.groupby(["_list", "_slice"]):
-            if key in askers:
-                some = askers[key]
-                found.append(nearest_in_batch(some["_qid"].to_numpy(), np.stack(some["_w"].to_numpy()), part, k, id_cols))
-        return pd.concat(found) if found else pd.DataFrame({c: [] for c in ["_qid", "distance", *id_cols]})
+    def best(asked: pa.Table, listed: pa.Table) -> pd.DataFrame | None:
+        askers, parts = (side.select(["_list", "_slice"]).to_pandas().groupby(["_list", "_slice"]).indices for side in (asked, listed))
+        qids, q, ids, w = asked["_qid"].to_numpy(), matrix(asked["_w"]), listed.select(id_cols).to_pandas(), matrix(listed["_w"])
+        found = [
+            nearest_in_batch(qids[askers[key]], q[askers[key]], ids.iloc[part], w[part], k, id_cols)
+            for key, part in parts.items()
+            if key in askers
+        ]
+        return pd.concat(found) if found else None
 
     found = best_of_groups(probes.select("*", group), lists.select("*", group), groups, best, id_cols)
     # An item may be in several lists of a query.

@@ -148,3 +148,23 @@ def test_embedding_needs_little_more_than_its_result(spark):
     tracemalloc.stop()
     assert peak < 2 * (2 * 4 * 256 * len(codes))
     assert got[0]["weights"].as_py()[:3] == [2, -1, 0] and got[3]["embedding"].as_py()[-1] == 1 and not any(got[2]["weights"].as_py())
+
+
+@pytest.mark.parametrize("decimals", [None, 2])
+def test_nearest_with_many_equal_items(decimals):
+    rng = np.random.default_rng(5)
+    w = np.repeat(rng.integers(-2, 3, (40, 8)), 500, axis=0).astype(np.int32)
+    w[:700] = 0
+    q = np.concatenate([np.zeros((200, 8)), rng.integers(-1, 2, (30, 8))]).astype(np.int32)
+    ids = pd.DataFrame({"page_id": rng.permutation(len(w)), "chunk_no": 0})
+    tracemalloc.start()
+    found = retrieval.nearest_in_batch(np.arange(len(q)), q, ids, w, 5, ["page_id", "chunk_no"], decimals)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6  # all distances at once are 37 MB
+    d = retrieval._distances(q, (q * q).sum(axis=1), w, (w * w).sum(axis=1))
+    d = d if decimals is None else np.round(d, decimals)
+    for i, rows in found.groupby("_qid"):
+        best = np.lexsort((ids["page_id"], d[i]))[:5]
+        assert list(rows["page_id"]) == list(ids["page_id"].iloc[best]) and np.allclose(rows["distance"], d[i][best])
+    assert len(found) == 5 * len(q)
