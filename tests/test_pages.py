@@ -168,3 +168,11 @@ def test_nearest_with_many_equal_items(decimals):
         best = np.lexsort((ids["page_id"], d[i]))[:5]
         assert list(rows["page_id"]) == list(ids["page_id"].iloc[best]) and np.allclose(rows["distance"], d[i][best])
     assert len(found) == 5 * len(q)
+
+
+def test_lists_of_an_item_share_its_weights():
+    w = pa.array([[3, -1, 0], [0, 0, 0], [1, 1, 1]] * 1000, pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3000)), w], ["page_id", "_w"])
+    parts = list(ann._listed(np.full(3, -0.1), np.full(3, 0.5))(iter([batch])))
+    assert max(p.num_rows for p in parts) <= ann.LISTED_ROWS
+    assert [r for p in parts for r in p.column("_lists").to_pylist()] == [[1, -2], [], [1, 2, 3]] * 1000
