@@ -2,8 +2,10 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from quarry.functions.text import TOKEN_PATTERN
@@ -104,3 +106,21 @@ def test_names_in_texts(spark):
     found = graph.named_people(spark.createDataFrame(texts, "k int, t string"), spark.createDataFrame(nodes, "id string"), "k", "t")
     expected = {(1, n) for n in ("Ann Lee", "Ann Lee Park", "Lee Park")} | {(4, "Ann Lee")} | {(5, n[0]) for n in nodes}
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_words_of_a_group_need_little_memory():
+    n = 200_000
+    postings = pa.table({"word": [f"word{i % 1000}" for i in range(n)], "page_id": [i // 100 for i in range(n)], "chunk_no": pa.array([0] * n, pa.int32()), "score": [1.0 + i % 7 for i in range(n)]})
+    asked = pa.table({"_qid": [1, 1, 2, 3], "word": ["word5", "word7", "word7", "missing"]})
+    tracemalloc.start()
+    found = keywords.best_in_group(asked, postings, 2, search.IDS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10e6  # the words alone are 11 MB as Python objects
+    scores = {}
+    for i in range(n):
+        for question, words_asked in ((1, (5, 7)), (2, (7,))):
+            if i % 1000 in words_asked:
+                scores[question, i // 100] = scores.get((question, i // 100), 0) + 1.0 + i % 7
+    best = [(q, page, -s) for want in (1, 2) for s, q, page in sorted((-s, q, page) for (q, page), s in scores.items() if q == want)[:2]]
+    assert [(q, page, -d) for q, page, d in zip(found["_qid"], found["page_id"], found["distance"])] == best
