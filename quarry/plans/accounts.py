@@ -3,7 +3,7 @@ documents and code requests."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import crypto
@@ -468,20 +468,42 @@ def code_request_bursts(spark: SparkSession, data_dir: str, gap: int = crypto.PE
     """Requests of each account that follow one another within ``gap`` seconds,
     as one row: when, how many, and by how many devices for how many codes.
 
-    Where a burst starts is carried over hour buckets, so the requests of a
-    very busy account are read in many tasks."""
-    requests = _requests(spark, data_dir).select("request_id", "ts", "owner_id", "account_key", "device").dropDuplicates(["request_id"])
-    account, order = ["owner_id", "account_key"], ["ts", "request_id"]
-    before = bucketed_scan(requests.withColumn("_b", hour_bucket("ts")), account, "_b", order, "ts", "last", "_before", inclusive=False)
-    apart = F.unix_micros("ts") - F.unix_micros("_before") > gap * 1_000_000
-    starts = before.withColumn("_start", F.when(F.col("_before").isNull() | apart, F.col("ts"))).drop("_before")
-    bursts = bucketed_scan(starts, account, "_b", order, "_start", "last", "first_ts")
-    return bursts.groupBy(*account, "first_ts").agg(
-        F.max("ts").alias("last_ts"),
+    Requests are dealt out once, by account and hour, and become one row for
+    each burst within the hour. Only those rows are put together over hours, so
+    even a very busy account has few of them."""
+    account = ["owner_id", "account_key"]
+    requests = _requests(spark, data_dir).select("request_id", "ts", *account, "device", hour_bucket("ts").alias("_b"))
+    # Copies of a request have its account and time, so they are in the same task.
+    once = requests.repartition(*account, "_b").dropDuplicates()
+    hour, whole = Window.partitionBy(*account, "_b").orderBy("ts", "request_id"), Window.partitionBy(*account).orderBy("_first")
+
+    def apart(start: str, before: str) -> Column:
+        return F.col(before).isNull() | (F.unix_micros(start) - F.unix_micros(before) > gap * 1_000_000)
+
+    def code(ts: str) -> Column:
+        return F.floor(F.unix_seconds(ts) / crypto.PERIOD)
+
+    rows = once.withColumn("_before", F.lag("ts").over(hour)).withColumn("_starts", apart("ts", "_before").cast("int"))
+    # Hours begin with a new code, so the codes of a burst are the sum of those in its hours.
+    new_code = F.when((F.col("_starts") == 1) | (code("ts") != code("_before")), 1).otherwise(0)
+    parts = rows.select("*", F.sum("_starts").over(hour).alias("_part"), new_code.alias("_code")).groupBy(*account, "_b", "_part").agg(
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
         F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("device").alias("devices"),
-        F.count_distinct(F.floor(F.unix_seconds("ts") / crypto.PERIOD)).alias("codes"),
+        F.sum("_code").alias("codes"),
+        F.collect_set("device").alias("_devices"),
     )
+    joined = parts.withColumn("_before", F.lag("_last").over(whole)).withColumn("_burst", F.sum(apart("_first", "_before").cast("int")).over(whole))
+    # One row for each device; only the first one of a part counts its requests.
+    each = joined.select(*account, "_burst", "_first", "_last", "requests", "codes", F.posexplode_outer("_devices").alias("_at", "device"))
+    first = F.coalesce(F.col("_at"), F.lit(0)) == 0
+    return each.groupBy(*account, "_burst").agg(
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
+        F.sum(F.when(first, F.col("requests")).otherwise(0)).alias("requests"),
+        F.count_distinct("device").alias("devices"),
+        F.sum(F.when(first, F.col("codes")).otherwise(0)).alias("codes"),
+    ).drop("_burst")
 
 
 CODE_REQUEST_BURSTS_SQL = """

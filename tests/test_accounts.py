@@ -1,3 +1,5 @@
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -235,3 +237,14 @@ def test_which_vaults_do_not_move(spark, tmp_path):
     files = spark.createDataFrame(rows, "file_id long, owner_id long, body string").withColumn("written_at", F.lit("2026-01-01").cast("timestamp"))
     files.write.parquet(f"{tmp_path}/vault_files.parquet")
     assert sorted((r.owner_id, r.position) for r in ac.vault_rekey_run(spark, str(tmp_path)).collect()) == [(1, 0), (1, 1)]
+
+
+def test_bursts_over_hours(spark, tmp_path):
+    at = lambda second: datetime.datetime(2026, 1, 1, 10, 59, tzinfo=datetime.timezone.utc) + datetime.timedelta(seconds=second)
+    # Made up for the test: a burst over the full hour with a copied request, and one apart from it.
+    rows = [(1, at(35), 1, "a", "x"), (2, at(50), 1, "a", "y"), (2, at(50), 1, "a", "y"), (3, at(70), 1, "a", "x"), (4, at(101), 1, "a", "x"), (5, at(70), 2, "a", "z")]
+    spark.createDataFrame(rows, "request_id long, ts timestamp, owner_id long, account_key string, device string").write.parquet(f"{tmp_path}/code_requests.parquet")
+    found = ac.code_request_bursts(spark, str(tmp_path))
+    assert sorted((r.owner_id, r.requests, r.devices, r.codes) for r in found.collect()) == [(1, 1, 1, 1), (1, 3, 2, 2), (2, 1, 1, 1)]
+    # Requests are dealt out once, and then the bursts of each hour.
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange") == 2
