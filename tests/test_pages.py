@@ -176,3 +176,21 @@ def test_lists_of_an_item_share_its_weights():
     parts = list(ann._listed(np.full(3, -0.1), np.full(3, 0.5))(iter([batch])))
     assert max(p.num_rows for p in parts) <= ann.LISTED_ROWS
     assert [r for p in parts for r in p.column("_lists").to_pylist()] == [[1, -2], [], [1, 2, 3]] * 1000
+
+
+def test_a_large_group_returns_only_the_nearest_of_all_its_items(monkeypatch):
+    monkeypatch.setattr(retrieval, "ITEM_SUB_BLOCK", 50)
+    rng = np.random.default_rng(3)
+    for weights in (rng.integers(-3, 4, (400, 16)), np.repeat(rng.integers(-900, 900, (100, 16)), 4, axis=0)):
+        few = np.where(rng.random((70, 16)) < 0.1, rng.choice([-2, 1], (70, 16)), 0)
+        weights[5] = 0
+        ids = rng.permutation(len(weights))
+        items = pa.table({"page_id": ids, "chunk_no": pa.array(ids % 3, pa.int32()), "_w": weights.tolist()})
+        for q in (few, weights[:70]):
+            found = retrieval.nearest_in_group(pa.table({"_qid": np.arange(70) + 9, "_w": q.tolist()}), items, 6, ["page_id", "chunk_no"], 9)
+            lengths = (q * q).sum(axis=1)[:, None] * (weights * weights).sum(axis=1).astype(float)
+            blank = (q == 0).all(axis=1)[:, None] & (weights == 0).all(axis=1)
+            distance = np.where(lengths > 0, 2 - 2 * (q @ weights.T) / np.sqrt(np.maximum(lengths, 1)), np.where(blank, 0.0, 1.0)).round(9)
+            expected = {(i + 9, ids[j], distance[i, j]) for i in range(70) for j in np.lexsort((ids, distance[i]))[:6]}
+            assert len(found) == len(expected)
+            assert set(zip(found["_qid"], found["page_id"], found["distance"], strict=True)) == expected
