@@ -124,3 +124,19 @@ def test_words_of_a_group_need_little_memory():
                 scores[question, i // 100] = scores.get((question, i // 100), 0) + 1.0 + i % 7
     best = [(q, page, -s) for want in (1, 2) for s, q, page in sorted((-s, q, page) for (q, page), s in scores.items() if q == want)[:2]]
     assert [(q, page, -d) for q, page, d in zip(found["_qid"], found["page_id"], found["distance"])] == best
+
+
+def test_common_words_take_no_row_for_each_question():
+    n = 200_000
+    words = ["the"] * n + [f"rare{i % 100}" for i in range(1000)]
+    pages_of = [*range(n), *range(1000)]
+    postings = pa.table({"word": words, "page_id": pages_of, "chunk_no": pa.array([0] * len(words), pa.int32()), "score": [0.1 + (i % 5) / 100 for i in range(n)] + [5.0] * 1000})
+    asked = pa.table({"_qid": [i // 2 for i in range(200)], "word": [w for i in range(100) for w in ("the", f"rare{i}")]})
+    tracemalloc.start()
+    found = keywords.best_in_group(asked, postings, 2, search.IDS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6  # a score for each item and 64 questions takes 102 MB
+    assert list(found["_qid"]) == [q for q in range(100) for _ in range(2)]
+    assert list(found["distance"]) == pytest.approx([-5.1 - q % 5 / 100 for q in range(100) for _ in range(2)])
+    assert list(found["page_id"]) == [page for q in range(100) for page in (q, q + 100)]
