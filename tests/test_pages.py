@@ -194,3 +194,16 @@ def test_a_large_group_returns_only_the_nearest_of_all_its_items(monkeypatch):
             expected = {(i + 9, ids[j], distance[i, j]) for i in range(70) for j in np.lexsort((ids, distance[i]))[:6]}
             assert len(found) == len(expected)
             assert set(zip(found["_qid"], found["page_id"], found["distance"], strict=True)) == expected
+
+
+def test_nearest_of_many_queries_need_little_memory():
+    rng = np.random.default_rng(7)
+    w, q = (rng.integers(-1, 2, (n, 8)).astype(np.int8) for n in (500, 20_000))
+    items = pa.table({"page_id": np.arange(500), "chunk_no": pa.array([0] * 500, pa.int32()), "_w": list(w)})
+    asked = pa.table({"_qid": np.arange(len(q)), "_w": list(q)})
+    tracemalloc.start()
+    found = retrieval.nearest_in_group(asked, items, 20, ["page_id", "chunk_no"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 20 * len(q)
+    assert peak < 50e6  # 69 MB if ids are kept for every query on the way
