@@ -196,6 +196,16 @@ def test_a_large_group_returns_only_the_nearest_of_all_its_items(monkeypatch):
             assert set(zip(found["_qid"], found["page_id"], found["distance"], strict=True)) == expected
 
 
+def test_weights_travel_in_the_smallest_integers(spark):
+    for size, most in ((1, 127), (2, 128), (2, 32767), (4, 32768)):
+        items = spark.createDataFrame([(i, 0, [most, -i]) for i in range(160)], "page_id long, chunk_no int, _w array<int>")
+        asked = spark.createDataFrame([(1, [most, 0]), (2, [0, -1])], "_qid long, _w array<int>")
+        _, offered, _ = retrieval.meeting(asked, items.where(f"page_id < {min(most, 160)}"), ["page_id", "chunk_no"], 10)
+        assert dict(offered.dtypes)["_w"] == {1: "array<tinyint>", 2: "array<smallint>", 4: "array<int>"}[size]
+        hits = retrieval.knn_join(asked.toDF("question_id", "weights"), items.withColumnRenamed("_w", "weights"), 1).collect()
+        assert {(r.question_id, r.page_id) for r in hits} == {(1, 0), (2, 159)}
+
+
 def test_nearest_of_many_queries_need_little_memory():
     rng = np.random.default_rng(7)
     w, q = (rng.integers(-1, 2, (n, 8)).astype(np.int8) for n in (500, 20_000))
