@@ -7,9 +7,10 @@ sign there is a list of the items in that outer ``share``; the limits come from
 quantiles over a sample of bounded size, and every item is listed. A query meets only the items in the lists of its own
 components, which is a small part of all.
 
-Queries and lists meet in a shuffle, cut into groups of bounded size, and each
-group returns only the best ``k`` items of a query. Returned distances are
-exact; a true neighbour is missed only when no list of the query has it.
+Queries and items meet in a shuffle, in groups of bounded size. Each task makes
+the lists of its own items, so that no item is sent once for each of its lists,
+and returns only the best ``k`` items of a query. Returned distances are exact;
+a true neighbour is missed only when no list of the query has it.
 """
 
 from __future__ import annotations
@@ -22,17 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.retrieval import GROUP_ROWS, LEAST_GROUPS, QUERY_BLOCK_ROWS, best_of_groups, matrix, nearest_in_batch, numbers, top_k
+from quarry.operators.retrieval import QUERY_BLOCK_ROWS, best_of_groups, first_of_each, matrix, meeting, nearest, top_k
 
-# Items of one list that meet a block of queries at once. Items with equal
-# components can make a list longer than its share, by 1 / share at most.
-LIST_ROWS = 2048
 # Items that the limits of the lists are taken from, at most (20 MB of weights).
 SAMPLE_ROWS = 20_000
 # Items whose lists are worked out at once.
 LISTED_ROWS = 1024
-# The list that every query meets.
-COMMON = 0
 
 
 def _limits(items: DataFrame, id_cols: Sequence[str], share: float) -> tuple[np.ndarray, np.ndarray]:
@@ -86,41 +82,41 @@ def approx_knn_join(
     """
     id_cols = list(id_cols)
     it = items.select(*id_cols, F.col(weights).alias("_w"))
-    n_items, n_queries = it.count(), queries.count()
-    share = min(1.0, max(share, least / max(n_items, 1)))
-    slices = max(1, int(np.ceil(share * n_items / LIST_ROWS)))
-    blocks = max(1, -(-n_queries // block_rows))
-
+    share = min(1.0, max(share, least / max(it.count(), 1)))
     low, high = _limits(it, id_cols, share)
-    groups = max(LEAST_GROUPS, int(2 * len(low) * share * n_items / GROUP_ROWS))
-    group = F.pmod(F.xxhash64("_list", "_slice"), F.lit(groups)).alias("_group")
-
-    types = ", ".join(f"{c} {t}" for c, t in it.dtypes)
-    listed = it.mapInArrow(_listed(low, high), f"{types}, _lists array<long>")
-    by_component = listed.select(*it.columns, F.explode("_lists").alias("_list"))
-    common = it.orderBy(F.exists("_w", lambda x: x != 0), *id_cols).limit(k).withColumn("_list", F.lit(COMMON).cast("long"))
-    lists = by_component.unionByName(common).select(
-        "*",
-        F.pmod(F.xxhash64(*id_cols), F.lit(slices)).alias("_slice"),
-        numbers(blocks).alias("_block"),
-    )
-    own = F.transform(F.col("_w"), lambda x, i: F.when(x != 0, F.signum(x).cast("long") * (i + 1)))
-    probes = queries.select(F.col(query_id).alias("_qid"), F.col(weights).alias("_w")).select(
-        "*",
-        F.pmod(F.xxhash64("_qid"), F.lit(blocks)).alias("_block"),
-        F.explode(F.array_append(F.array_compact(own), F.lit(COMMON).cast("long"))).alias("_list"),
-    ).withColumn("_slice", numbers(slices))
-
-    def best(asked: pa.Table, listed: pa.Table) -> pd.DataFrame | None:
-        askers, parts = (side.select(["_list", "_slice"]).to_pandas().groupby(["_list", "_slice"]).indices for side in (asked, listed))
-        qids, q, ids, w = asked["_qid"].to_numpy(), matrix(asked["_w"]), listed.select(id_cols).to_pandas(), matrix(listed["_w"])
-        found = [
-            nearest_in_batch(qids[askers[key]], q[askers[key]], ids.iloc[part], w[part], k, id_cols)
-            for key, part in parts.items()
-            if key in askers
-        ]
-        return pd.concat(found) if found else None
-
-    found = best_of_groups(probes.select("*", group), lists.select("*", group), groups, best, id_cols)
-    # An item may be in several lists of a query.
-    return top_k(found.dropDuplicates(["_qid", *id_cols]), k, query_id, id_cols)
+    common = it.select(*id_cols, F.exists("_w", lambda x: x != 0).alias("_any")).orderBy("_any", *id_cols).limit(k)
+    marked = it.join(F.broadcast(common.select(*id_cols, F.lit(True).alias("_common"))), id_cols, "left")
+    asked = queries.select(F.col(query_id).alias("_qid"), F.col(weights).alias("_w"))
+    asked, offered, groups = meeting(asked, marked, id_cols, block_rows)
+
+    def best(some: pa.Table, part: pa.Table) -> pd.DataFrame:
+        return nearest_in_lists(some, part, low, high, k, id_cols)
+
+    return top_k(best_of_groups(asked, offered, groups, best, id_cols), k, query_id, id_cols)
+
+
+def nearest_in_lists(asked: pa.Table, items: pa.Table, low: np.ndarray, high: np.ndarray, k: int, id_cols: Sequence[str]) -> pd.DataFrame:
+    """The ``k`` nearest of ``items`` for every query in ``asked``, of those in
+    the lists of its components and the ``_common`` ones."""
+    items = items.sort_by([(c, "ascending") for c in id_cols])
+    q, w = matrix(asked["_w"]), matrix(items["_w"])
+    lists = [part.column("_lists") for batch in items.select(["_w"]).combine_chunks().to_batches() for part in _listed(low, high)(iter([batch]))]
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+
+    def compare(askers: np.ndarray, rows: np.ndarray) -> None:
+        if len(askers) and len(rows):
+            query, item, distance = nearest(q[askers], w[rows], k)
+            found.append((askers[query], rows[item], distance))
+
+    compare(np.arange(len(q)), np.flatnonzero(items["_common"].is_valid().to_numpy()))
+    if lists:
+        lists = pa.chunked_array(lists).combine_chunks()
+        number, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        order = np.argsort(number, kind="stable")
+        number, row = number[order], row[order]
+        for name in np.unique(number):
+            of_query = q[:, abs(name) - 1]
+            compare(np.flatnonzero(of_query > 0 if name > 0 else of_query < 0), row[slice(*np.searchsorted(number, [name, name + 1]))])
+    query, item, distance = first_of_each(*map(np.concatenate, zip(*found, strict=True)), k)
+    ids = items.select(list(id_cols)).to_pandas().iloc[item].reset_index(drop=True)
+    return ids.assign(_qid=asked["_qid"].to_numpy()[query], distance=distance)

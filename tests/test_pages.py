@@ -217,3 +217,19 @@ def test_nearest_of_many_queries_need_little_memory():
     tracemalloc.stop()
     assert len(found) == 20 * len(q)
     assert peak < 50e6  # 69 MB if ids are kept for every query on the way
+
+
+def test_an_item_is_sent_once_for_all_its_lists(spark, monkeypatch):
+    sent = []
+
+    def count(asked, offered, *more):
+        sent.append(offered.count())
+        return retrieval.best_of_groups(asked, offered, *more)
+
+    monkeypatch.setattr(ann, "best_of_groups", count)
+    items = spark.createDataFrame([(i, 0, [i % 7 - 3, i % 5 - 2, i % 3 - 1, 1]) for i in range(300)], "page_id long, chunk_no int, weights array<int>")
+    asked = spark.createDataFrame([(1, [1, 0, 0, 0]), (2, [0, -1, 1, 0]), (3, [0, 0, 0, 0])], "question_id long, weights array<int>")
+    found = ann.approx_knn_join(asked, items, 4, share=0.5).collect()
+    assert sent == [300]
+    exact = {(r.question_id, r.page_id) for r in retrieval.knn_join(asked, items, 4).collect()}
+    assert len(exact & {(r.question_id, r.page_id) for r in found}) >= 0.9 * len(exact) and len(found) == 12
