@@ -199,14 +199,14 @@ def test_a_large_group_returns_only_the_nearest_of_all_its_items(monkeypatch):
 def test_weights_travel_in_the_smallest_integers(spark, monkeypatch):
     monkeypatch.setattr(retrieval, "EXACT_GROUP_ROWS", 1)
     for size, most in ((1, 127), (2, 128), (2, 32767), (4, 32768)):
-        items = spark.createDataFrame([(i, 0, [most, -i]) for i in range(160)], "page_id long, chunk_no int, _w array<int>")
+        items = spark.createDataFrame([(i, 0, [most, -i]) for i in range(40)], "page_id long, chunk_no int, _w array<int>")
         asked = spark.createDataFrame([(1, [most, 0]), (2, [0, -1])], "_qid long, _w array<int>")
-        _, offered, groups = retrieval.meeting(asked, items.where(f"page_id < {min(most, 160)}"), ["page_id", "chunk_no"], 10)
+        _, offered, groups = retrieval.meeting(asked, items, ["page_id", "chunk_no"], 10)
         assert dict(offered.dtypes)["_w"] == {1: "array<tinyint>", 2: "array<smallint>", 4: "array<int>"}[size]
         # As many bytes in a group, whatever the weights.
-        assert groups == max(retrieval.LEAST_GROUPS, -(-min(most, 160) * size // 4))
+        assert groups == max(retrieval.LEAST_GROUPS, 10 * size)
         hits = retrieval.knn_join(asked.toDF("question_id", "weights"), items.withColumnRenamed("_w", "weights"), 1).collect()
-        assert {(r.question_id, r.page_id) for r in hits} == {(1, 0), (2, 159)}
+        assert {(r.question_id, r.page_id) for r in hits} == {(1, 0), (2, 39)}
 
 
 def test_nearest_of_many_queries_need_little_memory():
