@@ -222,6 +222,35 @@ def test_nearest_of_many_queries_need_little_memory():
     assert peak < 50e6  # 69 MB if ids are kept for every query on the way
 
 
+def test_wide_weights_are_copied_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(retrieval, "ITEM_SUB_BLOCK", 2000)
+    few, many = (np.eye(256, dtype=np.int8)[np.arange(n) % 256] for n in (100, 40_000))
+    for asked, offered in ((few, many), (many, few)):
+        q, w = (pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * 256), pa.array(x.ravel())) for x in (asked, offered))
+        items = pa.table({"page_id": np.arange(len(w))[::-1], "chunk_no": pa.array([0] * len(w), pa.int32()), "_w": w})
+        tracemalloc.start()
+        found = retrieval.nearest_in_group(pa.table({"_qid": np.arange(len(q)), "_w": q}), items, 1, ["page_id", "chunk_no"])
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(found) == len(q)
+        assert peak < many.nbytes  # one more copy of all weights
+
+
+def test_vectors_are_stored_from_a_few_rows_at_once(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            n = batch.num_rows
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([0], pa.int32()), pa.array(["a"]), pa.array(["b"])], ["page_id", "chunk_no", "url", "chunk"])
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    chunks = spark.range(0, 5000, 1, 1).mapInArrow(sizes, "page_id long, chunk_no int, url string, chunk string")
+    pg.store_vector_table(chunks, str(tmp_path / "vectors"))
+    seen = [r.page_id for r in spark.read.parquet(str(tmp_path / "vectors")).collect()]
+    assert sum(seen) == 5000 and max(seen) <= pg.STORE_ROWS
+    assert spark.conf.get(setting) == before
+
+
 def test_an_item_is_sent_once_for_all_its_lists(spark, monkeypatch):
     sent = []
 
